@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.session import shared_dir
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of each row in ``order`` (which must be a total order).
@@ -15,6 +17,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     partition's offset plus its index inside the partition. Only one row per
     partition is broadcast.
     """
+    shared_dir(df.sparkSession)
     cols = df.columns
     ordered = (df.orderBy(*order)
                .select(*cols, F.spark_partition_id().alias("_part"),

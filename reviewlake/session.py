@@ -1,12 +1,14 @@
 """Session settings and the shared work folder.
 
 Intermediate results that must survive the loss of an executor are written
-under the cluster's shared checkpoint folder (``spark.checkpoint.dir``); the
-library never picks a machine-local folder on its own.
+under the cluster's shared checkpoint folder (``spark.checkpoint.dir``). Only a
+session in local mode, whose tasks all run on one machine, falls back to a
+fresh local folder when none is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +40,21 @@ def build_session(master: str | None = None, app_name: str = "reviewlake",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with setCheckpointDir)."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with setCheckpointDir).
+
+    A session running in local mode without one gets a fresh local folder, since
+    every task of a local session runs on this machine; a cluster session
+    without one is an error.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="reviewlake-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 

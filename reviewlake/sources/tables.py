@@ -71,16 +71,25 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """A writable folder of insert-only lake tables: ``reviews``, ``products``, ``ledger``."""
+    """A writable set of insert-only lake tables: ``reviews``, ``products``, ``ledger``.
+
+    Appends go to ``<root>/<name>``. A lake may start from a read-only snapshot
+    (``seed``): reads return the snapshot's rows plus everything appended since,
+    so a new lake over a large existing snapshot needs no copy.
+    """
 
     spark: SparkSession
     root: str
+    seed: Tables | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.LAKE_TABLES[name]).parquet(self.path(name))
+        appended = self.spark.read.schema(schemas.LAKE_TABLES[name]).parquet(self.path(name))
+        if self.seed is None:
+            return appended
+        return self.seed.read(name).unionByName(appended)
 
     def init(self) -> "Lake":
         """Create the three tables if absent; existing data is left alone."""

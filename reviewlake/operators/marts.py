@@ -63,6 +63,14 @@ def term_counts(reviews: DataFrame) -> DataFrame:
             .groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("w_count")))
 
 
+def merge_term_counts(*counts: DataFrame) -> DataFrame:
+    """Add up several (product_id, word, w_count) tables, e.g. a mart and a new batch's counts."""
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    return union.groupBy("product_id", "word").agg(F.sum("w_count").alias("w_count"))
+
+
 def banded_term_counts(reviews: DataFrame) -> DataFrame:
     """(product_id, word, high_low, w_count) with every band, 'mid' (3 or NULL) included.
 

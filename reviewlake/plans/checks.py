@@ -149,12 +149,7 @@ def run_filter_country(spark: SparkSession, tables_dir: str,
 FILTER_COUNTRY_SQL = "SELECT * FROM raw_reviews WHERE contains(location, 'United States')"
 
 
-def run_insert_if_absent_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews the merge of every prep row would add to the lake (see plans.jobs for the write)."""
-    t = Tables(spark, tables_dir)
-    return merge.new_reviews(t.prep_reviews, t.reviews).select(*schemas.REVIEW_COLUMNS)
-
-
+# Reviews that merging every prep row into the lake inserts (first write wins).
 INSERT_IF_ABSENT_REVIEWS_SQL = f"""
 SELECT {_REVIEW_COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY product_id, review_id

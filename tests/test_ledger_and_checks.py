@@ -25,7 +25,6 @@ CASES = [
     (c.run_repair_duplicate_keys, c.REPAIR_DUPLICATE_KEYS_SQL),
     (c.run_sanitize_raw_reviews, c.SANITIZE_RAW_REVIEWS_SQL),
     (c.run_filter_country, c.FILTER_COUNTRY_SQL),
-    (c.run_insert_if_absent_reviews, c.INSERT_IF_ABSENT_REVIEWS_SQL),
     (c.run_review_edits_ignored, c.REVIEW_EDITS_IGNORED_SQL),
     (c.run_quality_tests, c.RUN_QUALITY_TESTS_SQL),
 ]

@@ -533,3 +533,33 @@ counts AS (SELECT product_id, word, count(*) AS w_count FROM terms GROUP BY 1, 2
 SELECT c.product_id, c.word, c.w_count, p.brand, p.title
 FROM counts c LEFT JOIN products p ON c.product_id = p.product_id
 """
+
+
+def run_raw_zone_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every raw review in a new raw zone, rewrite one run day, and read the zone back."""
+    from reviewlake.sources.zones import read_raw, write_raw
+    t = Tables(spark, tables_dir)
+    root = scratch_path(spark, "raw-zone")
+    raw = t.raw_reviews
+    write_raw(raw, root)
+    first_day = raw.agg(F.min("run_date")).first()[0]
+    if first_day is not None:
+        write_raw(raw.where(F.col("run_date") == first_day), root)
+    return read_raw(spark, root)
+
+
+def run_prep_zone_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every prep review as headed CSV by run day, rewrite one day, read back by position."""
+    from reviewlake.sources.zones import read_prep, write_prep
+    t = Tables(spark, tables_dir)
+    root = scratch_path(spark, "prep-zone")
+    prep = t.prep_reviews
+    write_prep(prep, root)
+    first_day = prep.agg(F.min("run_date")).first()[0]
+    if first_day is not None:
+        write_prep(prep.where(F.col("run_date") == first_day), root)
+    return read_prep(spark, root)
+
+
+RAW_ZONE_ROUND_TRIP_SQL = "SELECT * FROM raw_reviews"
+PREP_ZONE_ROUND_TRIP_SQL = "SELECT * FROM prep_reviews"

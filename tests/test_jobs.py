@@ -46,3 +46,31 @@ def test_daily_run_is_safe_to_rerun(spark, odd):
     jobs.daily_run(ws, "20240701")
     for n in ("reviews", "products", "ledger"):
         assert rows_of(ws.lake.read(n)) == lake_after_first[n], n
+
+
+@pytest.mark.parametrize("run,sql", [
+    (jobs.run_raw_zone_round_trip, jobs.RAW_ZONE_ROUND_TRIP_SQL),
+    (jobs.run_prep_zone_round_trip, jobs.PREP_ZONE_ROUND_TRIP_SQL),
+], ids=["raw", "prep"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_zone_round_trip_keeps_rows(spark, run, sql, folder):
+    import os
+
+    from .conftest import data_root
+    d = os.path.join(data_root(), folder)
+    assert_same_rows(run(spark, d), d, sql)
+
+
+def test_prep_zone_keeps_awkward_text(spark, tmp_path):
+    from reviewlake import schemas
+    from reviewlake.sources.zones import read_prep, write_prep
+    # Made-up review text with a newline, quotes, a backslash, commas and edge spaces.
+    body = '  line one,\n"quoted" \\ back, slash  '
+    rows = [("B0TEST0001", "R1", "Ann", 5, "t", "Spain", "20240101", None, True, body, "20240102"),
+            ("B0TEST0001", "R1", "Ann", 5, "t", "Spain", "20240101", None, True, body, "20240102")]
+    df = spark.createDataFrame(rows, schemas.PREP_REVIEW_ZONE)
+    root = str(tmp_path / "prep")
+    write_prep(df, root)
+    back = read_prep(spark, root).collect()
+    assert len(back) == 2
+    assert back[0].body == body and back[0].other is None

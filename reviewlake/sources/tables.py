@@ -91,6 +91,10 @@ class Lake:
             return appended
         return self.seed.read(name).unionByName(appended)
 
+    def appended(self, name: str) -> DataFrame:
+        """Only the rows appended to this lake (not the seed's)."""
+        return self.spark.read.schema(schemas.LAKE_TABLES[name]).parquet(self.path(name))
+
     def init(self) -> "Lake":
         """Create the three tables if absent; existing data is left alone."""
         for name, schema in schemas.LAKE_TABLES.items():

@@ -16,19 +16,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.parallel import spread
+
 HIGH_RATINGS = (4, 5)
 LOW_RATINGS = (1, 2)
 
 
 def training_rows(reviews: DataFrame) -> DataFrame:
     """Reviews with a body and a rating of 1, 2, 4 or 5, labelled 1.0 when rated 4 or 5."""
-    return (reviews.where(F.col("body").isNotNull()
-                          & F.col("rating").isin(*LOW_RATINGS, *HIGH_RATINGS))
-            .select("body", (F.col("rating") >= 4).cast("double").alias("label")))
+    return spread(reviews.where(F.col("body").isNotNull()
+                                & F.col("rating").isin(*LOW_RATINGS, *HIGH_RATINGS))
+                  .select("body", (F.col("rating") >= 4).cast("double").alias("label")))
 
 
 def rating_pipeline(num_features: int = 1 << 18, reg: float = 0.02,
-                    max_iter: int = 60) -> Pipeline:
+                    max_iter: int = 20) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="body", outputCol="_words", pattern=r"[\p{L}\p{Nd}_']+",
                        gaps=False, toLowercase=True),
@@ -47,5 +49,5 @@ def train_rating_model(reviews: DataFrame, **params) -> PipelineModel:
 
 def score_high_rating(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus ``p_high``, the model's chance of a 4-5 star rating."""
-    scored = model.transform(rows.where(F.col("body").isNotNull()))
+    scored = model.transform(spread(rows.where(F.col("body").isNotNull()).select(*keep, "body")))
     return scored.select(*keep, vector_to_array("probability")[1].alias("p_high"))

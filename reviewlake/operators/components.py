@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.parallel import spread
 from reviewlake.session import shared_dir
 
 KEY = ["product_id", "review_id"]
@@ -76,7 +77,7 @@ def duplicate_review_clusters(reviews: DataFrame, min_body: int = 200) -> DataFr
     norm = F.trim(F.regexp_replace(F.lower(F.col("body")), r"(?U)\s+", " "))
     # Bodies are grouped by a 256-bit digest, so the long texts themselves are
     # never shuffled.
-    bodies = (keyed.select(*KEY, norm.alias("_body"))
+    bodies = (spread(keyed).select(*KEY, norm.alias("_body"))
               .where(F.length("_body") >= min_body)
               .select(*KEY, F.sha2("_body", 256).alias("_digest")))
     edges = star_edges(bodies, ["_digest"]).unionByName(star_edges(keyed, ["review_id"]))

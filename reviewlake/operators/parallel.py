@@ -1,0 +1,19 @@
+"""Spreading small inputs over all cores before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Text tokenisation, HTML parsing and MinHash signatures cost far more per
+    row than moving the row. A large table already arrives in many splits and
+    is returned unchanged; only an input with fewer partitions than cores (a
+    small table stored as one file) is repartitioned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import review_terms
+from reviewlake.operators.parallel import spread
 
 # A Mersenne prime for the universal hash family h(x) = (a * x + b) mod P.
 MERSENNE_31 = 2147483647
@@ -28,7 +29,8 @@ def term_sets(reviews: DataFrame, min_terms: int = 20) -> DataFrame:
 
     Keys with a NULL review_id, or fewer than ``min_terms`` distinct terms, are left out.
     """
-    keyed = reviews.where(F.col("review_id").isNotNull())
+    keyed = spread(reviews.where(F.col("review_id").isNotNull())
+                   .select("product_id", "review_id", "body"))
     per_row = keyed.select("product_id", "review_id",
                            F.array_distinct(review_terms("body")).alias("_t"))
     sets = per_row.groupBy("product_id", "review_id").agg(

@@ -2,9 +2,9 @@
 
 A window partitioned by product alone sends each product to one task, so a
 product holding a third of all reviews would sort a third of the data in one
-place. Both averages here are computed from per-(product, day) aggregates, and
-the row-based frame is turned into prefix sums looked up by a join on
-(product_id, position), which spreads every product over all partitions.
+place. The day-based average windows over per-(product, day) totals; the
+row-based average windows over blocks of positions within a product, with a
+small overlap between blocks, which spreads every product over all partitions.
 """
 
 from __future__ import annotations
@@ -16,63 +16,53 @@ from reviewlake.functions.text import day_of, day_timestamp
 from reviewlake.operators.marts import label_products, with_product
 
 
-def _day_prefix(day_stats: DataFrame, order_col: str) -> DataFrame:
-    """Totals of all earlier days of the same product (rows, rating sum, rated rows)."""
+def _rows_before_day(day_counts: DataFrame, order_col: str) -> DataFrame:
+    """Rows of all earlier days of the same product.
+
+    One row per (product, day): a product has at most a few thousand days, so
+    this product-partitioned window stays small however many reviews it has.
+    """
     before = (Window.partitionBy("product_id").orderBy(F.col(order_col).asc_nulls_last())
               .rowsBetween(Window.unboundedPreceding, -1))
-    return day_stats.select(
-        "product_id", order_col,
-        F.coalesce(F.sum("n_day").over(before), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("s_day").over(before), F.lit(0)).alias("sum_before"),
-        F.coalesce(F.sum("c_day").over(before), F.lit(0)).alias("rated_before"),
-    )
+    return day_counts.select(
+        F.col("product_id").alias("_pp"), F.col(order_col).alias("_pd"),
+        F.coalesce(F.sum("n_day").over(before), F.lit(0)).alias("_rows_before"))
 
 
-def trailing_rows_avg(rows: DataFrame, frame: int = 31, order_col: str = "date") -> DataFrame:
+def trailing_rows_avg(rows: DataFrame, frame: int = 31, order_col: str = "date",
+                      block_rows: int = 1 << 16) -> DataFrame:
     """Add ``avg_rating``: mean non-NULL rating of each row and the ``frame - 1`` rows
     before it in its product, ordered by ``order_col``, review_id, rating (NULLs last).
 
     Equivalent to ``avg(rating) OVER (PARTITION BY product_id ORDER BY ... ROWS
-    BETWEEN frame-1 PRECEDING AND CURRENT ROW)``.
+    BETWEEN frame-1 PRECEDING AND CURRENT ROW)``, without sending a product to
+    one task: each row gets its position in its product (rows of earlier days
+    plus its rank within its day), positions are cut into blocks of
+    ``block_rows``, and the last ``frame - 1`` rows of a block are also copied
+    into the next block. The window then runs per (product, block).
     """
-    day_stats = rows.groupBy("product_id", order_col).agg(
-        F.count(F.lit(1)).alias("n_day"),
-        F.sum("rating").cast("long").alias("s_day"),
-        F.count("rating").alias("c_day"),
-    )
-    prefix = _day_prefix(day_stats, order_col)
-
-    # Within one (product, day) the order is review_id, then rating.
+    if block_rows < frame - 1:
+        raise ValueError("block_rows must be at least frame - 1")
+    day_counts = rows.groupBy("product_id", order_col).agg(F.count(F.lit(1)).alias("n_day"))
+    prefix = _rows_before_day(day_counts, order_col)
     in_day = (Window.partitionBy("product_id", order_col)
               .orderBy(F.col("review_id").asc_nulls_last(), F.col("rating").asc_nulls_last()))
-    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = rows.select(
-        "*",
-        F.row_number().over(in_day).alias("_rn"),
-        F.coalesce(F.sum("rating").over(running), F.lit(0)).cast("long").alias("_s_in"),
-        F.count("rating").over(running).alias("_c_in"),
-    )
-    prefix = prefix.select(F.col("product_id").alias("_pp"), F.col(order_col).alias("_pd"),
-                           "rows_before", "sum_before", "rated_before")
-    cond = [ranked["product_id"] == prefix["_pp"], ranked[order_col].eqNullSafe(prefix["_pd"])]
-    positioned = (ranked.join(prefix, cond, "inner")
-                  .select(*rows.columns,
-                          (F.col("rows_before") + F.col("_rn")).alias("_pos"),
-                          (F.col("sum_before") + F.col("_s_in")).alias("_sum"),
-                          (F.col("rated_before") + F.col("_c_in")).alias("_rated")))
-    # Prefix totals at each position, looked up at position - frame.
-    lookup = positioned.select(
-        F.col("product_id").alias("_lp"), (F.col("_pos") + frame).alias("_lpos"),
-        F.col("_sum").alias("_sum_prev"), F.col("_rated").alias("_rated_prev"))
-    joined = positioned.join(
-        lookup,
-        (positioned["product_id"] == lookup["_lp"]) & (positioned["_pos"] == lookup["_lpos"]),
-        "left")
-    rated = F.col("_rated") - F.coalesce(F.col("_rated_prev"), F.lit(0))
-    total = F.col("_sum") - F.coalesce(F.col("_sum_prev"), F.lit(0))
-    avg = F.when(rated > 0, total.cast("double") / rated.cast("double"))
-    out_cols = [c for c in rows.columns]
-    return joined.select(*out_cols, avg.alias("avg_rating"))
+    ranked = rows.select("*", F.row_number().over(in_day).alias("_rn"))
+    cond = [ranked["product_id"].eqNullSafe(prefix["_pp"]),
+            ranked[order_col].eqNullSafe(prefix["_pd"])]
+    pos = F.col("_rows_before") + F.col("_rn") - 1          # 0-based position
+    block = F.floor(pos / block_rows)
+    in_halo = (pos % block_rows) >= (block_rows - (frame - 1))
+    blocks = F.when(in_halo, F.array(block, block + 1)).otherwise(F.array(block))
+    placed = ranked.join(prefix, cond, "inner").select(
+        *rows.columns, pos.alias("_pos"), block.alias("_own"),
+        F.explode(blocks).alias("_blk"))
+    w = (Window.partitionBy("product_id", "_blk").orderBy("_pos")
+         .rowsBetween(-(frame - 1), Window.currentRow))
+    return (placed.select(*rows.columns, "_own", "_blk",
+                          F.avg("rating").over(w).alias("avg_rating"))
+            .where(F.col("_own") == F.col("_blk"))
+            .select(*rows.columns, "avg_rating"))
 
 
 def ratings_over_time_avg(reviews: DataFrame, products: DataFrame,

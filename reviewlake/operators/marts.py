@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import day_timestamp, review_terms
+from reviewlake.functions.text import TERM_PATTERN, day_timestamp, review_terms
 from reviewlake.operators.parallel import spread
 
 HIGH_BAND = "Highly Rated (4-5 stars)"
@@ -179,12 +179,23 @@ def daily_rating_summary(reviews: DataFrame) -> DataFrame:
 
 
 def distinctive_terms(counts: DataFrame, n_products: int, k: int = 10) -> DataFrame:
-    """Rank words per product by w_count * ln(N / df), df = products using the word."""
-    df_words = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
-    scored = counts.join(df_words, "word").select(
+    """Rank words per product by w_count * ln(N / df), df = products using the word.
+
+    The document frequency is a count over the word's (product, word) rows,
+    so the counts are built once; a word's window holds at most one row per
+    product.
+    """
+    df_word = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    scored = counts.select(
         "product_id", "word",
-        (F.col("w_count") * F.log(F.lit(float(n_products)) / F.col("_df"))).alias("score"))
+        (F.col("w_count") * F.log(F.lit(float(n_products)) / df_word)).alias("score"))
     w = Window.partitionBy("product_id").orderBy(F.desc("score"), F.asc("word"))
     return (scored.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("product_id", F.col("rank").cast("int").alias("rank"), "word", "score"))
+
+
+def products_with_terms(reviews: DataFrame) -> int:
+    """How many products have at least one term in their bodies (a match test, no tokenising)."""
+    return (reviews.where(F.col("body").rlike(TERM_PATTERN))
+            .agg(F.countDistinct("product_id")).first()[0])

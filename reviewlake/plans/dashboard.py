@@ -222,9 +222,9 @@ FROM r LEFT JOIN w ON r.product_id = w.product_id AND r.d = w.d
 
 
 def run_distinctive_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    counts = marts.term_counts(Tables(spark, tables_dir).reviews)
-    n_products = counts.select(F.countDistinct("product_id")).first()[0]
-    return marts.distinctive_terms(counts, n_products, k)
+    reviews = Tables(spark, tables_dir).reviews
+    return marts.distinctive_terms(marts.term_counts(reviews),
+                                   marts.products_with_terms(reviews), k)
 
 
 DISTINCTIVE_TERMS_SQL = f"""

@@ -1,8 +1,7 @@
 """Near-duplicate reviews by MinHash locality-sensitive hashing.
 
 Each review key's set of distinct terms gets a MinHash signature of
-``bands * rows`` values, computed with built-in higher-order functions on the
-executors. Keys that agree on all values of at least one band become
+``bands * rows`` values, computed on the executors per Arrow batch. Keys that agree on all values of at least one band become
 candidate pairs (a join on (band, band hash), so only colliding keys meet),
 and every candidate's exact Jaccard index is computed from the two term sets.
 A pair of similarity s is a candidate with probability
@@ -14,27 +13,41 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.functions.text import review_terms
 from reviewlake.operators.parallel import spread
+from reviewlake.session import shared_dir
 
 # A Mersenne prime for the universal hash family h(x) = (a * x + b) mod P.
 MERSENNE_31 = 2147483647
 
 
-def term_sets(reviews: DataFrame, min_terms: int = 20) -> DataFrame:
-    """(product_id, review_id, terms): the distinct terms of each key's rows, sorted.
+def term_sets(reviews: DataFrame, min_terms: int = 20, signature_size: int = 0,
+              seed: int = 7) -> DataFrame:
+    """(product_id, review_id, terms[, signature]): each key's distinct terms, sorted.
 
-    Keys with a NULL review_id, or fewer than ``min_terms`` distinct terms, are left out.
+    Keys with a NULL review_id, or fewer than ``min_terms`` distinct terms, are
+    left out. With ``signature_size`` > 0 the key's MinHash signature is added;
+    it is computed per row, where the rows are spread over all cores, and
+    combined per key by an element-wise minimum (the MinHash of a union).
     """
     keyed = spread(reviews.where(F.col("review_id").isNotNull())
                    .select("product_id", "review_id", "body"))
     per_row = keyed.select("product_id", "review_id",
                            F.array_distinct(review_terms("body")).alias("_t"))
-    sets = per_row.groupBy("product_id", "review_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_t")))).alias("terms"))
+    aggs = [F.array_sort(F.array_distinct(F.flatten(F.collect_list("_t")))).alias("terms")]
+    if signature_size:
+        per_row = per_row.withColumn("_s", minhash_signature(F.col("_t"), signature_size, seed))
+        sigs = F.collect_list("_s")
+        aggs.append(F.aggregate(F.slice(sigs, 2, 1 << 30), F.get(sigs, 0),
+                                lambda acc, x: F.zip_with(acc, x, lambda p, q: F.least(p, q))
+                                ).alias("signature"))
+    sets = per_row.groupBy("product_id", "review_id").agg(*aggs)
     return sets.where(F.size("terms") >= min_terms)
 
 
@@ -44,16 +57,32 @@ def _hash_params(n: int, seed: int) -> list[tuple[int, int]]:
 
 
 def minhash_signature(terms: Column, n: int, seed: int = 7) -> Column:
-    """ARRAY<BIGINT> of ``n`` MinHash values of a set of strings."""
+    """ARRAY<BIGINT> of ``n`` MinHash values of a set of strings.
+
+    Terms are hashed on the JVM (xxhash64, 31 bits); the ``n`` universal hashes
+    and their minima are taken per Arrow batch with numpy, one vectorised pass
+    per hash function over all the batch's terms.
+    """
     hashed = F.transform(terms, lambda w: F.xxhash64(w).bitwiseAND(F.lit(MERSENNE_31)))
-    return F.array(*[F.array_min(F.transform(hashed, _universal_hash(a, b)))
-                     for a, b in _hash_params(n, seed)])
+    return _minhash_udf(n, seed)(hashed)
+
 
+def _minhash_udf(n: int, seed: int):
+    params = np.array(_hash_params(n, seed), dtype=np.int64)
 
-def _universal_hash(a: int, b: int):
-    def h(x: Column) -> Column:
-        return (x * F.lit(a) + F.lit(b)) % F.lit(MERSENNE_31)
-    return h
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def minhash(hashes: pd.Series) -> pd.Series:
+        lengths = np.fromiter((len(h) for h in hashes), dtype=np.int64, count=len(hashes))
+        out = np.full((len(hashes), n), MERSENNE_31, dtype=np.int64)
+        filled = lengths > 0
+        if filled.any():
+            flat = np.concatenate([np.asarray(h, dtype=np.int64) for h in hashes[filled]])
+            starts = np.concatenate(([0], np.cumsum(lengths[filled])[:-1]))
+            for i, (a, b) in enumerate(params):
+                out[filled, i] = np.minimum.reduceat((flat * a + b) % MERSENNE_31, starts)
+        return pd.Series(list(out))
+
+    return minhash
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -63,31 +92,54 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.9, min_terms: int = 20,
                          bands: int = 10, rows: int = 8, seed: int = 7) -> DataFrame:
-    """Pairs of review keys (a before b) whose term sets have Jaccard index >= threshold."""
-    sets = term_sets(reviews, min_terms)
-    signed = sets.select("product_id", "review_id",
-                         minhash_signature(F.col("terms"), bands * rows, seed).alias("_sig"))
+    """Pairs of review keys (a before b) whose term sets have Jaccard index >= threshold.
+
+    Keys with identical term sets are collapsed first (by a 256-bit digest of
+    the sorted set), so copied reviews cost one signature and never flood a
+    band bucket; LSH runs over the distinct sets, and only verified set pairs
+    are expanded back into key pairs.
+    """
+    shared_dir(reviews.sparkSession)
+    # The sets feed four branches below; they are written once to the shared
+    # folder instead of being tokenised again for each.
+    sets = (term_sets(reviews, min_terms, bands * rows, seed)
+            .withColumn("_sid", F.sha2(F.concat_ws(" ", "terms"), 256))
+            .checkpoint(eager=True))
+    members = sets.select("_sid", "product_id", "review_id")
+    distinct_sets = sets.groupBy("_sid").agg(F.first("terms").alias("terms"),
+                                             F.first("signature").alias("_sig"))
+    signed = distinct_sets.select("_sid", "_sig")
     band_keys = signed.select(
-        "product_id", "review_id",
+        "_sid",
         F.posexplode(F.array(*[
             F.xxhash64(F.slice("_sig", i * rows + 1, rows)) for i in range(bands)
         ])).alias("band", "bucket"))
-    a = band_keys.select(F.col("product_id").alias("product_id_a"),
-                         F.col("review_id").alias("review_id_a"), "band", "bucket")
-    b = band_keys.select(F.col("product_id").alias("product_id_b"),
-                         F.col("review_id").alias("review_id_b"), "band", "bucket")
-    before = ((F.col("product_id_a") < F.col("product_id_b"))
-              | ((F.col("product_id_a") == F.col("product_id_b"))
-                 & (F.col("review_id_a") < F.col("review_id_b"))))
-    candidates = (a.join(b, ["band", "bucket"]).where(before)
-                  .select("product_id_a", "review_id_a", "product_id_b", "review_id_b")
-                  .distinct())
-    ta = sets.select(F.col("product_id").alias("product_id_a"),
-                     F.col("review_id").alias("review_id_a"), F.col("terms").alias("_ta"))
-    tb = sets.select(F.col("product_id").alias("product_id_b"),
-                     F.col("review_id").alias("review_id_b"), F.col("terms").alias("_tb"))
-    scored = (candidates.join(ta, ["product_id_a", "review_id_a"])
-              .join(tb, ["product_id_b", "review_id_b"])
-              .select("product_id_a", "review_id_a", "product_id_b", "review_id_b",
-                      jaccard(F.col("_ta"), F.col("_tb")).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
+    a = band_keys.select(F.col("_sid").alias("_sa"), "band", "bucket")
+    b = band_keys.select(F.col("_sid").alias("_sb"), "band", "bucket")
+    candidates = (a.join(b, ["band", "bucket"]).where(F.col("_sa") < F.col("_sb"))
+                  .select("_sa", "_sb").distinct())
+    ta = distinct_sets.select(F.col("_sid").alias("_sa"), F.col("terms").alias("_ta"))
+    tb = distinct_sets.select(F.col("_sid").alias("_sb"), F.col("terms").alias("_tb"))
+    similar = (candidates.join(ta, "_sa").join(tb, "_sb")
+               .select("_sa", "_sb", jaccard(F.col("_ta"), F.col("_tb")).alias("similarity"))
+               .where(F.col("similarity") >= threshold))
+    # Identical sets are similar to themselves.
+    same = (members.groupBy("_sid").agg(F.count(F.lit(1)).alias("_m"))
+            .where(F.col("_m") > 1)
+            .select(F.col("_sid").alias("_sa"), F.col("_sid").alias("_sb"),
+                    F.lit(1.0).alias("similarity")))
+    ma = members.select(F.col("_sid").alias("_sa"), F.col("product_id").alias("_pa"),
+                        F.col("review_id").alias("_ra"))
+    mb = members.select(F.col("_sid").alias("_sb"), F.col("product_id").alias("_pb"),
+                        F.col("review_id").alias("_rb"))
+    pairs = similar.unionByName(same).join(ma, "_sa").join(mb, "_sb")
+    first_is_a = ((F.col("_pa") < F.col("_pb"))
+                  | ((F.col("_pa") == F.col("_pb")) & (F.col("_ra") < F.col("_rb"))))
+    ordered = pairs.where((F.col("_pa") != F.col("_pb")) | (F.col("_ra") != F.col("_rb")))
+    ordered = ordered.where(first_is_a | (F.col("_sa") != F.col("_sb")))
+    return ordered.select(
+        F.when(first_is_a, F.col("_pa")).otherwise(F.col("_pb")).alias("product_id_a"),
+        F.when(first_is_a, F.col("_ra")).otherwise(F.col("_rb")).alias("review_id_a"),
+        F.when(first_is_a, F.col("_pb")).otherwise(F.col("_pa")).alias("product_id_b"),
+        F.when(first_is_a, F.col("_rb")).otherwise(F.col("_ra")).alias("review_id_b"),
+        "similarity")

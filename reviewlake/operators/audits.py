@@ -17,7 +17,11 @@ def review_edits_ignored(prep: DataFrame, reviews: DataFrame) -> DataFrame:
     differing value columns in column order; NULL equals NULL.
     """
     values = schemas.REVIEW_VALUE_COLUMNS
-    base = least_row_per_key(reviews, schemas.REVIEW_KEY, values)
+    # Only keys that were re-read matter: the lake is cut down to them (a
+    # semi-join on the key columns) before its rows are reduced per key.
+    prep_keys = prep.select(*schemas.REVIEW_KEY).where(F.col("review_id").isNotNull()).distinct()
+    reread = reviews.join(prep_keys, schemas.REVIEW_KEY, "left_semi")
+    base = least_row_per_key(reread, schemas.REVIEW_KEY, values)
     base = base.select(*schemas.REVIEW_KEY, *[F.col(c).alias(f"_base_{c}") for c in values])
     joined = prep.join(base, schemas.REVIEW_KEY, "inner")
     changed = F.array_compact(F.array(*[

@@ -143,3 +143,19 @@ def pages_until_empty(requests: DataFrame, page_cards: DataFrame) -> DataFrame:
     return (joined.join(stops, "product_id", "left")
             .where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
             .select("product_id", "page_no", "page_id", "n_cards"))
+
+
+def stale_watched_products(watched: DataFrame, ledger: DataFrame, run: str) -> DataFrame:
+    """Watched products whose newest raw batch (status 1) is older than ``run``, or missing.
+
+    ``days_behind`` counts calendar days from that batch to ``run`` (NULL when
+    the product has no batch or the date is malformed).
+    """
+    latest = latest_of_status(ledger, schemas.STATUS_RAW).select(
+        "product_id", F.col("date").alias("last_raw_date"))
+    behind = F.datediff(F.to_date(F.lit(run), "yyyyMMdd"),
+                        F.when(F.col("last_raw_date").rlike(EIGHT_DIGITS),
+                               F.try_to_date(F.col("last_raw_date"), "yyyyMMdd")))
+    return (watched.select("product_id").join(latest, "product_id", "left")
+            .where(F.col("last_raw_date").isNull() | (F.col("last_raw_date") < F.lit(run)))
+            .select("product_id", "last_raw_date", behind.alias("days_behind")))

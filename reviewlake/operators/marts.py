@@ -59,6 +59,12 @@ def rating_band(rating: Column) -> Column:
             .otherwise(F.lit(MID_BAND)))
 
 
+def band_ratings(reviews: DataFrame) -> DataFrame:
+    """Add ``high_low`` (above 3 high, below 3 poor) and drop 3-star and unrated rows."""
+    return (reviews.withColumn("high_low", rating_band(F.col("rating")))
+            .where(F.col("high_low") != MID_BAND))
+
+
 def term_counts(reviews: DataFrame) -> DataFrame:
     """(product_id, word, w_count): occurrences of each term over a product's reviews."""
     return (explode_terms(reviews, "product_id")
@@ -178,6 +184,18 @@ def daily_rating_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
+def monthly_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per product and calendar month of valid review days: rows, mean rating, verified share."""
+    month = F.date_format(day_timestamp("date"), "yyyyMM")
+    valid = reviews.select("product_id", month.alias("month"), "rating", "verified").where(
+        F.col("month").isNotNull())
+    return valid.groupBy("product_id", "month").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("rating").alias("avg_rating"),
+        (F.sum(F.when(F.col("verified"), 1).otherwise(0)) / F.count(F.lit(1))).alias(
+            "verified_share"))
+
+
 def distinctive_terms(counts: DataFrame, n_products: int, k: int = 10) -> DataFrame:
     """Rank words per product by w_count * ln(N / df), df = products using the word.
 

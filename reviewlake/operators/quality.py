@@ -82,6 +82,12 @@ def constraint_rules(limits: dict[str, int], not_null: list[str],
     return out
 
 
+def _checked_columns(df: DataFrame, limits, not_null) -> list[str]:
+    limits = schemas.REVIEW_LIMITS if limits is None else limits
+    not_null = schemas.REVIEW_NOT_NULL if not_null is None else not_null
+    return [c for c in df.columns if c in limits or c in not_null]
+
+
 def _constraint_failures(columns: list[str], limits=None, not_null=None) -> Column:
     limits = schemas.REVIEW_LIMITS if limits is None else limits
     not_null = schemas.REVIEW_NOT_NULL if not_null is None else not_null
@@ -92,8 +98,12 @@ def _constraint_failures(columns: list[str], limits=None, not_null=None) -> Colu
 def check_table_constraints(df: DataFrame, keep: Iterable[str] = (
         "product_id", "review_id", "run_date"), limits: dict[str, int] | None = None,
         not_null: list[str] | None = None) -> DataFrame:
-    """One row per row, column and failed rule (not_null or too_long) of the lake limits."""
-    cols = [c for c in schemas.REVIEW_COLUMNS if c in df.columns]
+    """One row per row, column and failed rule (not_null or too_long) of the lake limits.
+
+    The review table's limits apply unless ``limits`` and ``not_null`` are given
+    (see ``schemas`` for the products and ledger limits).
+    """
+    cols = _checked_columns(df, limits, not_null)
     failed = _constraint_failures(cols, limits, not_null)
     return (df.select(*keep, F.explode(failed).alias("_v"))
             .select(*keep, "_v.column_name", "_v.rule"))
@@ -103,7 +113,7 @@ def split_constraint_violations(df: DataFrame, limits: dict[str, int] | None = N
                                 not_null: list[str] | None = None
                                 ) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with ``failed_rules``) under the lake limits."""
-    cols = [c for c in schemas.REVIEW_COLUMNS if c in df.columns]
+    cols = _checked_columns(df, limits, not_null)
     failed = _constraint_failures(cols, limits, not_null)
     tagged = df.withColumn(
         "failed_rules",

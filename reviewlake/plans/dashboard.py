@@ -240,3 +240,16 @@ ranked AS (SELECT product_id,
                   word, score FROM scored)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+
+def run_monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.monthly_rating_trend(Tables(spark, tables_dir).reviews)
+
+
+MONTHLY_RATING_TREND_SQL = f"""
+SELECT product_id, strftime(({STAGE_DATE_SQL}), '%Y%m') AS month, count(*) AS n_reviews,
+       avg(rating) AS avg_rating,
+       sum(CASE WHEN verified THEN 1 ELSE 0 END) / count(*) AS verified_share
+FROM reviews WHERE ({STAGE_DATE_SQL}) IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -26,7 +26,7 @@ from reviewlake.plans.pages import DEFAULT_RUN, placed_pages, run_pages
 from reviewlake.session import scratch_path
 from reviewlake.sources.pages import parse_pages
 from reviewlake.sources.tables import Lake, Tables, clean_watchlist
-from reviewlake.sources.zones import Zone, select_batches
+from reviewlake.sources.zones import Zone
 
 
 @dataclass
@@ -72,12 +72,28 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _record_progress(ws: Workspace, entries: DataFrame) -> DataFrame:
-    rows = _materialise(merge.new_ledger_rows(entries, ws.lake.read("ledger")))
+def record_progress(ws: Workspace, entries: DataFrame) -> DataFrame:
+    """Append ledger entries whose (product_id, date, status) is not recorded yet.
+
+    Entries breaking the ledger's NOT NULL or length limits are not recorded.
+    Returns the rows appended.
+    """
+    valid, _rejected = quality.split_constraint_violations(
+        entries, schemas.LEDGER_LIMITS, schemas.LEDGER_NOT_NULL)
+    rows = _materialise(merge.new_ledger_rows(valid, ws.lake.read("ledger")))
     ws.lake.append("ledger", rows)
     return rows
 
 
+def insert_products(ws: Workspace, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append candidate products the lake lacks; (rows appended, candidates over the limits)."""
+    valid, rejected = quality.split_constraint_violations(
+        candidates, schemas.PRODUCT_LIMITS, schemas.PRODUCT_NOT_NULL)
+    new = _materialise(merge.new_products(valid, ws.lake.read("products")))
+    ws.lake.append("products", new)
+    return new, rejected
+
+
 # --- extract ---------------------------------------------------------------------------
 
 @dataclass
@@ -138,9 +154,9 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
     ws.report("rejected_pages", run, rejected_pages)
 
     candidates = extraction.header_products(extraction.latest_header_per_product(counted))
-    new_products = _materialise(merge.new_products(candidates, ws.lake.read("products")))
-    ws.lake.append("products", new_products)
-    ledger_rows = _record_progress(ws, plan.select(
+    new_products, bad_products = insert_products(ws, candidates)
+    ws.report("rejected_products", run, bad_products)
+    ledger_rows = record_progress(ws, plan.select(
         "product_id", F.lit(run).alias("date"), F.col("now_count").alias("review_count"),
         F.lit(schemas.STATUS_RAW).alias("status")))
     return IngestResult(ws.raw.read_run(run), new_products, ledger_rows,
@@ -175,7 +191,7 @@ def prepare_raw_batches(ws: Workspace, run: str) -> PrepareResult:
     ledger = ws.lake.read("ledger").join(watched, "product_id", "left_semi")
     batches = incremental.latest_of_status(ledger, schemas.STATUS_RAW)
     missing = watched.join(batches, "product_id", "left_anti")
-    rows = select_batches(ws.raw.read(), batches)
+    rows = incremental.select_batches(ws.raw.read(), batches)
     accepted, rejected = _clean_batches(rows)
     accepted = accepted.withColumn("run_date", F.lit(run))
 
@@ -184,7 +200,7 @@ def prepare_raw_batches(ws: Workspace, run: str) -> PrepareResult:
     ws.report("validation", run, quality.validate_reviews(written))
     ws.report("rejected_raw", run, rejected)
     ws.report("missing_raw_batches", run, missing)
-    ledger_rows = _record_progress(ws, batches.select(
+    ledger_rows = record_progress(ws, batches.select(
         "product_id", F.lit(run).alias("date"), "review_count",
         F.lit(schemas.STATUS_PREP).alias("status")))
     return PrepareResult(written, ws.read_report("validation", run),
@@ -200,13 +216,13 @@ def prepare_pending_raw_batches(ws: Workspace, tag: str = "pending") -> PrepareR
     pending = incremental.pending_batches(ws.lake.read("ledger"), schemas.STATUS_RAW,
                                           schemas.STATUS_PREP)
     pending = _materialise(pending)
-    rows = select_batches(ws.raw.read(), pending)
+    rows = incremental.select_batches(ws.raw.read(), pending)
     accepted, rejected = _clean_batches(rows)
     accepted = _materialise(accepted)
     ws.prep.write(accepted)
     ws.report("rejected_raw", tag, rejected)
     ws.report("validation", tag, quality.validate_reviews(accepted))
-    ledger_rows = _record_progress(ws, pending.select(
+    ledger_rows = record_progress(ws, pending.select(
         "product_id", "date", "review_count", F.lit(schemas.STATUS_PREP).alias("status")))
     return PrepareResult(accepted, ws.read_report("validation", tag),
                          ws.read_report("rejected_raw", tag), ledger_rows,
@@ -242,11 +258,11 @@ def load_prep_batches(ws: Workspace, run: str) -> LoadResult:
     ledger = ws.lake.read("ledger").join(watched, "product_id", "left_semi")
     batches = _materialise(incremental.latest_of_status(ledger, schemas.STATUS_PREP))
     missing = watched.join(batches, "product_id", "left_anti")
-    rows = select_batches(ws.prep.read(), batches)
+    rows = incremental.select_batches(ws.prep.read(), batches)
     new, rejected = _insert_reviews(ws, rows, by_run_date=False)
     ws.report("rejected_prep", run, rejected)
     ws.report("missing_prep_batches", run, missing)
-    ledger_rows = _record_progress(ws, batches.select(
+    ledger_rows = record_progress(ws, batches.select(
         "product_id", F.lit(run).alias("date"), "review_count",
         F.lit(schemas.STATUS_LOADED).alias("status")))
     return LoadResult(new, ws.read_report("rejected_prep", run), ledger_rows,
@@ -261,10 +277,10 @@ def load_pending_prep_batches(ws: Workspace, tag: str = "pending") -> LoadResult
     """
     pending = _materialise(incremental.pending_batches(
         ws.lake.read("ledger"), schemas.STATUS_PREP, schemas.STATUS_LOADED))
-    rows = select_batches(ws.prep.read(), pending)
+    rows = incremental.select_batches(ws.prep.read(), pending)
     new, rejected = _insert_reviews(ws, rows, by_run_date=True)
     ws.report("rejected_prep", tag, rejected)
-    ledger_rows = _record_progress(ws, pending.select(
+    ledger_rows = record_progress(ws, pending.select(
         "product_id", "date", "review_count", F.lit(schemas.STATUS_LOADED).alias("status")))
     return LoadResult(new, ws.read_report("rejected_prep", tag), ledger_rows,
                       ws.spark.createDataFrame([], "product_id STRING"))
@@ -294,8 +310,8 @@ def insert_new_products(ws: Workspace, run: str) -> tuple[DataFrame, DataFrame]:
                   .select("page_id", "product_id", "run_date",
                           F.lit("header_incomplete").alias("reason")))
     candidates = extraction.header_products(extraction.latest_header_per_product(headers))
-    new = _materialise(merge.new_products(candidates, ws.lake.read("products")))
-    ws.lake.append("products", new)
+    _new, bad_products = insert_products(ws, candidates)
+    ws.report("rejected_products", run, bad_products)
     ws.report("incomplete_headers", run, incomplete)
     return ws.lake.read("products"), ws.read_report("incomplete_headers", run)
 
@@ -321,8 +337,7 @@ def backfill_missing_products(ws: Workspace, tag: str = "backfill"
                               "review_count")
                .where(F.col("brand").isNotNull() & F.col("title").isNotNull()))
     best = extraction.latest_header_per_product(cleaned).select("product_id", "brand", "title")
-    added = _materialise(best.join(products.select("product_id"), "product_id", "left_anti"))
-    ws.lake.append("products", added)
+    added, _over_limits = insert_products(ws, best)
     remaining = orphans.join(added.select("product_id"), "product_id", "left_anti")
     ws.report("remaining_orphans", tag, remaining)
     return added, ws.read_report("remaining_orphans", tag)

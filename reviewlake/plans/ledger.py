@@ -152,3 +152,22 @@ SELECT w.product_id, s.site_count, coalesce(r.loaded, 0) AS loaded,
        s.site_count - coalesce(r.loaded, 0) AS gap
 FROM w LEFT JOIN s ON w.product_id = s.product_id LEFT JOIN r ON w.product_id = r.product_id
 """
+
+
+def run_stale_watched_products(spark: SparkSession, tables_dir: str,
+                               run: str = "20240701") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return incremental.stale_watched_products(watched_products(t), t.ledger, run)
+
+
+STALE_WATCHED_PRODUCTS_SQL = f"""
+WITH w AS ({WATCHED_SQL}),
+l AS (SELECT product_id, max(date) AS last_raw_date FROM ledger WHERE status = 1 GROUP BY 1)
+SELECT w.product_id, l.last_raw_date,
+       CAST(date_diff('day',
+            CASE WHEN regexp_full_match(l.last_raw_date, '[0-9]{{8}}')
+                 THEN CAST(try_strptime(l.last_raw_date, '%Y%m%d') AS DATE) END,
+            DATE '2024-07-01') AS INTEGER) AS days_behind
+FROM w LEFT JOIN l ON w.product_id = l.product_id
+WHERE l.last_raw_date IS NULL OR l.last_raw_date < '20240701'
+"""

@@ -82,10 +82,33 @@ def read_prep(spark: SparkSession, root: str) -> DataFrame:
             .option("enforceSchema", "true").csv(root))
 
 
-def select_batches(zone: DataFrame, batches: DataFrame) -> DataFrame:
-    """Rows of the batches named by ``batches`` (product_id, date)."""
-    wanted = batches.select("product_id", F.col("date").alias("run_date")).distinct()
-    return zone.join(wanted, ["product_id", "run_date"], "left_semi")
+# File names of one product's daily batch in the per-product layout:
+# <zone>/products/<product_id>/<product_id>-<yyyyMMdd>-reviews.<ext>
+_BATCH_FILE = r"/products/([^/]+)/\1-([^/]+)-reviews\.(json|csv)$"
+
+
+def read_product_day_files(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    """Read a zone stored as one file per product and day, adding ``run_date``.
+
+    Raw batches are JSON arrays of review objects; prep batches are headed CSV
+    with the ten review columns. The product and day come from each file's
+    path (``_metadata.file_path``); files whose name does not follow the
+    layout are left out.
+    """
+    if zone == "raw":
+        pattern = f"{root.rstrip('/')}/raw/products/*/*-reviews.json"
+        rows = spark.read.schema(schemas.RAW_REVIEW).option("multiLine", "true").json(pattern)
+    elif zone == "prep":
+        pattern = f"{root.rstrip('/')}/prep/products/*/*-reviews.csv"
+        rows = (spark.read.schema(schemas.REVIEWS).options(**CSV_READ_OPTIONS)
+                .option("enforceSchema", "true").csv(pattern))
+    else:
+        raise ValueError(f"unknown zone {zone!r}")
+    path = F.col("_metadata.file_path")
+    named = rows.select("*", F.regexp_extract(path, _BATCH_FILE, 1).alias("_pid"),
+                        F.regexp_extract(path, _BATCH_FILE, 2).alias("run_date"))
+    return (named.where(F.col("_pid") != "")
+            .select(*schemas.REVIEW_COLUMNS, "run_date"))
 
 
 class Zone:

@@ -19,6 +19,7 @@ CASES = [
     (d.run_daily_rating_summary, d.DAILY_RATING_SUMMARY_SQL),
     (d.run_rolling_30_day_avg_rating, d.ROLLING_30_DAY_AVG_RATING_SQL),
     (d.run_distinctive_terms, d.DISTINCTIVE_TERMS_SQL),
+    (d.run_monthly_rating_trend, d.MONTHLY_RATING_TREND_SQL),
 ]
 
 

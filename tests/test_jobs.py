@@ -74,3 +74,32 @@ def test_prep_zone_keeps_awkward_text(spark, tmp_path):
     back = read_prep(spark, root).collect()
     assert len(back) == 2
     assert back[0].body == body and back[0].other is None
+
+
+def test_reads_zones_in_per_product_file_layout(spark, tmp_path):
+    import json
+
+    from reviewlake.sources.zones import read_product_day_files
+    # Made-up raw batch: a JSON array per product and day, as the scraper wrote it.
+    raw_dir = tmp_path / "raw" / "products" / "B0TEST0001"
+    raw_dir.mkdir(parents=True)
+    review = {"product_id": "B0TEST0001", "review_id": "R1", "name": "Lee, J",
+              "rating": "4.0 out of 5 stars", "title": "Fast, quiet",
+              "location": "Reviewed in the United States", "date": "March 5, 2023",
+              "other": "", "verified": "Verified Purchase", "body": "Great,\n\"tea\""}
+    (raw_dir / "B0TEST0001-20230305-reviews.json").write_text(
+        json.dumps([review, {**review, "review_id": "R2"}]))
+    (raw_dir / "B0TEST0001-20230306-reviews.json").write_text("[]")
+    (raw_dir / "notes-reviews.json").write_text(json.dumps([review]))
+    rows = read_product_day_files(spark, str(tmp_path), "raw").collect()
+    assert sorted((r.review_id, r.run_date) for r in rows) == [("R1", "20230305"),
+                                                              ("R2", "20230305")]
+    assert rows[0].body == "Great,\n\"tea\""
+    prep_dir = tmp_path / "prep" / "products" / "B0TEST0001"
+    prep_dir.mkdir(parents=True)
+    (prep_dir / "B0TEST0001-20230307-reviews.csv").write_text(
+        "product_id,review_id,name,rating,title,location,date,other,verified,body\n"
+        'B0TEST0001,R1,Lee J,4,Fast quiet,United States,20230305,,True,"Great\n""tea"" "\n')
+    prep = read_product_day_files(spark, str(tmp_path), "prep").collect()
+    assert [(r.review_id, r.rating, r.other, r.verified, r.body, r.run_date) for r in prep] == [
+        ("R1", 4, None, True, 'Great\n"tea" ', "20230307")]

@@ -15,6 +15,7 @@ CASES = [
     (l.run_batch_paths, l.BATCH_PATHS_SQL),
     (l.run_latest_raw_batches, l.LATEST_RAW_BATCHES_SQL),
     (l.run_site_count_reconciliation, l.SITE_COUNT_RECONCILIATION_SQL),
+    (l.run_stale_watched_products, l.STALE_WATCHED_PRODUCTS_SQL),
     (c.run_validate_reviews, c.VALIDATE_REVIEWS_SQL),
     (c.run_validate_products, c.VALIDATE_PRODUCTS_SQL),
     (c.run_validate_ledger, c.VALIDATE_LEDGER_SQL),

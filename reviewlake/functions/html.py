@@ -85,7 +85,10 @@ class _ListingPageParser(HTMLParser):
             if tag == "br":
                 self._data(_BREAK)
             return
-        a = dict(attrs)
+        a: dict[str, str | None] = {}
+        for name, value in attrs:
+            # A repeated attribute keeps its first value, as in a browser.
+            a.setdefault(name, value)
         self.stack.append(tag)
         depth = len(self.stack)
         if tag == "div" and a.get("data-hook") == "review":

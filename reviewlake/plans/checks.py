@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas
 from reviewlake.operators import audits, cleaning, marts, merge, quality, rolling
+from reviewlake.session import scratch_path
 from reviewlake.sources.tables import Tables
 
 _RULE_SQL = "SELECT {keep}, '{rule}' AS rule FROM {table} WHERE {fails}"
@@ -106,8 +107,12 @@ _LEAST_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in schemas.REVIEW_VALUE_CO
 _REVIEW_COLS = ", ".join(schemas.REVIEW_COLUMNS)
 
 
-def run_repair_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snapshot, _dropped = merge.repair_duplicate_keys(Tables(spark, tables_dir).reviews)
+def run_repair_duplicate_keys(spark: SparkSession, tables_dir: str,
+                              report: str | None = None) -> DataFrame:
+    """One row per review key; rows dropped for a NULL review_id are written to ``report``
+    (a new folder under the shared folder unless given)."""
+    snapshot, dropped = merge.repair_duplicate_keys(Tables(spark, tables_dir).reviews)
+    dropped.write.mode("overwrite").parquet(report or scratch_path(spark, "null-review-ids"))
     return snapshot
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import url_page_no, url_product_id
 from reviewlake.operators import extraction, incremental
 from reviewlake.plans.ledger import watched_products
+from reviewlake.session import scratch_path
 from reviewlake.sources.pages import latest_fetches, parse_pages, read_stored_pages
 from reviewlake.sources.tables import Tables
 
@@ -52,10 +53,16 @@ def run_explode_review_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.select("page_id", "card_pos", "product_id", "page_no", "review_id")
 
 
-def run_extract_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every complete card of every stored page as a raw review (all countries)."""
-    cards = page_cards(Tables(spark, tables_dir).review_pages)
-    raw, _rejected = extraction.cards_to_raw(cards, "page_id", "card_pos", "product_id")
+def run_extract_reviews(spark: SparkSession, tables_dir: str,
+                        quarantine: str | None = None) -> DataFrame:
+    """Every complete card of every stored page as a raw review (all countries).
+
+    Incomplete cards are written, with the missing field, to ``quarantine``
+    (a new folder under the shared folder unless given).
+    """
+    cards = page_cards(Tables(spark, tables_dir).review_pages).checkpoint(eager=True)
+    raw, rejected = extraction.cards_to_raw(cards, "page_id", "card_pos", "product_id")
+    rejected.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "rejected-cards"))
     return raw.select("page_id", "card_pos", "product_id", *extraction.RAW_FIELDS)
 
 

@@ -149,3 +149,35 @@ def test_two_day_run_and_replay(spark, tmp_path):
     after = {n: sorted(map(tuple, ws.lake.read(n).collect())) for n in ("reviews", "products",
                                                                        "ledger")}
     assert before == after
+
+
+def test_card_counts_agree_with_a_tag_scan(spark, sf01):
+    import re
+
+    import duckdb
+
+    from reviewlake.plans import pages as p
+    opening = re.compile(r"<div\b[^<>]*\bdata-hook=\"review\"[^<>]*>")
+    want = {}
+    for page_id, html in duckdb.sql(
+            f"SELECT page_id, html FROM '{sf01}/review_pages.parquet'").fetchall():
+        n = len(opening.findall(html or ""))
+        if n:
+            want[page_id] = n
+    got = {}
+    for r in p.run_explode_review_cards(spark, sf01).collect():
+        got[r.page_id] = max(got.get(r.page_id, 0), r.card_pos)
+    assert got == want
+
+
+def test_extract_reviews_quarantines_incomplete_cards(spark, sf01, tmp_path):
+    from reviewlake.plans import pages as p
+    quarantine = str(tmp_path / "rejected")
+    raw = p.run_extract_reviews(spark, sf01, quarantine=quarantine)
+    cards = p.run_explode_review_cards(spark, sf01)
+    rejected = spark.read.parquet(quarantine)
+    assert raw.count() + rejected.count() == cards.count()
+    assert rejected.where("reason IS NULL").count() == 0
+    assert {r.reason for r in rejected.collect()} <= {
+        "missing_review_id", "missing_name", "missing_rating", "missing_title", "missing_body",
+        "dateline_not_two_parts"}

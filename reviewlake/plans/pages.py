@@ -84,11 +84,26 @@ def run_pages(pages: DataFrame, run: str) -> DataFrame:
     return latest_fetches(pages.where(F.col("run_date") == run))
 
 
-def page_plan(t: Tables, run: str) -> DataFrame:
-    """(product_id, now_count, past_count, pages) for watched products with a page-1 count."""
+def parsed_run_pages(pages: DataFrame, run: str) -> DataFrame:
+    """Every page of one run parsed once (latest fetches), written to the shared folder."""
+    placed = placed_pages(run_pages(pages, run))
+    return parse_pages(placed, keep=("page_id", "product_id", "page_no", "run_date",
+                                     "fetched_at")).checkpoint(eager=True)
+
+
+def page_plan(t: Tables, run: str, parsed: DataFrame | None = None) -> DataFrame:
+    """(product_id, now_count, past_count, pages) for watched products with a page-1 count.
+
+    ``parsed`` may hold the run's already parsed pages; otherwise only the
+    run's page 1s are parsed.
+    """
     watched = watched_products(t)
-    headers = page_headers(run_pages(t.review_pages, run)).where(
-        F.col("review_count").isNotNull())
+    if parsed is None:
+        headers = page_headers(run_pages(t.review_pages, run))
+    else:
+        headers = extraction.product_headers(parsed.where(F.col("page_no") == 1), "page_id",
+                                             "product_id", "run_date", "fetched_at")
+    headers = headers.where(F.col("review_count").isNotNull())
     now = headers.select("product_id", F.col("review_count").alias("now_count"))
     past = incremental.baseline_counts(watched, t.ledger).withColumnRenamed(
         "past_review_count", "past_count")
@@ -105,18 +120,13 @@ def run_plan_page_requests(spark: SparkSession, tables_dir: str,
     return incremental.plan_page_requests(page_plan(Tables(spark, tables_dir), run))
 
 
-def card_counts(pages: DataFrame) -> DataFrame:
-    """(product_id, page_no, page_id, n_cards) of placed pages."""
-    parsed = parse_pages(placed_pages(pages), keep=("page_id", "product_id", "page_no"))
-    return parsed.select("product_id", "page_no", "page_id",
-                         F.size("cards").cast("int").alias("n_cards"))
-
-
 def run_pages_until_empty(spark: SparkSession, tables_dir: str,
                           run: str = DEFAULT_RUN) -> DataFrame:
     t = Tables(spark, tables_dir)
-    requests = incremental.plan_page_requests(page_plan(t, run))
-    counts = card_counts(run_pages(t.review_pages, run))
+    parsed = parsed_run_pages(t.review_pages, run)
+    requests = incremental.plan_page_requests(page_plan(t, run, parsed))
+    counts = parsed.select("product_id", "page_no", "page_id",
+                           F.size("cards").cast("int").alias("n_cards"))
     return incremental.pages_until_empty(requests, counts)
 
 

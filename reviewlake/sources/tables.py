@@ -98,7 +98,7 @@ class Lake:
     def init(self) -> "Lake":
         """Create the three tables if absent; existing data is left alone."""
         for name, schema in schemas.LAKE_TABLES.items():
-            (self.spark.createDataFrame([], schema)
+            (self.spark.createDataFrame([], schema).coalesce(1)
              .write.mode("ignore").parquet(self.path(name)))
         return self
 

@@ -125,7 +125,7 @@ class Zone:
         self.spark, self.root, self.kind, self.seed = spark, root.rstrip("/"), kind, seed
         schema = schemas.RAW_REVIEW_ZONE if kind == "raw" else schemas.PREP_REVIEW_ZONE
         self.columns = [f.name for f in schema.fields]
-        empty = spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema).coalesce(1)
         writer = empty.write.mode("ignore").partitionBy("run_date")
         if kind == "raw":
             writer.json(self.root)

@@ -21,3 +21,43 @@ def test_stream_matches_sql_on_odd_tables(spark, odd, run, sql):
 @pytest.mark.parametrize("run,sql", CASES, ids=IDS)
 def test_stream_matches_sql_at_sf001(spark, sf01, run, sql):
     assert_same_rows(run(spark, sf01), sf01, sql)
+
+
+def test_raw_stream_resumes_after_a_stop(spark, tmp_path):
+    from reviewlake import schemas
+    from reviewlake.sources.tables import Lake
+    from reviewlake.streaming import lake_streams as ls
+
+    landing = tmp_path / "landing"
+    lake = Lake(spark, str(tmp_path / "lake")).init()
+    handler = ls.raw_to_lake_handler(lake, str(tmp_path / "quarantine"))
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def raw(rid, day, body="ok"):
+        # A made-up scraped review.
+        return ("B0TEST0001", rid, "Ann", "5.0 out of 5 stars", "Nice", "Reviewed in Spain",
+                "March 5, 2024", "", "Verified Purchase", body, day)
+
+    def land(rows, name):
+        df = spark.createDataFrame(rows, schemas.RAW_REVIEW_ZONE).coalesce(1)
+        df.write.parquet(str(landing / name))
+
+    def run():
+        stream = ls.file_stream(spark, str(landing), schemas.RAW_REVIEW_ZONE,
+                                recursiveFileLookup="true")
+        ls.run_until_caught_up(stream, handler, checkpoint)
+
+    land([raw("R1", "20240601"), raw("R2", "20240601"),
+          raw("R3", "20240601", body="x" * 30001)], "day1")
+    run()
+    assert sorted(r.review_id for r in lake.read("reviews").collect()) == ["R1", "R2"]
+    # The next day re-reads R2 with an edit and brings R4; the restarted stream
+    # reads only the new file, and the first write of R2 stays.
+    land([raw("R2", "20240602", body="edited"), raw("R4", "20240602")], "day2")
+    run()
+    rows = sorted((r.review_id, r.body) for r in lake.read("reviews").collect())
+    assert rows == [("R1", "ok"), ("R2", "ok"), ("R4", "ok")]
+    run()
+    assert lake.read("reviews").count() == 3
+    rejected = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert [(r.review_id, r.reason) for r in rejected] == [("R3", "body:too_long")]

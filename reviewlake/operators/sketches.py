@@ -39,7 +39,7 @@ def approx_distinct_reviewers(reviews: DataFrame, lg_k: int = 14,
                                .otherwise(F.col("_est"))).cast("long").alias("est_reviewers")))
 
 
-def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile of body lengths per product (rank error <= n / accuracy)."""
     lengths = (reviews.where(F.col("body").isNotNull())
                .select("product_id", F.length("body").alias("_len")))

@@ -20,6 +20,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after coalescing; with the shuffle
+    # partition count set high for the largest stage, adaptive execution merges
+    # small partitions up to this size and splits skewed ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Runtime bloom filters let a small side (a day's batch) prune the scan of a
+    # large side (the lake's keys) before a shuffle join.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Listing pages are large strings; keep Arrow batches to the HTML parser small.
@@ -29,11 +36,19 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "reviewlake",
+                  shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A SparkSession with the recommended settings (``extra`` wins over them)."""
+    """A SparkSession with the recommended settings (``extra`` wins over them).
+
+    ``shuffle_partitions`` should fit the largest shuffle: about its size over
+    128 MB (thousands on a large cluster); adaptive execution merges the
+    partitions that turn out small.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -193,3 +193,18 @@ def test_classifier_separates_ratings(spark, odd):
     wins = sum((x > n).sum() + 0.5 * (x == n).sum() for x in p)
     auc = wins / (len(p) * len(n))
     assert auc >= 0.85, auc
+
+
+def test_classifier_does_not_depend_on_row_order(spark, odd):
+    from pyspark.sql import functions as F
+
+    from reviewlake.operators import classifier
+    reviews = spark.read.parquet(f"{odd}/reviews.parquet")
+    prep = spark.read.parquet(f"{odd}/prep_reviews.parquet")
+    shuffled = reviews.orderBy(F.rand(5)).repartition(5)
+    keys = ("product_id", "review_id", "run_date", "body")
+    a = classifier.score_high_rating(classifier.train_rating_model(reviews), prep, *keys)
+    b = classifier.score_high_rating(classifier.train_rating_model(shuffled), prep, *keys)
+    pa = sorted((r.product_id, r.review_id, r.run_date, r.body, r.p_high) for r in a.collect())
+    pb = sorted((r.product_id, r.review_id, r.run_date, r.body, r.p_high) for r in b.collect())
+    assert pa == pb

@@ -181,3 +181,13 @@ def test_extract_reviews_quarantines_incomplete_cards(spark, sf01, tmp_path):
     assert {r.reason for r in rejected.collect()} <= {
         "missing_review_id", "missing_name", "missing_rating", "missing_title", "missing_body",
         "dateline_not_two_parts"}
+
+
+def test_page_headers_agree_with_the_products_table(spark, sf01):
+    from reviewlake.plans import pages as p
+    info = p.run_extract_product_info(spark, sf01)
+    products = spark.read.parquet(f"{sf01}/products.parquet")
+    matched = info.join(products.select("product_id"), "product_id", "left_semi")
+    assert matched.count() > 50
+    assert matched.where("review_count IS NULL OR brand IS NULL").count() == 0
+    assert p.run_product_header_drift(spark, sf01).count() == 0

@@ -41,20 +41,26 @@ def read_stored_pages(pages: DataFrame) -> DataFrame:
                         url_page_no("url").alias("page_no"), "run_date", "fetched_at")
 
 
+# Pages parsed per output batch; bounds the Python worker's memory when pages are large.
+PAGES_PER_BATCH = 256
+
+
 def _parse_batches(keep: tuple[str, ...], schema: pa.Schema):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers = {f: [] for f in HEADER_FIELDS}
-            cards = []
-            for html in batch.column("html").to_pylist():
-                header, page_cards = parse_listing_page(html)
-                for f in HEADER_FIELDS:
-                    headers[f].append(header[f])
-                cards.append(page_cards)
-            arrays = [batch.column(c) for c in keep]
-            arrays += [pa.array(headers[f], pa.string()) for f in HEADER_FIELDS]
-            arrays.append(pa.array(cards, pa.list_(_ARROW_CARD)))
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+            for start in range(0, batch.num_rows, PAGES_PER_BATCH):
+                part = batch.slice(start, PAGES_PER_BATCH)
+                headers = {f: [] for f in HEADER_FIELDS}
+                cards = []
+                for html in part.column("html").to_pylist():
+                    header, page_cards = parse_listing_page(html)
+                    for f in HEADER_FIELDS:
+                        headers[f].append(header[f])
+                    cards.append(page_cards)
+                arrays = [part.column(c) for c in keep]
+                arrays += [pa.array(headers[f], pa.string()) for f in HEADER_FIELDS]
+                arrays.append(pa.array(cards, pa.list_(_ARROW_CARD)))
+                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
     return parse
 
 

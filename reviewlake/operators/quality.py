@@ -145,6 +145,17 @@ def check_products_exist(reviews: DataFrame, products: DataFrame) -> DataFrame:
             .join(products.select("product_id"), "product_id", "left_anti"))
 
 
+def count_orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """One row, ``failures``: reviews whose product is missing from products.
+
+    Reviews are counted per product before the anti-join, so the join sees one
+    row per product however many reviews a product has.
+    """
+    per_product = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_product.join(products.select("product_id"), "product_id", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures"))
+
+
 def quality_report(reviews: DataFrame, products: DataFrame,
                    marts: dict[str, DataFrame]) -> DataFrame:
     """The thirteen data tests: (test, failures, passed).
@@ -152,20 +163,23 @@ def quality_report(reviews: DataFrame, products: DataFrame,
     All counts are evaluated as one union of small aggregates, so the report is
     a single Spark job.
     """
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("failures"))
+
     parts: list[tuple[str, DataFrame]] = [
-        ("source_not_null_reviews_product_id", check_not_null(reviews, "product_id")),
-        ("source_not_null_reviews_review_id", check_not_null(reviews, "review_id")),
-        ("source_not_null_reviews_date", check_not_null(reviews, "date")),
-        ("source_not_null_products_product_id", check_not_null(products, "product_id")),
-        ("source_accepted_values_reviews_rating", check_accepted_ratings(reviews)),
-        ("reviews_unique", check_reviews_unique(reviews)),
-        ("products_exist", check_products_exist(reviews, products)),
+        ("source_not_null_reviews_product_id", rows(check_not_null(reviews, "product_id"))),
+        ("source_not_null_reviews_review_id", rows(check_not_null(reviews, "review_id"))),
+        ("source_not_null_reviews_date", rows(check_not_null(reviews, "date"))),
+        ("source_not_null_products_product_id", rows(check_not_null(products, "product_id"))),
+        ("source_accepted_values_reviews_rating", rows(check_accepted_ratings(reviews))),
+        ("reviews_unique", rows(check_reviews_unique(reviews))),
+        ("products_exist", count_orphan_reviews(reviews, products)),
     ]
     for name in ["common_terms", "common_terms_high_low", "products_count",
                  "ratings_over_time_avg", "review_length", "reviews_by_location"]:
-        parts.append((f"not_null_{name}_product_id", check_not_null(marts[name], "product_id")))
-    counted = [df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(test).alias("test"), "failures") for test, df in parts]
+        parts.append((f"not_null_{name}_product_id",
+                      rows(check_not_null(marts[name], "product_id"))))
+    counted = [df.select(F.lit(test).alias("test"), "failures") for test, df in parts]
     out = counted[0]
     for df in counted[1:]:
         out = out.unionByName(df)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -413,6 +414,43 @@ def daily_run(ws: Workspace, run: str) -> DataFrame:
     return out
 
 
+# Reports a run leaves behind, each with the column that says why a row is there.
+QUARANTINE_REPORTS = [
+    ("rejected_pages", "reason"), ("rejected_cards", "reason"),
+    ("rejected_products", "failed_rules"), ("rejected_raw", "reason"),
+    ("validation", "rule"), ("rejected_prep", "failed_rules"),
+    ("missing_raw_batches", None), ("missing_prep_batches", None),
+]
+
+
+def quarantine_summary(ws: Workspace, run: str) -> DataFrame:
+    """Rows each report of one run holds, per reason: (report, reason, rows).
+
+    A row failing several limits counts once under each; missing batches count
+    under the reason 'no_batch'. Reports the run did not write are left out.
+    """
+    parts = []
+    for name, why in QUARANTINE_REPORTS:
+        try:
+            df = ws.read_report(name, run)
+        except AnalysisException:
+            continue
+        if why is None:
+            reason = F.lit("no_batch")
+        elif why == "failed_rules":
+            reason = F.explode(why)
+        else:
+            reason = F.col(why)
+        parts.append(df.select(F.lit(name).alias("report"), reason.alias("reason"))
+                     .groupBy("report", "reason").agg(F.count(F.lit(1)).alias("rows")))
+    if not parts:
+        return ws.spark.createDataFrame([], "report STRING, reason STRING, rows BIGINT")
+    out = parts[0]
+    for df in parts[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 # --- runnable over a snapshot folder ---------------------------------------------------
 
 def run_ingest_listing_pages(spark: SparkSession, tables_dir: str,
@@ -462,6 +500,14 @@ def run_daily_run(spark: SparkSession, tables_dir: str, run: str = DEFAULT_RUN)
     return daily_run(Workspace.over_snapshot(spark, tables_dir), run)
 
 
+def run_quarantine_summary(spark: SparkSession, tables_dir: str,
+                           run: str = DEFAULT_RUN) -> DataFrame:
+    """Run the daily chain on the snapshot, then summarise what it quarantined and reported."""
+    ws = Workspace.over_snapshot(spark, tables_dir)
+    daily_run(ws, run).collect()
+    return quarantine_summary(ws, run)
+
+
 def run_refresh_terms_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent-terms mart brought up to date after the pending batches are loaded.
 

@@ -103,3 +103,33 @@ def test_reads_zones_in_per_product_file_layout(spark, tmp_path):
     prep = read_product_day_files(spark, str(tmp_path), "prep").collect()
     assert [(r.review_id, r.rating, r.other, r.verified, r.body, r.run_date) for r in prep] == [
         ("R1", 4, None, True, 'Great\n"tea" ', "20230307")]
+
+
+def test_quarantine_summary_counts_every_report(spark, odd):
+    from collections import Counter
+
+    ws = Workspace.over_snapshot(spark, odd)
+    ingest = jobs.ingest_listing_pages(ws, "20240701")
+    prep = jobs.prepare_raw_batches(ws, "20240701")
+    load = jobs.load_prep_batches(ws, "20240701")
+    summary = {(r.report, r.reason): r.rows
+               for r in jobs.quarantine_summary(ws, "20240701").collect()}
+    want = Counter()
+    for r in ingest.rejected_cards.collect():
+        want[("rejected_cards", r.reason)] += 1
+    for r in ingest.rejected_pages.collect():
+        want[("rejected_pages", r.reason)] += 1
+    for r in prep.violations.collect():
+        want[("validation", r.rule)] += 1
+    for r in prep.rejected.collect():
+        want[("rejected_raw", r.reason)] += 1
+    for r in load.rejected.collect():
+        for rule in r.failed_rules:
+            want[("rejected_prep", rule)] += 1
+    n_missing = load.missing_products.count()
+    if n_missing:
+        want[("missing_prep_batches", "no_batch")] = n_missing
+    n_missing = prep.missing_products.count()
+    if n_missing:
+        want[("missing_raw_batches", "no_batch")] = n_missing
+    assert {k: v for k, v in summary.items() if not k[0] == "rejected_products"} == dict(want)

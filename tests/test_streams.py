@@ -61,3 +61,16 @@ def test_raw_stream_resumes_after_a_stop(spark, tmp_path):
     assert lake.read("reviews").count() == 3
     rejected = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert [(r.review_id, r.reason) for r in rejected] == [("R3", "body:too_long")]
+
+
+def test_page_stream_lands_what_the_batch_extraction_lands(spark, sf01):
+    from reviewlake.plans import jobs
+
+    from .conftest import rows_of
+    streamed = s.run_stream_pages_to_raw(spark, sf01)
+    days = sorted(r.run_date for r in streamed.select("run_date").distinct().collect())
+    assert days == ["20240625", "20240626", "20240627", "20240628", "20240629", "20240630",
+                    "20240701"]
+    for day in (days[0], days[-1]):
+        batch = jobs.run_ingest_listing_pages(spark, sf01, run=day)
+        assert rows_of(streamed.where(streamed.run_date == day)) == rows_of(batch)

@@ -133,3 +133,21 @@ def test_quarantine_summary_counts_every_report(spark, odd):
     if n_missing:
         want[("missing_raw_batches", "no_batch")] = n_missing
     assert {k: v for k, v in summary.items() if not k[0] == "rejected_products"} == dict(want)
+
+
+@pytest.mark.parametrize("materialize", [False, True])
+def test_published_marts_equal_the_marts(spark, odd, materialize):
+    from reviewlake.plans import dashboard
+
+    from .conftest import rows_of
+    ws = Workspace.over_snapshot(spark, odd)
+    summary = {r.name: (r.kind, r.rows)
+               for r in jobs.publish_dashboard_marts(ws, materialize, prefix="t_").collect()}
+    assert set(summary) == {"t_stg__reviews", "t_stg__products", "t_common_terms",
+                            "t_common_terms_high_low", "t_products_count",
+                            "t_ratings_over_time_avg", "t_review_length", "t_reviews_by_location"}
+    assert {k for k, _ in summary.values()} == {"table" if materialize else "view"}
+    assert rows_of(spark.table("t_common_terms")) == rows_of(dashboard.run_common_terms(spark, odd))
+    assert rows_of(spark.table("t_products_count")) == rows_of(
+        dashboard.run_products_count(spark, odd))
+    assert summary["t_stg__reviews"][1] == spark.read.parquet(f"{odd}/reviews.parquet").count()

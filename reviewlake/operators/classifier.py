@@ -1,17 +1,18 @@
 """A rating classifier over review bodies, with Spark ML.
 
 Bodies are tokenised into lower-cased word runs plus word pairs (so "not
-good" differs from "good"), hashed into a sparse feature space, weighted by
-inverse document frequency and fed to a logistic regression. Training and
-scoring are distributed Spark ML stages; only model coefficients reach the
-driver.
+good" differs from "good"), hashed into a sparse space of term counts and fed
+to a multinomial naive Bayes model. Training is one aggregation of term
+counts per class (a single pass, where an iterative model would pass over the
+data once per iteration); scoring is a per-row transform. Only the per-class
+term weights reach the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,17 +38,15 @@ def training_rows(reviews: DataFrame) -> DataFrame:
             .sortWithinPartitions("body", "label"))
 
 
-def rating_pipeline(num_features: int = 1 << 18, reg: float = 0.02,
-                    max_iter: int = 20) -> Pipeline:
+def rating_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="body", outputCol="_words", pattern=r"[\p{L}\p{Nd}_']+",
                        gaps=False, toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _tokens FROM __THIS__"),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
-        LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=max_iter, standardization=False),
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features),
+        NaiveBayes(featuresCol="_features", labelCol="label", smoothing=smoothing,
+                   modelType="multinomial"),
     ])
 
 

@@ -177,7 +177,9 @@ class PrepareResult:
 
 
 def _clean_batches(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return cleaning.split_unparsed(cleaning.sanitize_reviews(raw_rows))
+    """(accepted, rejected) cleaned rows; the batch is read and cleaned once."""
+    cleaned = _materialise(cleaning.sanitize_reviews(raw_rows))
+    return cleaning.split_unparsed(cleaned)
 
 
 def prepare_raw_batches(ws: Workspace, run: str) -> PrepareResult:
@@ -219,7 +221,6 @@ def prepare_pending_raw_batches(ws: Workspace, tag: str = "pending") -> PrepareR
     pending = _materialise(pending)
     rows = incremental.select_batches(ws.raw.read(), pending)
     accepted, rejected = _clean_batches(rows)
-    accepted = _materialise(accepted)
     ws.prep.write(accepted)
     ws.report("rejected_raw", tag, rejected)
     ws.report("validation", tag, quality.validate_reviews(accepted))
@@ -242,7 +243,9 @@ class LoadResult:
 
 def _insert_reviews(ws: Workspace, rows: DataFrame,
                     by_run_date: bool) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = quality.split_constraint_violations(rows)
+    # The batch is selected from the zone once; accepted and rejected rows both
+    # come from that copy.
+    accepted, rejected = quality.split_constraint_violations(_materialise(rows))
     new = _materialise(merge.new_reviews(accepted, ws.lake.read("reviews"), by_run_date)
                        .select(*schemas.REVIEW_COLUMNS))
     ws.lake.append("reviews", new)

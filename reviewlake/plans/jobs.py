@@ -49,7 +49,7 @@ class Workspace:
         """A workspace whose lake and zones start from the tables in ``tables_dir``."""
         root = root or scratch_path(spark, "workspace")
         t = Tables(spark, tables_dir)
-        lake = Lake(spark, f"{root}/lake", seed=t).init()
+        lake = Lake(spark, f"{root}/lake", seed=t)
         return cls(spark, root, lake,
                    Zone(spark, f"{root}/raw", "raw", seed=t.raw_reviews),
                    Zone(spark, f"{root}/prep", "prep", seed=t.prep_reviews),
@@ -117,6 +117,7 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
     and unusable page-1s are quarantined. New products and a status-1 ledger
     entry per product are recorded after the raw zone is written.
     """
+    ws.lake.init()
     watched = ws.watched()
     pages = placed_pages(run_pages(ws.pages, run)).join(watched, "product_id", "left_semi")
     parsed = _materialise(parse_pages(
@@ -131,16 +132,18 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
                               F.lit("page1_without_header_or_count").alias("reason")))
 
     past = incremental.baseline_counts(watched, ws.lake.read("ledger"))
-    plan = incremental.plan_pages(
+    # One row per watched product: small, and used for the page requests and
+    # for the ledger entries.
+    plan = _materialise(incremental.plan_pages(
         counted.select("product_id", F.col("review_count").alias("now_count"))
-        .join(past.withColumnRenamed("past_review_count", "past_count"), "product_id"))
+        .join(past.withColumnRenamed("past_review_count", "past_count"), "product_id")))
     requests = incremental.plan_page_requests(plan)
     card_counts = parsed.select("product_id", "page_no", "page_id",
                                 F.size("cards").cast("int").alias("n_cards"))
     kept = incremental.pages_until_empty(requests, card_counts)
 
-    cards = extraction.explode_review_cards(
-        parsed.join(kept.select("page_id"), "page_id", "left_semi"), "page_id", "product_id")
+    cards = _materialise(extraction.explode_review_cards(
+        parsed.join(kept.select("page_id"), "page_id", "left_semi"), "page_id", "product_id"))
     dated = cards.where(split_dateline("dateline").isNotNull())
     bad_dateline = (cards.where(split_dateline("dateline").isNull())
                     .withColumn("reason", F.lit("dateline_not_two_parts")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +76,8 @@ class Lake:
 
     Appends go to ``<root>/<name>``. A lake may start from a read-only snapshot
     (``seed``): reads return the snapshot's rows plus everything appended since,
-    so a new lake over a large existing snapshot needs no copy.
+    so a new lake over a large existing snapshot needs no copy, and nothing is
+    written until there is something to append.
     """
 
     spark: SparkSession
@@ -85,19 +87,25 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def appended(self, name: str) -> DataFrame:
+        """Only the rows appended to this lake (not the seed's); empty before the first append."""
+        schema = schemas.LAKE_TABLES[name]
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            # Nothing was appended to this table yet.
+            return self.spark.createDataFrame([], schema)
+
     def read(self, name: str) -> DataFrame:
-        appended = self.spark.read.schema(schemas.LAKE_TABLES[name]).parquet(self.path(name))
         if self.seed is None:
-            return appended
-        return self.seed.read(name).unionByName(appended)
-
-    def appended(self, name: str) -> DataFrame:
-        """Only the rows appended to this lake (not the seed's)."""
-        return self.spark.read.schema(schemas.LAKE_TABLES[name]).parquet(self.path(name))
+            return self.appended(name)
+        return self.seed.read(name).unionByName(self.appended(name))
 
     def init(self) -> "Lake":
-        """Create the three tables if absent; existing data is left alone."""
+        """Create the tables that are absent (neither in the seed nor written yet)."""
         for name, schema in schemas.LAKE_TABLES.items():
+            if self.seed is not None:
+                continue
             (self.spark.createDataFrame([], schema).coalesce(1)
              .write.mode("ignore").parquet(self.path(name)))
         return self

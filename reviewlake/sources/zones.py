@@ -9,6 +9,7 @@ partitions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,19 +124,18 @@ class Zone:
         if kind not in ("raw", "prep"):
             raise ValueError(f"unknown zone kind {kind!r}")
         self.spark, self.root, self.kind, self.seed = spark, root.rstrip("/"), kind, seed
-        schema = schemas.RAW_REVIEW_ZONE if kind == "raw" else schemas.PREP_REVIEW_ZONE
-        self.columns = [f.name for f in schema.fields]
-        empty = spark.createDataFrame([], schema).coalesce(1)
-        writer = empty.write.mode("ignore").partitionBy("run_date")
-        if kind == "raw":
-            writer.json(self.root)
-        else:
-            writer.options(**CSV_WRITE_OPTIONS).csv(self.root)
+        self.schema = schemas.RAW_REVIEW_ZONE if kind == "raw" else schemas.PREP_REVIEW_ZONE
+        self.columns = [f.name for f in self.schema.fields]
 
     def written(self) -> DataFrame:
-        if self.kind == "raw":
-            return read_raw(self.spark, self.root)
-        return read_prep(self.spark, self.root)
+        """Rows written to this zone's folder; empty before the first write."""
+        try:
+            if self.kind == "raw":
+                return read_raw(self.spark, self.root)
+            return read_prep(self.spark, self.root)
+        except AnalysisException:
+            # Nothing was written to this zone yet.
+            return self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
         written = self.written()

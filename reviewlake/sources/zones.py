@@ -115,8 +115,11 @@ def read_product_day_files(spark: SparkSession, root: str, zone: str) -> DataFra
 class Zone:
     """A run-day partitioned zone folder, optionally on top of a read-only snapshot.
 
-    ``seed`` holds rows already in the zone (for example a snapshot table);
-    a run day written to ``root`` replaces the seed's rows of that day.
+    ``seed`` holds rows already in the zone (for example a snapshot table); a
+    run day written to ``root`` replaces the seed's rows of that day, even when
+    it was written with no rows. Every write records its run days in a small
+    manifest (``<root>/_run_days``, which readers of the zone skip), so finding
+    the replaced days never scans the zone's data.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str,
@@ -137,22 +140,39 @@ class Zone:
             # Nothing was written to this zone yet.
             return self.spark.createDataFrame([], self.schema)
 
+    def _manifest(self) -> str:
+        return f"{self.root}/_run_days"
+
+    def written_days(self) -> DataFrame:
+        """(run_date) of every run day written to this zone."""
+        try:
+            return self.spark.read.schema("run_date STRING").parquet(self._manifest())
+        except AnalysisException:
+            # Nothing was written to this zone yet.
+            return self.spark.createDataFrame([], "run_date STRING")
+
+    def _record_days(self, days: DataFrame) -> None:
+        days.select("run_date").distinct().coalesce(1).write.mode("append").parquet(
+            self._manifest())
+
     def read(self) -> DataFrame:
         written = self.written()
         if self.seed is None:
             return written
-        replaced = written.select("run_date").distinct()
         return (self.seed.select(*self.columns)
-                .join(replaced, "run_date", "left_anti").select(*self.columns)
+                .join(self.written_days().distinct(), "run_date", "left_anti")
+                .select(*self.columns)
                 .unionByName(written))
 
     def write(self, df: DataFrame) -> None:
         """Write rows with ``run_date``, replacing each run day present."""
         (write_raw if self.kind == "raw" else write_prep)(df, self.root)
+        self._record_days(df)
 
     def write_run(self, df: DataFrame, run_date: str) -> None:
         """Replace one run day with ``df``, which may be empty."""
         (write_raw_run if self.kind == "raw" else write_prep_run)(df, self.root, run_date)
+        self._record_days(self.spark.createDataFrame([(run_date,)], "run_date STRING"))
 
     def read_run(self, run_date: str) -> DataFrame:
         return self.read().where(F.col("run_date") == run_date)

@@ -151,3 +151,16 @@ def test_published_marts_equal_the_marts(spark, odd, materialize):
     assert rows_of(spark.table("t_products_count")) == rows_of(
         dashboard.run_products_count(spark, odd))
     assert summary["t_stg__reviews"][1] == spark.read.parquet(f"{odd}/reviews.parquet").count()
+
+
+def test_zone_day_rewritten_empty_replaces_the_snapshot_day(spark, odd, tmp_path):
+    from reviewlake.sources.zones import Zone
+    seed = spark.read.parquet(f"{odd}/raw_reviews.parquet")
+    day = seed.agg({"run_date": "min"}).first()[0]
+    zone = Zone(spark, str(tmp_path / "raw"), "raw", seed=seed)
+    assert zone.read_run(day).count() == seed.where(seed.run_date == day).count() > 0
+    zone.write_run(seed.limit(0), day)
+    assert zone.read_run(day).count() == 0
+    assert zone.read().count() == seed.where(seed.run_date != day).count()
+    zone.write(seed.where(seed.run_date == day))
+    assert zone.read().count() == seed.count()

@@ -40,10 +40,13 @@ def term_sets(reviews: DataFrame, min_terms: int = 20, signature_size: int = 0,
                    .select("product_id", "review_id", "body"))
     per_row = keyed.select("product_id", "review_id",
                            F.array_distinct(review_terms("body")).alias("_t"))
-    aggs = [F.array_sort(F.array_distinct(F.flatten(F.collect_list("_t")))).alias("terms")]
+    # Sets, not lists: copies of a review collapse in the map-side partial
+    # aggregation, so a key repeated millions of times holds one entry per
+    # distinct text, not one per row.
+    aggs = [F.array_sort(F.array_distinct(F.flatten(F.collect_set("_t")))).alias("terms")]
     if signature_size:
         per_row = per_row.withColumn("_s", minhash_signature(F.col("_t"), signature_size, seed))
-        sigs = F.collect_list("_s")
+        sigs = F.collect_set("_s")
         aggs.append(F.aggregate(F.slice(sigs, 2, 1 << 30), F.get(sigs, 0),
                                 lambda acc, x: F.zip_with(acc, x, lambda p, q: F.least(p, q))
                                 ).alias("signature"))

@@ -119,10 +119,21 @@ def plan_pages(watched_counts: DataFrame) -> DataFrame:
     return watched_counts.withColumn("pages", pages_needed("now_count", "past_count"))
 
 
-def plan_page_requests(plan: DataFrame) -> DataFrame:
-    """Expand (product_id, pages) into one request per page 1..pages; none when pages <= 0."""
-    return (plan.where(F.col("pages") > 0)
-            .select("product_id", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page_no"))
+def plan_page_requests(plan: DataFrame, chunk: int = 10000) -> DataFrame:
+    """Expand (product_id, pages) into one request per page 1..pages; none when pages <= 0.
+
+    Pages are generated in two steps, chunks of ``chunk`` pages and then the
+    pages of each chunk, so a product with a very long backlog is expanded by
+    many tasks rather than one array in one task.
+    """
+    chunks = (plan.where(F.col("pages") > 0)
+              .select("product_id", "pages",
+                      F.explode(F.sequence(F.lit(0), F.floor((F.col("pages") - 1) / chunk)
+                                           .cast("int"))).alias("_chunk"))
+              .repartition("product_id", "_chunk"))
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col("pages"), (F.col("_chunk") + 1) * chunk)
+    return (chunks.select("product_id", F.explode(F.sequence(first, last)).alias("page_no"))
             .select("product_id", F.col("page_no").cast("int").alias("page_no"),
                     listing_url("product_id", "page_no").alias("url")))
 

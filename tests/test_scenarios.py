@@ -118,3 +118,13 @@ def test_failed_batches_and_count_drops(spark):
                       ("B0A", "20240603", "load", 11)]
     drops = [tuple(r) for r in incremental.ledger_count_drops(ledger).collect()]
     assert drops == [("B0A", "20240603", 12, 11)]
+
+
+def test_page_requests_in_chunks(spark):
+    plan = spark.createDataFrame([("B0A", 25), ("B0B", 10), ("B0C", 1), ("B0D", 0)],
+                                 "product_id STRING, pages INT")
+    got = sorted((r.product_id, r.page_no) for r in
+                 incremental.plan_page_requests(plan, chunk=10).collect())
+    want = sorted([("B0A", n) for n in range(1, 26)] + [("B0B", n) for n in range(1, 11)]
+                  + [("B0C", 1)])
+    assert got == want

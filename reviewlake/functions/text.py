@@ -35,8 +35,18 @@ def split_dateline(c: ColumnOrName) -> Column:
     return F.when(F.size(parts) == 2, parts)
 
 
-def parse_brand(c: ColumnOrName) -> Column:
-    """Text between the first and second 'by' of a byline, untrimmed; NULL without a 'by'."""
+def parse_brand(c: ColumnOrName, only_leading_by: bool = False) -> Column:
+    """Brand from a byline such as 'by Acme'.
+
+    By default, the text between the first and second 'by', untrimmed (so
+    'byBaby Co' gives 'Ba' and 'by Acme' gives ' Acme'); NULL without a 'by'.
+    This matches the brands already stored in the lake. With
+    ``only_leading_by`` only a leading 'by' and the spaces around it are
+    removed ('byBaby Co' gives 'Baby Co').
+    """
+    if only_leading_by:
+        s = _col(c)
+        return F.when(s.startswith("by"), F.regexp_replace(s, r"\Aby\s*", ""))
     return F.get(F.split(_col(c), "by"), 1)
 
 

@@ -185,11 +185,20 @@ def _clean_batches(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaning.split_unparsed(cleaned)
 
 
-def prepare_raw_batches(ws: Workspace, run: str) -> PrepareResult:
+class RejectedRows(ValueError):
+    """Raised by a strict job when rows would be quarantined; nothing has been written."""
+
+
+def _refuse_rejects(rejected: DataFrame, strict: bool, what: str) -> None:
+    if strict and rejected.limit(1).count():
+        raise RejectedRows(f"{what}: some rows would be quarantined; nothing was written")
+
+
+def prepare_raw_batches(ws: Workspace, run: str, strict: bool = False) -> PrepareResult:
     """Clean each watched product's newest raw batch into the prep zone (run day ``run``).
 
     Every row is cleaned; rows whose rating or date do not parse are
-    quarantined. The row-model violations of the written rows are reported
+    quarantined (with ``strict``, the job stops before writing anything). The row-model violations of the written rows are reported
     without dropping any. Every batch, empty ones included, gets a status-2
     ledger entry with the batch's site count.
     """
@@ -199,6 +208,7 @@ def prepare_raw_batches(ws: Workspace, run: str) -> PrepareResult:
     missing = watched.join(batches, "product_id", "left_anti")
     rows = incremental.select_batches(ws.raw.read(), batches)
     accepted, rejected = _clean_batches(rows)
+    _refuse_rejects(rejected, strict, "prepare")
     accepted = accepted.withColumn("run_date", F.lit(run))
 
     ws.prep.write_run(accepted, run)
@@ -244,29 +254,31 @@ class LoadResult:
     missing_products: DataFrame
 
 
-def _insert_reviews(ws: Workspace, rows: DataFrame,
-                    by_run_date: bool) -> tuple[DataFrame, DataFrame]:
+def _insert_reviews(ws: Workspace, rows: DataFrame, by_run_date: bool,
+                    strict: bool = False) -> tuple[DataFrame, DataFrame]:
     # The batch is selected from the zone once; accepted and rejected rows both
     # come from that copy.
     accepted, rejected = quality.split_constraint_violations(_materialise(rows))
+    _refuse_rejects(rejected, strict, "load")
     new = _materialise(merge.new_reviews(accepted, ws.lake.read("reviews"), by_run_date)
                        .select(*schemas.REVIEW_COLUMNS))
     ws.lake.append("reviews", new)
     return new, rejected
 
 
-def load_prep_batches(ws: Workspace, run: str) -> LoadResult:
+def load_prep_batches(ws: Workspace, run: str, strict: bool = False) -> LoadResult:
     """Insert each watched product's newest prep batch into the lake, first write wins.
 
     Rows breaking a NOT NULL or length limit are quarantined with the failed
-    rules. Status 3 is recorded per batch after the data is written.
+    rules (with ``strict``, the job stops before writing anything instead).
+    Status 3 is recorded per batch after the data is written.
     """
     watched = ws.watched()
     ledger = ws.lake.read("ledger").join(watched, "product_id", "left_semi")
     batches = _materialise(incremental.latest_of_status(ledger, schemas.STATUS_PREP))
     missing = watched.join(batches, "product_id", "left_anti")
     rows = incremental.select_batches(ws.prep.read(), batches)
-    new, rejected = _insert_reviews(ws, rows, by_run_date=False)
+    new, rejected = _insert_reviews(ws, rows, by_run_date=False, strict=strict)
     ws.report("rejected_prep", run, rejected)
     ws.report("missing_prep_batches", run, missing)
     ledger_rows = record_progress(ws, batches.select(

@@ -95,3 +95,9 @@ def test_filter_and_sanitize_keep_rows(spark):
         "Great tea & coffee\ngreat price")
     assert (r2.date, r2.other, r2.verified, r2.body, r2.location) == (
         None, "Color: Red Large", False, None, "Spain")
+
+
+def test_brand_from_leading_by_only(spark):
+    df = spark.createDataFrame([("byBaby Co",), ("by Acme",), ("Acme",)], "v STRING")
+    got = [r.b for r in df.select(text.parse_brand("v", only_leading_by=True).alias("b")).collect()]
+    assert got == ["Baby Co", "Acme", None]

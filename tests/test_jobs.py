@@ -164,3 +164,26 @@ def test_zone_day_rewritten_empty_replaces_the_snapshot_day(spark, odd, tmp_path
     assert zone.read().count() == seed.where(seed.run_date != day).count()
     zone.write(seed.where(seed.run_date == day))
     assert zone.read().count() == seed.count()
+
+
+def test_strict_prepare_stops_before_writing(spark, tmp_path):
+    from reviewlake.sources.tables import SNAPSHOT_SCHEMAS
+    # A made-up snapshot: one watched product whose raw batch has a bad date.
+    raw = [("B0TEST0001", f"R{i}", "Ann", "5.0 out of 5 stars", "Nice", "Reviewed in Spain",
+            date, "", "Verified Purchase", "ok", "20240601")
+           for i, date in enumerate(["March 5, 2024", "Mar 5, 2024"])]
+    tables = {"watchlist": [(1, "B0TEST0001")], "ledger": [("B0TEST0001", "20240601", 2, 1)],
+              "raw_reviews": raw, "products": [], "reviews": [], "prep_reviews": [],
+              "short_names": [], "review_pages": []}
+    folder = str(tmp_path / "snapshot")
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMAS[name]).write.parquet(
+            f"{folder}/{name}.parquet")
+    ws = Workspace.over_snapshot(spark, folder, root=str(tmp_path / "ws"))
+    with pytest.raises(jobs.RejectedRows):
+        jobs.prepare_raw_batches(ws, "20240602", strict=True)
+    assert ws.prep.written().count() == 0
+    assert ws.lake.appended("ledger").count() == 0
+    done = jobs.prepare_raw_batches(ws, "20240602")
+    assert [r.review_id for r in done.prep.collect()] == ["R0"]
+    assert [(r.review_id, r.reason) for r in done.rejected.collect()] == [("R1", "date_unparsed")]

@@ -53,6 +53,30 @@ class Tables:
         return self.read(name)
 
 
+@dataclass(frozen=True)
+class CatalogTables:
+    """Lake tables registered in the session catalog (``<database>.<name>``), read like ``Tables``.
+
+    Columns are selected and cast to the fixed schema, so a catalog table with
+    extra columns or wider types reads the same as a snapshot folder.
+    """
+
+    spark: SparkSession
+    database: str | None = None
+
+    def read(self, name: str) -> DataFrame:
+        df = self.spark.table(f"{self.database}.{name}" if self.database else name)
+        schema = SNAPSHOT_SCHEMAS.get(name)
+        if schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.read(name)
+
+
 def clean_watchlist(lines: DataFrame, column: str = "product_id") -> DataFrame:
     """Watched product ids from raw watchlist lines.
 

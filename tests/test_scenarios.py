@@ -128,3 +128,15 @@ def test_page_requests_in_chunks(spark):
     want = sorted([("B0A", n) for n in range(1, 26)] + [("B0B", n) for n in range(1, 11)]
                   + [("B0C", 1)])
     assert got == want
+
+
+def test_catalog_tables_read_like_a_folder(spark, odd):
+    from reviewlake.sources.tables import CatalogTables, Tables
+
+    from .conftest import rows_of
+    folder = Tables(spark, odd)
+    spark.read.parquet(f"{odd}/reviews.parquet").createOrReplaceTempView("reviews")
+    spark.read.parquet(f"{odd}/products.parquet").createOrReplaceTempView("products")
+    catalog = CatalogTables(spark)
+    assert rows_of(marts.common_terms(catalog.reviews, catalog.products)) == rows_of(
+        marts.common_terms(folder.reviews, folder.products))

@@ -43,4 +43,5 @@ def site_count_reconciliation(watched: DataFrame, ledger: DataFrame,
             .join(loaded, "product_id", "left")
             .select("product_id", "site_count",
                     F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
-                    (F.col("site_count") - F.coalesce("loaded", F.lit(0))).cast("long").alias("gap")))
+                    (F.col("site_count") - F.coalesce("loaded", F.lit(0)))
+                    .cast("long").alias("gap")))

@@ -22,7 +22,8 @@ def latest_progress(ledger: DataFrame) -> DataFrame:
     newest = ledger.groupBy("product_id", "status").agg(
         F.max(F.struct("date", "review_count")).alias("_e"))
     return newest.select("product_id", "status",
-                         F.col("_e.date").alias("date"), F.col("_e.review_count").alias("review_count"))
+                         F.col("_e.date").alias("date"),
+                         F.col("_e.review_count").alias("review_count"))
 
 
 def latest_of_status(ledger: DataFrame, status: int) -> DataFrame:
@@ -40,7 +41,8 @@ def baseline_counts(watched: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def stage_batches(watched: DataFrame, ledger: DataFrame,
-                  statuses: tuple[int, ...] = (schemas.STATUS_RAW, schemas.STATUS_PREP)) -> DataFrame:
+                  statuses: tuple[int, ...] = (schemas.STATUS_RAW, schemas.STATUS_PREP)
+                  ) -> DataFrame:
     """The batch each watched product would feed to the next stage, per status.
 
     ``missing`` flags products without any entry of that status.
@@ -115,7 +117,7 @@ def select_batches(zone_rows: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def plan_pages(watched_counts: DataFrame) -> DataFrame:
-    """Add ``pages``: listing pages covering the new reviews, from ``now_count`` and ``past_count``."""
+    """Add ``pages``: listing pages covering the new reviews (``now_count`` - ``past_count``)."""
     return watched_counts.withColumn("pages", pages_needed("now_count", "past_count"))
 
 

@@ -58,7 +58,7 @@ def new_products(candidates: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def new_ledger_rows(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger entries whose (product_id, date, status) is not recorded yet; the first count stays."""
+    """Ledger entries whose (product_id, date, status) is not recorded; the first count stays."""
     winners = least_row_per_key(entries, schemas.LEDGER_KEY, ["review_count"])
     return (winners.join(ledger.select(*schemas.LEDGER_KEY), schemas.LEDGER_KEY, "left_anti")
             .select("product_id", "date", "review_count", "status"))

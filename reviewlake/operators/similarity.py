@@ -1,9 +1,10 @@
 """Near-duplicate reviews by MinHash locality-sensitive hashing.
 
 Each review key's set of distinct terms gets a MinHash signature of
-``bands * rows`` values, computed on the executors per Arrow batch. Keys that agree on all values of at least one band become
-candidate pairs (a join on (band, band hash), so only colliding keys meet),
-and every candidate's exact Jaccard index is computed from the two term sets.
+``bands * rows`` values, computed on the executors per Arrow batch. Keys that
+agree on all values of at least one band become candidate pairs (a join on
+(band, band hash), so only colliding keys meet), and every candidate's exact
+Jaccard index is computed from the two term sets.
 A pair of similarity s is a candidate with probability
 1 - (1 - s**rows) ** bands: with 10 bands of 8 rows, 0.996 at s = 0.9 and
 under 0.001 at s = 0.3.

@@ -198,9 +198,10 @@ def prepare_raw_batches(ws: Workspace, run: str, strict: bool = False) -> Prepar
     """Clean each watched product's newest raw batch into the prep zone (run day ``run``).
 
     Every row is cleaned; rows whose rating or date do not parse are
-    quarantined (with ``strict``, the job stops before writing anything). The row-model violations of the written rows are reported
-    without dropping any. Every batch, empty ones included, gets a status-2
-    ledger entry with the batch's site count.
+    quarantined (with ``strict``, the job stops before writing anything). The
+    row-model violations of the written rows are reported without dropping
+    any. Every batch, empty ones included, gets a status-2 ledger entry with
+    the batch's site count.
     """
     watched = ws.watched()
     ledger = ws.lake.read("ledger").join(watched, "product_id", "left_semi")

@@ -90,7 +90,8 @@ def superseded_fetches(pages: DataFrame) -> DataFrame:
         F.col("product_id").isNotNull() & F.col("page_no").isNotNull())
     keys = ["run_date", "product_id", "page_no"]
     best = (placed.groupBy(*keys)
-            .agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"), F.count(F.lit(1)).alias("_n"))
+            .agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"),
+                 F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1)
             .select(*keys, F.col("_b.page_id").alias("_winner")))
     return (placed.join(best, keys)

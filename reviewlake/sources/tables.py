@@ -26,7 +26,8 @@ SNAPSHOT_SCHEMAS = {
         T.StructField("line_no", T.LongType()), T.StructField("product_id", T.StringType())]),
     "review_pages": T.StructType([
         T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
-        T.StructField("run_date", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("run_date", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("html", T.StringType())]),
 }
 

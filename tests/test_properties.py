@@ -73,3 +73,23 @@ def test_terms_follow_the_rule_on_random_text(spark):
     for i, t in enumerate(texts):
         want = [w.lower() for w in _python_terms(t)]
         assert [w for w in got[i]] == want, t
+
+
+def test_global_positions_follow_the_sort(spark):
+    from reviewlake.operators.ordering import with_position
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 50), f"w{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "n INT, word STRING").repartition(13)
+    got = sorted((r.pos, r.n, r.word) for r in
+                 with_position(df, [F.desc("n"), F.asc("word")]).collect())
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert [(p, n, w) for p, n, w in got] == [(i + 1, n, w) for i, (n, w) in enumerate(want)]
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from reviewlake.operators.parallel import spread
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide

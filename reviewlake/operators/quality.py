@@ -166,12 +166,19 @@ def quality_report(reviews: DataFrame, products: DataFrame,
     def rows(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("failures"))
 
+    # The four row-level tests on reviews share one pass over its small columns.
+    bad_rating = F.col("rating").isNotNull() & ~F.col("rating").isin(1, 2, 3, 4, 5)
+    source = reviews.agg(
+        F.count(F.when(F.col("product_id").isNull(), 1)).alias("a"),
+        F.count(F.when(F.col("review_id").isNull(), 1)).alias("b"),
+        F.count(F.when(F.col("date").isNull(), 1)).alias("c"),
+        F.countDistinct(F.when(bad_rating, F.col("rating"))).alias("d"),
+    ).select(F.expr(
+        "stack(4, 'source_not_null_reviews_product_id', a, "
+        "'source_not_null_reviews_review_id', b, 'source_not_null_reviews_date', c, "
+        "'source_accepted_values_reviews_rating', d) AS (test, failures)"))
     parts: list[tuple[str, DataFrame]] = [
-        ("source_not_null_reviews_product_id", rows(check_not_null(reviews, "product_id"))),
-        ("source_not_null_reviews_review_id", rows(check_not_null(reviews, "review_id"))),
-        ("source_not_null_reviews_date", rows(check_not_null(reviews, "date"))),
         ("source_not_null_products_product_id", rows(check_not_null(products, "product_id"))),
-        ("source_accepted_values_reviews_rating", rows(check_accepted_ratings(reviews))),
         ("reviews_unique", rows(check_reviews_unique(reviews))),
         ("products_exist", count_orphan_reviews(reviews, products)),
     ]
@@ -179,7 +186,8 @@ def quality_report(reviews: DataFrame, products: DataFrame,
                  "ratings_over_time_avg", "review_length", "reviews_by_location"]:
         parts.append((f"not_null_{name}_product_id",
                       rows(check_not_null(marts[name], "product_id"))))
-    counted = [df.select(F.lit(test).alias("test"), "failures") for test, df in parts]
+    counted = [source.select("test", F.col("failures").cast("long").alias("failures"))]
+    counted += [df.select(F.lit(test).alias("test"), "failures") for test, df in parts]
     out = counted[0]
     for df in counted[1:]:
         out = out.unionByName(df)

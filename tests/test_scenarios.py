@@ -140,3 +140,12 @@ def test_catalog_tables_read_like_a_folder(spark, odd):
     catalog = CatalogTables(spark)
     assert rows_of(marts.common_terms(catalog.reviews, catalog.products)) == rows_of(
         marts.common_terms(folder.reviews, folder.products))
+
+
+def test_watchlist_text_file(spark, tmp_path):
+    from reviewlake.sources.tables import read_watchlist
+    path = tmp_path / "products.txt"
+    path.write_bytes(b"B0AAA\r\nB0BBB  \n\n   \nB0AAA\t\n b0ccc\n")
+    got = sorted(r.product_id for r in read_watchlist(spark, str(path)).collect())
+    # Leading characters and case are kept; only trailing white space goes.
+    assert got == [" b0ccc", "B0AAA", "B0BBB"]

@@ -1,12 +1,12 @@
-"""Connected components of review keys, for clustering duplicate reviews.
+"""Connected components of linked keys, and clusters of duplicate reviews.
 
 Links come from groups (reviews sharing a review id, or sharing a long body).
 A group is linked as a star, every member to the group's least key, so a group
 of m keys gives m - 1 edges instead of m * (m - 1) / 2 pairs. Components are
-found by iterated minimum-label propagation with pointer jumping: each round a
-node takes the least label among itself and its neighbours, then the label of
-that label. Every round is a few joins and a combinable ``min`` aggregate; the
-labels are checkpointed each round so the plan does not grow.
+found by contraction: each round merges every node into the neighbour that a
+random order puts first, which removes a constant share of the nodes of any
+graph, chains included. The rounds are therefore few (logarithmic in the
+largest component) and each works on a smaller graph than the last.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.parallel import spread
 from reviewlake.session import shared_dir
 
 KEY = ["product_id", "review_id"]
@@ -35,33 +34,34 @@ def star_edges(members: DataFrame, group_cols: list[str]) -> DataFrame:
               .select(F.col("node").alias("src"), F.col("centre").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label): label is the least node of the node's component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) of every node that has a link: label is the least node of its component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has (src, dst) of the same type.
+    ``edges`` has (src, dst) of one orderable type. Null ends and loops link nothing.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                         .groupBy(F.col("dst").alias("node"))
-                         .agg(F.min("label").alias("_nl")))
-        least = (labels.join(neighbour_min, "node", "left")
-                 .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        jumped = (least.join(least.select(F.col("node").alias("label"),
-                                          F.col("label").alias("_ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    shared_dir(edges.sparkSession)
+    links = edges.select("src", "dst").where("src != dst")
+    links = links.union(links.select("dst", "src")).distinct().checkpoint()
+    merges = []
+    while not merges or not links.isEmpty():
+        order = F.struct(F.xxhash64(F.lit(len(merges)), F.col("dst")), F.col("dst"))
+        own = F.struct(F.xxhash64(F.lit(len(merges)), F.col("src")), F.col("src"))
+        merged = (links.groupBy("src").agg(F.min(order).alias("first"))
+                  .select(F.col("src").alias("node"),
+                          F.when(own < F.col("first"), F.col("src"))
+                          .otherwise(F.col("first.dst")).alias("into"))).checkpoint()
+        links = (links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+                 .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+                 .where("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+                 .distinct().checkpoint())
+        merges.append(merged)
+    roots = merges.pop()
+    while merges:
+        later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        roots = (merges.pop().join(later, "into", "left")
+                 .select("node", F.coalesce("root", "into").alias("into")))
+    labels = roots.groupBy("into").agg(F.min("node").alias("label"))
+    return roots.join(labels, "into").select("node", "label")
 
 
 def duplicate_review_clusters(reviews: DataFrame, min_body: int = 200) -> DataFrame:
@@ -73,15 +73,14 @@ def duplicate_review_clusters(reviews: DataFrame, min_body: int = 200) -> DataFr
     cluster's least key, with the cluster size.
     """
     keyed = reviews.where(F.col("review_id").isNotNull()).select(*KEY, "body")
-    nodes = keyed.select(_node().alias("node")).distinct()
     norm = F.trim(F.regexp_replace(F.lower(F.col("body")), r"(?U)\s+", " "))
     # Bodies are grouped by a 256-bit digest, so the long texts themselves are
     # never shuffled.
-    bodies = (spread(keyed).select(*KEY, norm.alias("_body"))
+    bodies = (keyed.select(*KEY, norm.alias("_body"))
               .where(F.length("_body") >= min_body)
               .select(*KEY, F.sha2("_body", 256).alias("_digest")))
     edges = star_edges(bodies, ["_digest"]).unionByName(star_edges(keyed, ["review_id"]))
-    labels = connected_components(nodes, edges)
+    labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes.where(F.col("size") >= 2), "label")
             .select(F.col("node.product_id").alias("product_id"),

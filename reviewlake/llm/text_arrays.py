@@ -12,12 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Class of each byte: 0 separates words (space, \t, \n, \v, \f, \r), 1 belongs to a word.
 WORDS = np.ones(256, np.uint8)
 WORDS[[0x20, *range(0x09, 0x0E)]] = 0
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -68,19 +70,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    if not len(words.starts):
-        return np.empty(0, np.uint64)
-    lengths = words.ends - words.starts
-    total = int(lengths.sum())
-    first = np.cumsum(lengths) - lengths
-    within = np.arange(total) - np.repeat(first, lengths)
-    powers = np.full(int(lengths.max()), 0x100000001B3, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers)
-    values = words.data[within + np.repeat(words.starts, lengths)].astype(np.uint64) + np.uint64(1)
-    values *= powers[within]
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    """A 64-bit hash of each word's bytes, eight of them at a time."""
+    data = np.append(words.data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
+    at, left = words.starts, words.ends - words.starts
+    hashes, open_words = left.astype(np.uint64), slice(None)
+    while len(at):
+        hashes[open_words] = mix(hashes[open_words] * _MULTIPLIER ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        open_words = np.flatnonzero(more) if isinstance(open_words, slice) else open_words[more]
+        at, left = at[more] + 8, left[more] - 8
+    return hashes
 
 
 def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -93,10 +93,9 @@ def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return h
 
 
-def sum_counts(frames) -> np.ndarray:
-    """Sum the int64 vectors in the ``counts`` column of a DataFrame, in a tree over the executors.
+def reduce_vectors(rows: DataFrame, kind: type, combine: np.ufunc) -> np.ndarray:
+    """Combine the arrays in the binary column ``vector``, in a tree over the executors.
 
-    Only the sum and a few partial sums, whose length the caller fixes, reach Spark's driver.
+    Their length is fixed by the caller, and only a few of them reach Spark's driver.
     """
-    return (frames.select("counts").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-            .treeReduce(np.add))
+    return rows.rdd.map(lambda row: np.frombuffer(row[0], kind)).treeReduce(combine)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.text_arrays import WORDS, hash_words, mix, reduce_vectors, small_batches, split_words
+from reviewlake.llm.text_arrays import WORDS, count_words, hash_words, mix, reduce_vectors, small_batches, split_words
 from reviewlake.session import shared_dir
 
 SIMILARITY = 0.8
@@ -81,14 +81,7 @@ def _least_overlap(total):
 
 def _commonness(docs: DataFrame) -> np.ndarray:
     """How common the words of each counter are: four steps for each doubling of their number."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int32)
-        for batch in small_batches(batches):
-            total += np.bincount(_counter(hash_words(split_words(batch["text"]))), minlength=COUNTERS).astype(np.int32)
-        yield pa.record_batch({"vector": pa.array([total.tobytes()], pa.binary())})
-
-    counts = reduce_vectors(docs.select("text").mapInArrow(count, "vector binary"), np.int32, np.add)
-    return (4 * np.log2(np.maximum(counts, 1))).astype(np.uint64)
+    return (4 * np.log2(np.maximum(count_words(docs, split_words, COUNTERS), 1))).astype(np.uint64)
 
 
 def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:

@@ -6,7 +6,7 @@ of a batch takes a few numpy passes over those bytes, however long its texts are
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -99,3 +99,15 @@ def reduce_vectors(rows: DataFrame, kind: type, combine: np.ufunc) -> np.ndarray
     Their length is fixed by the caller, and only a few of them reach Spark's driver.
     """
     return rows.rdd.map(lambda row: np.frombuffer(row[0], kind)).treeReduce(combine)
+
+
+def count_words(docs: DataFrame, words_of: Callable[[pa.Array], Words], counters: int) -> np.ndarray:
+    """How often words occur in all texts, by the counter that ``hash % counters`` gives a word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(counters, np.int64)
+        for batch in small_batches(batches):
+            hashes = hash_words(words_of(batch["text"]))
+            total += np.bincount((hashes % np.uint64(counters)).astype(np.int64), minlength=counters)
+        yield pa.record_batch({"vector": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    return reduce_vectors(docs.select("text").mapInArrow(count, "vector binary"), np.float32, np.add)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.tables import written
 from reviewlake.llm.text_arrays import WORDS, count_words, hash_words, mix, reduce_vectors, small_batches, split_words
-from reviewlake.session import shared_dir
 
 SIMILARITY = 0.8
 #: Shorter lines repeat by chance and are left alone.
@@ -26,7 +26,12 @@ LEAST_WORDS = 5
 #: Counters for how common words are. Any order of the words is right; a better one is faster.
 COUNTERS = 1 << 20
 #: A line is compared with so many lines before it that share a word; a join does the rest.
-NEIGHBOURS = 256
+NEIGHBOURS = 1024
+#: It is compared word by word with so many of those that may match, before the join.
+CANDIDATES = 3
+
+#: Most rows to broadcast, of two numbers each.
+BROADCAST_ROWS = 1_000_000
 
 #: Line breaks are words of their own.
 LINES = WORDS.copy()
@@ -119,39 +124,50 @@ def _may_match(x: dict, y: dict) -> np.ndarray:
 
 
 def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row the nearest row before it, of the same word, that may match.
+    """For each row the nearest rows before it, of the same word, that may match.
 
-    Rows come ordered by word and age. ``other`` is null where more rows of the
-    word lie before it than were compared.
+    Rows come ordered by word and age. ``other`` is null if a row has more rows of
+    its word before it than were compared; only then ``word`` names it.
     """
     carried: dict[str, np.ndarray] = {}
     for batch in batches:
         new = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("word", "key", "size", "place", "sketch")}
         if not len(new["word"]):
             continue
-        all_rows = {c: np.concatenate([carried[c], v]) if carried else v for c, v in new.items()}
-        known = len(all_rows["word"]) - len(new["word"])
-        at = np.arange(known, len(all_rows["word"]))
-        found_x, found_y = [], []
-        for back in range(1, NEIGHBOURS + 1):
+        rows = {c: np.concatenate([carried[c], v]) if carried else v for c, v in new.items()}
+        found = np.zeros(len(rows["word"]), np.int8)
+        at = np.arange(len(found) - len(new["word"]), len(found))
+        pairs, stopped = [], []
+        for back in range(1, NEIGHBOURS + 2):
             at = at[at >= back]
-            at = at[all_rows["word"][at] == all_rows["word"][at - back]]
+            at = at[rows["word"][at] == rows["word"][at - back]]
+            enough = (found[at] == CANDIDATES) | (back > NEIGHBOURS)
+            stopped.append(at[enough])
+            at = at[~enough]
             if not len(at):
                 break
-            match = _may_match({c: v[at] for c, v in all_rows.items()}, {c: v[at - back] for c, v in all_rows.items()})
-            found_x.append(at[match])
-            found_y.append(at[match] - back)
-            at = at[~match]
-        else:
-            at = at[at > NEIGHBOURS]
-            at = at[all_rows["word"][at] == all_rows["word"][at - NEIGHBOURS - 1]]
-        open_rows = at if len(at) else np.empty(0, np.int64)
-        x = np.concatenate([*found_x, open_rows]).astype(np.int64)
-        y = np.concatenate([*found_y, np.zeros(len(open_rows))]).astype(np.int64)
-        missing = np.arange(len(x)) >= len(x) - len(open_rows)
-        yield pa.record_batch({"key": pa.array(all_rows["key"][x]),
-                               "other": pa.array(all_rows["key"][y], mask=missing)})
-        carried = {c: v[-NEIGHBOURS - 1:] for c, v in all_rows.items()}
+            match = at[_may_match({c: v[at] for c, v in rows.items()}, {c: v[at - back] for c, v in rows.items()})]
+            found[match] += 1
+            pairs.append((match, match - back))
+        keys, more = rows["key"], np.concatenate(stopped)
+        x = np.concatenate([*(x for x, _ in pairs), more])
+        y = np.concatenate([*(y for _, y in pairs), more])
+        yield pa.record_batch({"key": pa.array(keys[x]),
+                               "other": pa.array(keys[y], mask=np.arange(len(x)) >= len(x) - len(more)),
+                               "word": pa.array(rows["word"][x], mask=np.arange(len(x)) < len(x) - len(more))})
+        carried = {c: v[-NEIGHBOURS - 1:] for c, v in rows.items()}
+
+
+def _all_candidates(some: DataFrame, places: DataFrame) -> DataFrame:
+    """(key, other) for each line of ``some`` and every line before it that may match."""
+    x, y = some.alias("x"), places.alias("y")
+    total = F.col("x.size") + F.col("y.size")
+    overlap = F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * total - 1e-9)
+    older = F.struct("y.doc_id", "y.line") < F.struct("x.doc_id", "x.line")
+    return x.join(y, (F.col("x.word") == F.col("y.word")) & older & (F.least("x.size", "y.size") >= overlap)
+                  & (F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) >= overlap)
+                  & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= total - 2 * overlap)
+                  ).select(F.col("x.key").alias("key"), F.col("y.key").alias("other")).distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -194,29 +210,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     different words never count. Only documents with such lines have a row. Rows that repeat a
     doc_id are one document; rows without a doc_id come first.
     """
-    shared_dir(docs.sparkSession)
     common = _commonness(docs)
-    lines = _find_lines(docs, common).checkpoint()
+    lines = written(_find_lines(docs, common), "lines")
     age = F.struct("doc_id", "line")
-    sets = lines.groupBy("key").agg(F.min(age).alias("age"), F.first("size").alias("size"),
-                                    F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
-    places = sets.select("key", "age", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
-    ordered = places.repartition("word").sortWithinPartitions("word", "age").drop("age")
-    near = ordered.mapInArrow(_nearest_candidates, "key long, other long").distinct().checkpoint()
-    matched = _verified(near.where("other is not null"), docs, common).select("key").distinct().checkpoint()
-
-    # Lines whose nearest candidates were none, or too many to compare: all that share a word.
-    rest = near.select("key").distinct().join(matched, "key", "left_anti")
-    x, y = places.join(rest, "key").alias("x"), places.alias("y")
-    total = F.col("x.size") + F.col("y.size")
-    overlap = F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * total - 1e-9)
-    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("y.age") < F.col("x.age"))
-                   & (F.least("x.size", "y.size") >= overlap)
-                   & (F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) >= overlap)
-                   & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= total - 2 * overlap))
-    pairs = pairs.select(F.col("x.key").alias("key"), F.col("y.key").alias("other")).distinct().checkpoint()
-    if not pairs.isEmpty():
-        matched = matched.union(_verified(pairs, docs, common).select("key").distinct())
+    sets = written(lines.groupBy("key").agg(
+        F.min(age).alias("age"), F.first("size").alias("size"), F.first("sketch").alias("sketch"),
+        F.first("prefix").alias("prefix")), "line-sets")
+    places = sets.select("key", "age.*", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    ordered = places.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
+    near = written(ordered.mapInArrow(_nearest_candidates, "key long, other long, word long").distinct(), "candidates")
+    matched = written(_verified(near.where("other is not null"), docs, common).select("key").distinct(), "matched")
+
+    # Lines that share a word with more lines than were compared.
+    rest = written(near.where("other is null").join(matched, "key", "left_anti").select("key", "word"), "rest")
+    number = rest.count()
+    if number:
+        hint = F.broadcast if number <= BROADCAST_ROWS else lambda rows: rows
+        pairs = written(_all_candidates(places.join(hint(rest), ["key", "word"]),
+                                        places.join(hint(rest.select("word").distinct()), "word")), "pairs")
+        matched = matched.union(_verified(pairs, docs, common).select("key")).distinct()
 
     firsts = sets.select("key", F.col("age").alias("first")).join(
         matched.withColumn("matched", F.lit(True)), "key", "left")

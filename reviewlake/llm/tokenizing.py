@@ -33,7 +33,9 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # A special token separates words that are encoded in one text.
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.mark_id, self.mark = max(special.items(), default=(None, None))
         self.numbers = _Numbers()
         self.chars = 0
         self.ids = np.empty(0, np.uint32)
@@ -61,20 +63,24 @@ class TextEncoder:
             self.ids = self.ids[:self.places.sum(axis=0).max(initial=0)]
         return ids, np.append(before, len(ids))[firsts]
 
+    def _ids(self, texts: list[str], special: bool) -> list[np.ndarray]:
+        """The ids of each text; ``special`` says whether names of special tokens stand for them."""
+        self.tokenizer.encode_special_tokens = not special
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words. Most are encoded in one text, as a call for each costs more than its ids."""
+        """Add the ids of new words. Most are encoded in few texts, as a call for each costs more than its ids."""
         self.chars += sum(map(len, words))
-        alone = [i for i, w in enumerate(words) if not w or w[0] == " " or w[-1].isspace()]
-        found = self.tokenizer.encode_batch_fast(
-            [words[i][1:] if words[i][:1] == " " else words[i] or " " for i in alone], add_special_tokens=False)
-        ids, sizes = [np.array(x.ids, np.uint32) for x in found], [np.array([len(x.ids) for x in found], np.int64)]
+        alone = [i for i, w in enumerate(words) if not w or w[0] == " " or self.mark is None or self.mark in w]
+        ids = self._ids([words[i][1:] if words[i][:1] == " " else words[i] or " " for i in alone], False)
+        sizes = [np.array([*map(len, ids)], np.int64)]
         rest = np.setdiff1d(np.arange(len(words)), np.array(alone, np.int64)).tolist()
-        for first in range(0, len(rest), 2048):
-            some = [words[i] if words[i][0] == "\n" else f" {words[i]}" for i in rest[first:first + 2048]]
-            whole = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            cuts = np.searchsorted([a for a, _ in whole.offsets], np.cumsum([*map(len, some)]))
-            ids.append(np.array(whole.ids, np.uint32))
-            sizes.append(np.diff(cuts, prepend=0))
+        spaced = [words[i] if words[i][0] == "\n" else f" {words[i]}" for i in rest]
+        texts = [self.mark.join([*spaced[i:i + 256], ""]) for i in range(0, len(spaced), 256)]
+        for found in self._ids(texts, True):
+            marks = np.flatnonzero(found == self.mark_id)
+            ids.append(np.delete(found, marks))
+            sizes.append(np.diff(marks, prepend=-1) - 1)
         places = np.empty((2, len(words)), np.int64)
         places[1, alone + rest] = sizes = np.concatenate(sizes)
         places[0, alone + rest] = len(self.ids) + np.cumsum(sizes) - sizes

@@ -159,7 +159,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                             "ids_crc32": pa.array([crc32(view[x:y]) for x, y in zip(at, at[1:])], pa.int64())})
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return files.repartition(F.col("path")).mapInArrow(read, schema)
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)
 
 
 def round_trip_documents(spark, tables_dir: str) -> DataFrame:

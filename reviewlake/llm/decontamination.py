@@ -149,7 +149,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             marked[batch["seeds"].flatten().to_numpy() & (1 << SEED_BITS) - 1] = True
         yield pa.record_batch({"vector": pa.array([np.packbits(marked).tobytes()], pa.binary())})
 
-    marked = reduce_vectors(items.select("seeds").mapInArrow(mark, "vector binary"), np.uint8, np.bitwise_or)
+    marked = reduce_vectors(items.select("seeds").mapInArrow(mark, "vector binary"),
+                            (1 << SEED_BITS) // 8, np.uint8, np.bitwise_or)
     passages = _find_passages(docs, np.unpackbits(marked).astype(bool), reach).checkpoint()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

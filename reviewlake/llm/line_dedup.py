@@ -98,7 +98,8 @@ def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:
             prefix = lines.sizes - np.ceil(SIMILARITY * lines.sizes - 1e-9).astype(np.int64) + 1
             within = np.arange(len(words)) - lines.firsts[owner]
             bits = np.uint64(1) << (words & np.uint64(63))
-            sketch = np.bitwise_or.reduceat(bits, lines.firsts) if len(words) else bits
+            # Words that two lines share cancel out, so only different ones tell their sketches apart.
+            sketch = np.bitwise_xor.reduceat(bits, lines.firsts) if len(words) else bits
             enough = lines.sizes >= LEAST_WORDS
             chosen = (within < prefix[owner]) & enough[owner]
             offsets = np.concatenate([[0], np.cumsum(prefix[enough])])
@@ -180,7 +181,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFram
         yield pa.record_batch({"vector": pa.array([np.packbits(wanted).tobytes()], pa.binary())})
 
     wanted = np.unpackbits(reduce_vectors(pairs.select("key", "other").mapInArrow(mark, "vector binary"),
-                                          np.uint8, np.bitwise_or)).astype(bool)
+                                          (1 << 24) // 8, np.uint8, np.bitwise_or)).astype(bool)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

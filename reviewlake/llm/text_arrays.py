@@ -93,12 +93,12 @@ def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return h
 
 
-def reduce_vectors(rows: DataFrame, kind: type, combine: np.ufunc) -> np.ndarray:
-    """Combine the arrays in the binary column ``vector``, in a tree over the executors.
+def reduce_vectors(rows: DataFrame, size: int, kind: type, combine: np.ufunc) -> np.ndarray:
+    """Combine the arrays of ``size`` numbers in the binary column ``vector``, in a tree over the executors.
 
-    Their length is fixed by the caller, and only a few of them reach Spark's driver.
+    Only a few of them reach Spark's driver. Without rows, the result is all 0.
     """
-    return rows.rdd.map(lambda row: np.frombuffer(row[0], kind)).treeReduce(combine)
+    return rows.rdd.map(lambda row: np.frombuffer(row[0], kind)).treeAggregate(np.zeros(size, kind), combine, combine)
 
 
 def count_words(docs: DataFrame, words_of: Callable[[pa.Array], Words], counters: int) -> np.ndarray:
@@ -110,4 +110,4 @@ def count_words(docs: DataFrame, words_of: Callable[[pa.Array], Words], counters
             total += np.bincount((hashes % np.uint64(counters)).astype(np.int64), minlength=counters)
         yield pa.record_batch({"vector": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    return reduce_vectors(docs.select("text").mapInArrow(count, "vector binary"), np.float32, np.add)
+    return reduce_vectors(docs.select("text").mapInArrow(count, "vector binary"), counters, np.float32, np.add)

@@ -28,6 +28,11 @@ class _Numbers(dict):
         return number
 
 
+def _spaced(key: str) -> str:
+    """What a key of the cache stands for."""
+    return key[1:] if key[:1] == " " else key if key[:1] == "\n" else f" {key}"
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file. Names of its special tokens are ordinary text."""
 
@@ -72,10 +77,10 @@ class TextEncoder:
         """Add the ids of new words. Most are encoded in few texts, as a call for each costs more than its ids."""
         self.chars += sum(map(len, words))
         alone = [i for i, w in enumerate(words) if not w or w[0] == " " or self.mark is None or self.mark in w]
-        ids = self._ids([words[i][1:] if words[i][:1] == " " else words[i] or " " for i in alone], False)
+        ids = self._ids([_spaced(words[i]) for i in alone], False)
         sizes = [np.array([*map(len, ids)], np.int64)]
         rest = np.setdiff1d(np.arange(len(words)), np.array(alone, np.int64)).tolist()
-        spaced = [words[i] if words[i][0] == "\n" else f" {words[i]}" for i in rest]
+        spaced = [_spaced(words[i]) for i in rest]
         texts = [self.mark.join([*spaced[i:i + 256], ""]) for i in range(0, len(spaced), 256)]
         for found in self._ids(texts, True):
             marks = np.flatnonzero(found == self.mark_id)

@@ -54,7 +54,7 @@ class _Lines:
         text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         line = before[1:] + text
         hashes = hash_words(words)
-        codes = common[_counter(hashes)] << np.uint64(33) | hashes >> np.uint64(31)
+        codes = common[_counter(hashes)].astype(np.uint64) << np.uint64(33) | hashes >> np.uint64(31)
         # 24 bits hold the lines of a batch, or of a part of it.
         line, text, codes = line[~breaks], text[~breaks], codes[~breaks]
         parts = np.searchsorted(line, np.arange(0, line[-1] + (1 << 24), 1 << 24)) if len(line) else [0]
@@ -86,7 +86,7 @@ def _least_overlap(total):
 
 def _commonness(docs: DataFrame) -> np.ndarray:
     """How common the words of each counter are: four steps for each doubling of their number."""
-    return (4 * np.log2(np.maximum(count_words(docs, split_words, COUNTERS), 1))).astype(np.uint64)
+    return (4 * np.log2(np.maximum(count_words(docs, split_words, COUNTERS), 1))).astype(np.uint8)
 
 
 def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of words that a worker remembers; later words are encoded each time they occur.
-CACHED_CHARS = 12_000_000
+CACHED_CHARS = 6_000_000
 
 _JOINED = re.compile(r"\s[ \n]")
 

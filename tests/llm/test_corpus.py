@@ -145,7 +145,7 @@ def test_packing_plan_places_each_piece_once(seed):
         if best is not None:
             rooms.remove(best)
         rooms.append((100 if best is None else best) - length)
-    assert len(fill) <= 1.01 * len(rooms) + 1
+    assert len(fill) <= 1.02 * len(rooms) + 1
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -29,8 +29,7 @@ HEADER_FIELDS = ("product_title", "byline", "count_text")
 
 def render_text(raw: str) -> str:
     """Browser-like text of an element's collected character data."""
-    text = _SPACE_RUN.sub(" ", raw).strip(" ")
-    return text.replace(_BREAK, "\n")
+    return _SPACE_RUN.sub(" ", raw).replace(_BREAK, "\n").strip(" \n")
 
 
 def _card_field(tag: str, attrs: dict[str, str | None]) -> str | None:
@@ -121,7 +120,14 @@ class _ListingPageParser(HTMLParser):
         # An end tag with no open element is ignored.
 
     def handle_data(self, data):
-        self._data(data)
+        if not self.stack or self.stack[-1] not in ("script", "style"):
+            self._data(data)
+
+    def parse_html_declaration(self, i):
+        # Marked sections don't exist in HTML: as in a browser, they are comments.
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
 
     # -- helpers ---------------------------------------------------------------
     def _data(self, text: str) -> None:
@@ -145,8 +151,10 @@ class _ListingPageParser(HTMLParser):
         del self.stack[index:]
 
     def finish(self) -> None:
-        # An unfinished tag at the end of a cut-off page is dropped, as a browser
-        # does; trailing text has already been delivered.
+        # What is left of a cut-off page is an unfinished tag, which is dropped as a
+        # browser does, or text up to a character reference.
+        if not self.rawdata.startswith("<"):
+            self.close()
         if self.stack:
             self._close_to(0)
 

@@ -129,10 +129,10 @@ def batch_path(zone: ColumnOrName, product_id: ColumnOrName, day: ColumnOrName,
 
 
 def url_product_id(url: ColumnOrName) -> Column:
-    """Text between the first '/product-reviews/' and the next '/'; NULL without the marker."""
+    """Text between the first '/product-reviews/' and the next '/'; NULL without either."""
     u = _col(url)
-    return F.when(u.contains("/product-reviews/"),
-                  F.regexp_extract(u, r"/product-reviews/([^/]*)", 1))
+    pattern = r"\A.*?/product-reviews/([^/]*)/"
+    return F.when(u.rlike(pattern), F.regexp_extract(u, pattern, 1))
 
 
 def url_page_no(url: ColumnOrName) -> Column:

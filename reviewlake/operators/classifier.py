@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.parallel import spread
 
 HIGH_RATINGS = (4, 5)
 LOW_RATINGS = (1, 2)
@@ -26,16 +25,11 @@ LOW_RATINGS = (1, 2)
 def training_rows(reviews: DataFrame) -> DataFrame:
     """Reviews with a body and a rating of 1, 2, 4 or 5, labelled 1.0 when rated 4 or 5.
 
-    Rows are placed by a hash of their content and sorted within each
-    partition, so the partition contents, and with them the fitted model, do
-    not depend on the order the rows arrive in.
+    The model adds up whole-number counts, so the order of the rows can't change it.
     """
-    rows = (reviews.where(F.col("body").isNotNull()
+    return (reviews.where(F.col("body").isNotNull()
                           & F.col("rating").isin(*LOW_RATINGS, *HIGH_RATINGS))
             .select("body", (F.col("rating") >= 4).cast("double").alias("label")))
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
-    return (rows.repartition(cores, F.xxhash64("body", "label"))
-            .sortWithinPartitions("body", "label"))
 
 
 def rating_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
@@ -57,5 +51,5 @@ def train_rating_model(reviews: DataFrame, **params) -> PipelineModel:
 def score_high_rating(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus ``p_high``, the model's chance of a 4-5 star rating."""
     columns = list(dict.fromkeys([*keep, "body"]))
-    scored = model.transform(spread(rows.where(F.col("body").isNotNull()).select(*columns)))
+    scored = model.transform(rows.where(F.col("body").isNotNull()).select(*columns))
     return scored.select(*keep, vector_to_array("probability")[1].alias("p_high"))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import TERM_PATTERN, day_timestamp, review_terms
-from reviewlake.operators.parallel import spread
 
 HIGH_BAND = "Highly Rated (4-5 stars)"
 LOW_BAND = "Poorly Rated (1-2 stars)"
@@ -49,7 +48,7 @@ def with_product(df: DataFrame, products: DataFrame) -> DataFrame:
 
 def explode_terms(reviews: DataFrame, *keep: str) -> DataFrame:
     """One row per term occurrence of each review body, with the ``keep`` columns."""
-    texts = spread(reviews.select(*keep, "body"))
+    texts = reviews.select(*keep, "body")
     return texts.select(*keep, F.explode(review_terms("body")).alias("word"))
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions.text import review_terms
-from reviewlake.operators.parallel import spread
 from reviewlake.session import shared_dir
 
 # A Mersenne prime for the universal hash family h(x) = (a * x + b) mod P.
@@ -37,8 +36,8 @@ def term_sets(reviews: DataFrame, min_terms: int = 20, signature_size: int = 0,
     it is computed per row, where the rows are spread over all cores, and
     combined per key by an element-wise minimum (the MinHash of a union).
     """
-    keyed = spread(reviews.where(F.col("review_id").isNotNull())
-                   .select("product_id", "review_id", "body"))
+    keyed = (reviews.where(F.col("review_id").isNotNull())
+             .select("product_id", "review_id", "body"))
     per_row = keyed.select("product_id", "review_id",
                            F.array_distinct(review_terms("body")).alias("_t"))
     # Sets, not lists: copies of a review collapse in the map-side partial

@@ -87,12 +87,16 @@ def record_progress(ws: Workspace, entries: DataFrame) -> DataFrame:
 
 
 def insert_products(ws: Workspace, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append candidate products the lake lacks; (rows appended, candidates over the limits)."""
-    valid, rejected = quality.split_constraint_violations(
+    """Append candidate products the lake lacks.
+
+    Returns (rows appended, candidates that break a limit). The latter are
+    findings: they are appended too, since their reviews need a product.
+    """
+    _within, findings = quality.split_constraint_violations(
         candidates, schemas.PRODUCT_LIMITS, schemas.PRODUCT_NOT_NULL)
-    new = _materialise(merge.new_products(valid, ws.lake.read("products")))
+    new = _materialise(merge.new_products(candidates, ws.lake.read("products")))
     ws.lake.append("products", new)
-    return new, rejected
+    return new, findings
 
 
 # --- extract ---------------------------------------------------------------------------
@@ -228,14 +232,18 @@ def prepare_raw_batches(ws: Workspace, run: str, strict: bool = False) -> Prepar
 def prepare_pending_raw_batches(ws: Workspace, tag: str = "pending") -> PrepareResult:
     """Restart: clean every raw batch with status 1 and no status 2 into the prep zone.
 
-    Each batch keeps its own run day; each gets its status-2 entry.
+    Each batch keeps its own run day; each gets its status-2 entry. Batches of
+    other products that the zone already holds for those days stay.
     """
     pending = incremental.pending_batches(ws.lake.read("ledger"), schemas.STATUS_RAW,
                                           schemas.STATUS_PREP)
     pending = _materialise(pending)
     rows = incremental.select_batches(ws.raw.read(), pending)
     accepted, rejected = _clean_batches(rows)
-    ws.prep.write(accepted)
+    batches = pending.select("product_id", F.col("date").alias("run_date"))
+    others = _materialise(ws.prep.read().join(batches.select("run_date").distinct(), "run_date", "left_semi")
+                          .join(batches, ["product_id", "run_date"], "left_anti"))
+    ws.prep.write(accepted.unionByName(others))
     ws.report("rejected_raw", tag, rejected)
     ws.report("validation", tag, quality.validate_reviews(accepted))
     ledger_rows = record_progress(ws, pending.select(
@@ -405,12 +413,18 @@ def run_quality_tests_on(ws: Workspace) -> DataFrame:
 def daily_run(ws: Workspace, run: str) -> DataFrame:
     """Extract, prepare, load, publish and test one run day; safe to rerun.
 
-    Returns one row per step with the rows it produced, followed by the data
-    tests.
+    A rerun goes on after the last step that the ledger records for the run day,
+    and leaves what earlier steps wrote as it is. Returns one row per step with
+    the rows it produced, followed by the data tests.
     """
-    ingest = ingest_listing_pages(ws, run)
-    prep = prepare_raw_batches(ws, run)
-    load = load_prep_batches(ws, run)
+    recorded = ws.lake.read("ledger").where(F.col("date") == run).select("status").distinct()
+    done = max((r.status for r in recorded.collect() if r.status in schemas.STATUSES), default=0)
+    none = ws.spark.createDataFrame([], "product_id STRING")
+    ingest = ingest_listing_pages(ws, run) if done < schemas.STATUS_RAW else IngestResult(
+        ws.raw.read_run(run), none, none, none, none)
+    prep = prepare_raw_batches(ws, run) if done < schemas.STATUS_PREP else PrepareResult(
+        ws.prep.read_run(run), none, none, none, none)
+    load = load_prep_batches(ws, run) if done < schemas.STATUS_LOADED else LoadResult(none, none, none, none)
     published = publish_dashboard_marts(ws, materialize=True, prefix=f"run_{run}_")
     tests = run_quality_tests_on(ws)
     steps = [

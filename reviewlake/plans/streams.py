@@ -11,6 +11,8 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake import schemas
 from reviewlake.plans.checks import SANITIZE_RAW_REVIEWS_SQL
@@ -21,9 +23,11 @@ from reviewlake.streaming import lake_streams as ls
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A snapshot table (``<tables_dir>/<name>.parquet``) read as a stream of its files."""
-    return ls.file_stream(spark, tables_dir, SNAPSHOT_SCHEMAS[name],
-                          pathGlobFilter=f"{name}.parquet")
+    """A snapshot table (``<tables_dir>/<name>.parquet``) read as a stream of its files.
+
+    The path is a pattern, which matches a table stored as one file or as a folder.
+    """
+    return ls.file_stream(spark, f"{tables_dir}/{{{name}}}.parquet", SNAPSHOT_SCHEMAS[name])
 
 
 def run_stream_raw_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,19 +65,24 @@ def run_stream_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extraction as listing pages arrive: each micro-batch's run days are ingested in order.
+    """Extraction as listing pages arrive.
+
+    Arriving pages are stored first. Then each run day that got new ones is
+    ingested, in order, from all of its stored pages.
 
     Returns the raw zone rows the stream landed.
     """
     ws = Workspace.over_snapshot(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{ws.root}/pages/batch={batch_id}")
+        stored = (spark.read.schema(StructType(batch.schema.fields).add("batch", "long")).parquet(f"{ws.root}/pages")
+                  .where(F.col("batch") <= batch_id))
         # One row per run day present in the micro-batch: a handful of dates.
-        days = sorted(r.run_date for r in batch.select("run_date").distinct().collect())
+        days = sorted(r.run_date for r in stored.where(F.col("batch") == batch_id)
+                      .select("run_date").distinct().collect())
         for day in days:
-            ingest_listing_pages(dataclasses.replace(ws, pages=batch), day)
-        batch.unpersist()
+            ingest_listing_pages(dataclasses.replace(ws, pages=stored.drop("batch")), day)
 
     ls.run_until_caught_up(table_stream(spark, tables_dir, "review_pages"), handle,
                            f"{ws.root}/checkpoints/page_stream")

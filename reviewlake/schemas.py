@@ -64,6 +64,7 @@ LAKE_TABLES = {"reviews": REVIEWS, "products": PRODUCTS, "ledger": LEDGER}
 STATUS_RAW = 1
 STATUS_PREP = 2
 STATUS_LOADED = 3
+STATUSES = (STATUS_RAW, STATUS_PREP, STATUS_LOADED)
 
 # Lake column limits in characters (code points) and NOT NULL columns.
 REVIEW_LIMITS = {

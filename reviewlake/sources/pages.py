@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from reviewlake.functions.html import CARD_FIELDS, HEADER_FIELDS, parse_listing_page
 from reviewlake.functions.text import url_page_no, url_product_id
-from reviewlake.operators.parallel import spread
 
 CARD_TYPE = T.StructType(
     [T.StructField("card_pos", T.IntegerType()), T.StructField("review_id", T.StringType())]
@@ -76,7 +75,7 @@ def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataF
     arrow_schema = pa.schema(
         [pa.field(c, _ARROW_TYPES[type(f.dataType)]) for c, f in zip(keep, fields)]
         + [(f, pa.string()) for f in HEADER_FIELDS] + [("cards", pa.list_(_ARROW_CARD))])
-    return spread(pages.select(*keep, "html")).mapInArrow(_parse_batches(keep, arrow_schema), out)
+    return (pages.select(*keep, "html")).mapInArrow(_parse_batches(keep, arrow_schema), out)
 
 
 def superseded_fetches(pages: DataFrame) -> DataFrame:

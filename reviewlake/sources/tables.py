@@ -32,6 +32,11 @@ SNAPSHOT_SCHEMAS = {
 }
 
 
+def path_is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet, and not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder of Parquet tables named ``<name>.parquet``."""
@@ -117,7 +122,9 @@ class Lake:
         schema = schemas.LAKE_TABLES[name]
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             # Nothing was appended to this table yet.
             return self.spark.createDataFrame([], schema)
 

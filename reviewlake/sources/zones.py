@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.sources.tables import path_is_missing
 
 # CSV options that keep text intact: RFC 4180 quoting (a quote is doubled),
 # values with newlines quoted, edge spaces kept, an empty field read as NULL.
@@ -136,7 +137,9 @@ class Zone:
             if self.kind == "raw":
                 return read_raw(self.spark, self.root)
             return read_prep(self.spark, self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             # Nothing was written to this zone yet.
             return self.spark.createDataFrame([], self.schema)
 
@@ -147,7 +150,9 @@ class Zone:
         """(run_date) of every run day written to this zone."""
         try:
             return self.spark.read.schema("run_date STRING").parquet(self._manifest())
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             # Nothing was written to this zone yet.
             return self.spark.createDataFrame([], "run_date STRING")
 

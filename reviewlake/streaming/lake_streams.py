@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from reviewlake import schemas
 from reviewlake.operators import cleaning, marts, merge, quality
-from reviewlake.sources.tables import Lake
+from reviewlake.sources.tables import Lake, path_is_missing
 
 # The raw zone's rows are checked against the lake limits after cleaning; the
 # parsed date is always eight characters, so it needs no length rule.
@@ -33,8 +33,12 @@ RAW_LIMITS = {k: v for k, v in schemas.REVIEW_LIMITS.items() if k != "date"}
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                max_files_per_trigger: int = 1, **options: str) -> DataFrame:
-    """A stream of the rows of files arriving under ``path``, oldest files first."""
+                max_files_per_trigger: int = 1000, **options: str) -> DataFrame:
+    """A stream of the rows of files arriving under ``path``, oldest files first.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files: each one also reads
+    the keys that the lake holds, so few large ones cost less.
+    """
     reader = (spark.readStream.schema(schema).format(fmt)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", "false"))
@@ -62,7 +66,9 @@ def _earlier_batches(spark: SparkSession, root: str, schema: StructType,
     """Rows written by batches before ``batch_id`` (none before the first)."""
     try:
         prior = spark.read.schema(schema).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
         # Nothing was written yet: this is the first batch.
         return spark.createDataFrame([], schema)
     return prior.where(F.col("batch") < batch_id).select(*schema.fieldNames())

@@ -84,12 +84,3 @@ def test_global_positions_follow_the_sort(spark):
                  with_position(df, [F.desc("n"), F.asc("word")]).collect())
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [(p, n, w) for p, n, w in got] == [(i + 1, n, w) for i, (n, w) in enumerate(want)]
-
-
-def test_spread_leaves_well_split_inputs_alone(spark):
-    from reviewlake.operators.parallel import spread
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide

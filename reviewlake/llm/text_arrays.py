@@ -30,7 +30,7 @@ class Words(NamedTuple):
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
-                  max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+                  max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text, which bounds the arrays made of them."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -25,11 +25,16 @@ LOW_RATINGS = (1, 2)
 def training_rows(reviews: DataFrame) -> DataFrame:
     """Reviews with a body and a rating of 1, 2, 4 or 5, labelled 1.0 when rated 4 or 5.
 
-    The model adds up whole-number counts, so the order of the rows can't change it.
+    Rows are placed by a hash of their content and sorted within each
+    partition. Spark ML averages term counts in the order of the rows, so
+    without this the last digits of the model would depend on that order.
     """
-    return (reviews.where(F.col("body").isNotNull()
+    rows = (reviews.where(F.col("body").isNotNull()
                           & F.col("rating").isin(*LOW_RATINGS, *HIGH_RATINGS))
             .select("body", (F.col("rating") >= 4).cast("double").alias("label")))
+    cores = reviews.sparkSession.sparkContext.defaultParallelism
+    return (rows.repartition(cores, F.xxhash64("body", "label"))
+            .sortWithinPartitions("body", "label"))
 
 
 def rating_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:

@@ -4,7 +4,7 @@ An exact set-similarity join: two lines match if the Jaccard similarity of their
 words reaches a threshold. Words are ordered from rare to common. Two lines that
 match then share a word among the first few of each (the prefix), so only lines
 that meet in such a word are compared. Their lengths, the places of that word and
-a 64-bit sketch of their words rule out nearly all other pairs before the words
+a 128-bit sketch of their words rule out nearly all other pairs before the words
 themselves are compared. Each filter is a bound, so no match is lost.
 """
 
@@ -30,8 +30,8 @@ NEIGHBOURS = 1024
 #: It is compared word by word with so many of those that may match, before the join.
 CANDIDATES = 3
 
-#: Most rows to broadcast, of two numbers each.
-BROADCAST_ROWS = 1_000_000
+#: Most rows to broadcast, of eight numbers each.
+BROADCAST_ROWS = 250_000
 
 #: Line breaks are words of their own.
 LINES = WORDS.copy()
@@ -90,29 +90,34 @@ def _commonness(docs: DataFrame) -> np.ndarray:
 
 
 def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, line, key, size, sketch, prefix) of every line of enough words."""
+    """(doc_id, line, key, size, low, high, prefix) of every line of enough words.
+
+    ``low`` and ``high`` are the halves of its sketch.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             lines = _Lines(batch["text"], common)
             words, owner = lines.words, np.repeat(np.arange(len(lines.sizes)), lines.sizes)
             prefix = lines.sizes - np.ceil(SIMILARITY * lines.sizes - 1e-9).astype(np.int64) + 1
             within = np.arange(len(words)) - lines.firsts[owner]
-            bits = np.uint64(1) << (words & np.uint64(63))
+            bits, upper = np.uint64(1) << (words & np.uint64(63)), words & np.uint64(64) != 0
             # Words that two lines share cancel out, so only different ones tell their sketches apart.
-            sketch = np.bitwise_xor.reduceat(bits, lines.firsts) if len(words) else bits
+            low, high = (np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), lines.firsts)
+                         if len(words) else bits for half in (~upper, upper))
             enough = lines.sizes >= LEAST_WORDS
             chosen = (within < prefix[owner]) & enough[owner]
             offsets = np.concatenate([[0], np.cumsum(prefix[enough])])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].take(pa.array(lines.text[enough])),
                 "line": pa.array(lines.number[enough], pa.int32()), "key": pa.array(lines.keys()[enough]),
-                "size": pa.array(lines.sizes[enough], pa.int32()), "sketch": pa.array(sketch[enough].view(np.int64)),
+                "size": pa.array(lines.sizes[enough], pa.int32()),
+                "low": pa.array(low[enough].view(np.int64)), "high": pa.array(high[enough].view(np.int64)),
                 "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                    pa.array(words[chosen].view(np.int64)))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        find, f"doc_id {kind}, line int, key long, size int, sketch long, prefix array<long>")
+        find, f"doc_id {kind}, line int, key long, size int, low long, high long, prefix array<long>")
 
 
 def _may_match(x: dict, y: dict) -> np.ndarray:
@@ -120,8 +125,8 @@ def _may_match(x: dict, y: dict) -> np.ndarray:
     total = x["size"] + y["size"]
     overlap = _least_overlap(total)
     rest = np.minimum(x["size"] - x["place"], y["size"] - y["place"])
-    return ((rest >= overlap) & (np.minimum(x["size"], y["size"]) >= overlap)
-            & (np.bitwise_count((x["sketch"] ^ y["sketch"]).view(np.uint64)) <= total - 2 * overlap))
+    apart = sum(np.bitwise_count((x[half] ^ y[half]).view(np.uint64)) for half in ("low", "high"))
+    return (rest >= overlap) & (np.minimum(x["size"], y["size"]) >= overlap) & (apart <= total - 2 * overlap)
 
 
 def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +137,7 @@ def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """
     carried: dict[str, np.ndarray] = {}
     for batch in batches:
-        new = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("word", "key", "size", "place", "sketch")}
+        new = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("word", "key", "size", "place", "low", "high")}
         if not len(new["word"]):
             continue
         rows = {c: np.concatenate([carried[c], v]) if carried else v for c, v in new.items()}
@@ -160,14 +165,15 @@ def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _all_candidates(some: DataFrame, places: DataFrame) -> DataFrame:
-    """(key, other) for each line of ``some`` and every line before it that may match."""
+    """(key, other) for each line of ``some`` and every line of ``places`` before it that may match."""
     x, y = some.alias("x"), places.alias("y")
     total = F.col("x.size") + F.col("y.size")
     overlap = F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * total - 1e-9)
     older = F.struct("y.doc_id", "y.line") < F.struct("x.doc_id", "x.line")
-    return x.join(y, (F.col("x.word") == F.col("y.word")) & older & (F.least("x.size", "y.size") >= overlap)
+    apart = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+    return y.join(x, (F.col("x.word") == F.col("y.word")) & older & (F.least("x.size", "y.size") >= overlap)
                   & (F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) >= overlap)
-                  & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= total - 2 * overlap)
+                  & (apart <= total - 2 * overlap)
                   ).select(F.col("x.key").alias("key"), F.col("y.key").alias("other")).distinct()
 
 
@@ -215,9 +221,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = written(_find_lines(docs, common), "lines")
     age = F.struct("doc_id", "line")
     sets = written(lines.groupBy("key").agg(
-        F.min(age).alias("age"), F.first("size").alias("size"), F.first("sketch").alias("sketch"),
+        F.min(age).alias("age"), F.first("size").alias("size"), F.first("low").alias("low"), F.first("high").alias("high"),
         F.first("prefix").alias("prefix")), "line-sets")
-    places = sets.select("key", "age.*", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    places = sets.select("key", "age.*", "size", "low", "high", F.posexplode("prefix").alias("place", "word"))
     ordered = places.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
     near = written(ordered.mapInArrow(_nearest_candidates, "key long, other long, word long").distinct(), "candidates")
     matched = written(_verified(near.where("other is not null"), docs, common).select("key").distinct(), "matched")
@@ -227,8 +233,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     number = rest.count()
     if number:
         hint = F.broadcast if number <= BROADCAST_ROWS else lambda rows: rows
-        pairs = written(_all_candidates(places.join(hint(rest), ["key", "word"]),
-                                        places.join(hint(rest.select("word").distinct()), "word")), "pairs")
+        some = written(places.join(hint(rest), ["key", "word"]), "rest-places")
+        pairs = written(_all_candidates(hint(some), places), "pairs")
+        keys = pairs.select("key").union(pairs.select("other")).distinct()
+        holders = written(sets.join(keys, "key").select(F.col("age.doc_id").alias("_id")).distinct(), "holders")
+        if holders.count() <= BROADCAST_ROWS:
+            docs = docs.select("doc_id", "text").join(
+                F.broadcast(holders), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
         matched = matched.union(_verified(pairs, docs, common).select("key")).distinct()
 
     firsts = sets.select("key", F.col("age").alias("first")).join(

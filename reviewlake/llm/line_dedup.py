@@ -92,7 +92,8 @@ def _commonness(docs: DataFrame) -> np.ndarray:
 def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """(doc_id, line, key, size, low, high, prefix) of every line of enough words.
 
-    ``low`` and ``high`` are the halves of its sketch.
+    ``low`` and ``high`` are the halves of its sketch. ``prefix`` holds 32 bits of each word: different words
+    that agree in them only bring more lines together.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -113,11 +114,11 @@ def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 "size": pa.array(lines.sizes[enough], pa.int32()),
                 "low": pa.array(low[enough].view(np.int64)), "high": pa.array(high[enough].view(np.int64)),
                 "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                                   pa.array(words[chosen].view(np.int64)))})
+                                                   pa.array(words[chosen].astype(np.uint32).view(np.int32)))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        find, f"doc_id {kind}, line int, key long, size int, low long, high long, prefix array<long>")
+        find, f"doc_id {kind}, line int, key long, size int, low long, high long, prefix array<int>")
 
 
 def _may_match(x: dict, y: dict) -> np.ndarray:
@@ -225,7 +226,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.first("prefix").alias("prefix")), "line-sets")
     places = sets.select("key", "age.*", "size", "low", "high", F.posexplode("prefix").alias("place", "word"))
     ordered = places.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
-    near = written(ordered.mapInArrow(_nearest_candidates, "key long, other long, word long").distinct(), "candidates")
+    near = written(ordered.mapInArrow(_nearest_candidates, "key long, other long, word int").distinct(), "candidates")
     matched = written(_verified(near.where("other is not null"), docs, common).select("key").distinct(), "matched")
 
     # Lines that share a word with more lines than were compared.

@@ -16,12 +16,15 @@ SECRET = r"\b[0-9a-fA-F]{32,64}\b"
 ADDRESS = r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b"
 DATE = r"\b(?:19|20)\d\d[-/.](?:0[1-9]|1[0-2])[-/.](?:0[1-9]|[12]\d|3[01])\b"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}\b"
-NUMBER = r"\b\d{4}(?:[ -]\d{4}){3}\b|\b\d{9,19}\b"
+#: Groups of four can hold a card among other numbers.
+NUMBER = r"\b\d{4}(?:[ -]\d{4}){3,}\b|\b\d{9,19}\b"
 ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, NUMBER))
 
 #: The dates permuted among themselves: 17 * 4297 days, to the end of 2099.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 ROUNDS = 8
+#: A text in parts, of which some are personal values.
+PARTS = "array<struct<value:string,personal:boolean>>"
 
 
 def _permute(value: Column, low: Column, high: Column, kind: Column, key: str, undo: bool) -> Column:
@@ -59,6 +62,32 @@ def _checksum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b)
 
 
+def _is_valid(number: Column) -> Column:
+    """Whether the last digit is the Luhn check digit of those before it."""
+    digits = F.regexp_replace(number, r"\D", "")
+    n = F.length(digits)
+    return (_checksum(F.substring(digits, F.lit(1), n - 1)) + F.substring(digits, n, F.lit(1)).cast("int")) % 10 == 0
+
+
+def _part(value: Column, personal: bool) -> Column:
+    return F.struct(value.alias("value"), F.lit(personal).alias("personal"))
+
+
+def _number_parts(found: Column) -> Column:
+    """The parts of a match of ``NUMBER``: valid numbers are personal, all others are not."""
+    def add(parts: Column, group: Column) -> Column:
+        parts = F.concat(parts, F.array(_part(group, False)))
+        last = F.slice(parts, -4, 4)
+        card = F.array_join(F.transform(last, lambda part: part["value"]), "")
+        whole = (F.size(last) == 4) & ~F.exists(last, lambda part: part["personal"])
+        return F.when(whole & _is_valid(card), F.concat(
+            F.slice(parts, F.lit(1), F.size(parts) - 4), F.array(_part(card, True)))).otherwise(parts)
+
+    none = F.array().cast(PARTS)
+    return (F.when(found.rlike("[ -]"), F.aggregate(F.regexp_extract_all(found, F.lit(r"\d+[ -]?"), 0), none, add))
+            .otherwise(F.array(F.struct(found.alias("value"), _is_valid(found).alias("personal")))))
+
+
 def _with_digits(found: Column, digits: Column) -> Column:
     """``found`` with its digits replaced, in order."""
     return F.array_join(F.zip_with(F.split(found, r"\d"), F.regexp_extract_all(digits, F.lit(r"\d"), 0),
@@ -66,7 +95,7 @@ def _with_digits(found: Column, digits: Column) -> Column:
 
 
 def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
-    """The pseudonym of one value that matches ``ANY``, or with ``undo`` the value of a pseudonym.
+    """The pseudonym of one personal value, or with ``undo`` the value of a pseudonym.
 
     - Numbers of 9 to 19 digits, and cards in groups of four, stay right or wrong by the Luhn check.
     - Telephone numbers keep what stands before their last nine digits.
@@ -106,15 +135,21 @@ def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """(doc_id, text, n_replaced): every text with its personal values replaced.
 
-    Texts without any stay as they are, and null stays null. One row per row of ``docs``.
+    Numbers of 9 to 19 digits, and cards in groups of four, are personal only if their Luhn check
+    holds. Texts without any such value stay as they are, and null stays null. One row per row of ``docs``.
     """
     text = F.col("text")
     found = F.when(text.rlike(r"\d|@"), F.regexp_extract_all(text, F.lit(ANY), 0)).otherwise(F.array().cast("array<string>"))
-    rest = F.zip_with(F.split(text, ANY), F.transform("found", lambda x: pseudonym(x, key)),
-                      lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
+    none = F.array().cast(PARTS)
+    parts = F.flatten(F.zip_with(F.split(text, ANY), "found", lambda between, x: F.concat(
+        F.array(_part(between, False)),
+        F.when(x.isNull(), none).when(x.rlike(f"^(?:{NUMBER})$"), _number_parts(x)).otherwise(F.array(_part(x, True))))))
+    new = F.transform("parts", lambda part: F.when(part["personal"], pseudonym(part["value"], key)).otherwise(part["value"]))
+    n_replaced = F.size(F.filter("parts", lambda part: part["personal"]))
     return (docs.select("doc_id", "text", found.alias("found"))
-            .select("doc_id", F.when(F.size("found") > 0, F.array_join(rest, "")).otherwise(text).alias("text"),
-                    F.greatest(F.size("found"), F.lit(0)).alias("n_replaced")))
+            .select("doc_id", "text", F.when(F.size("found") > 0, parts).otherwise(none).alias("parts"))
+            .select("doc_id", F.when(F.size("parts") > 0, F.array_join(new, "")).otherwise(text).alias("text"),
+                    n_replaced.alias("n_replaced")))
 
 
 def pseudonymise_documents(spark, tables_dir: str) -> DataFrame:

@@ -206,13 +206,25 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
 
 
 def test_pseudonymised_texts(spark):
-    texts = ["born 1999-12-31, card 9807915762804490.", "card 9807915762804490", *ODD]
+    # Made up for the test: no real person's data.
+    texts = ["born 1999-12-31, card 9807915762804495.", "card 9807915762804495", *ODD]
     rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), "key").collect()}
     assert [rows[i].n_replaced for i in range(3)] == [2, 1, 0]
     assert re.fullmatch(r"born \d{4}-\d\d-\d\d, card (\d{16})\.", rows[0].text)[1] == rows[1].text[5:]
     assert [rows[i + 2].text for i in range(len(ODD))] == ODD
 
 
+def test_only_valid_numbers_get_pseudonyms(spark):
+    # Made up for the test: no real person's data.
+    card, other = "4539 1488 0343 6467", "9807915762804495"
+    texts = ["order 9807915762804490, part 123456789", "card 4539 1488 0343 6468.", f"until 2024 {card} or {other}", f"{card} {card}"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), "key").collect()}
+    assert [rows[i].n_replaced for i in range(4)] == [0, 0, 2, 2]
+    assert [rows[i].text for i in range(2)] == texts[:2]
+    new = re.fullmatch(r"until 2024 (\d{4} \d{4} \d{4} \d{4}) or (\d{16})", rows[2].text)
+    assert new[1] != card and new[2] != other and rows[3].text == f"{new[1]} {new[1]}"
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype(np.uint32)

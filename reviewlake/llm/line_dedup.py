@@ -21,8 +21,8 @@ from reviewlake.llm.tables import written
 from reviewlake.llm.text_arrays import WORDS, count_words, hash_words, mix, reduce_vectors, small_batches, split_words
 
 SIMILARITY = 0.8
-#: Shorter lines repeat by chance and are left alone.
-LEAST_WORDS = 5
+#: Lines of fewer different words are left alone. With 1, only blank lines are.
+LEAST_WORDS = 1
 #: Counters for how common words are. Any order of the words is right; a better one is faster.
 COUNTERS = 1 << 20
 #: A line is compared with so many lines before it that share a word; a join does the rest.
@@ -224,7 +224,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     sets = written(lines.groupBy("key").agg(
         F.min(age).alias("age"), F.first("size").alias("size"), F.first("low").alias("low"), F.first("high").alias("high"),
         F.first("prefix").alias("prefix")), "line-sets")
-    places = sets.select("key", "age.*", "size", "low", "high", F.posexplode("prefix").alias("place", "word"))
+    # Shorter lines match only equal sets of words, which share a key.
+    longer = sets.where(F.col("size") >= F.lit(SIMILARITY) * (F.col("size") + 1) - 1e-9)
+    places = longer.select("key", "age.*", "size", "low", "high", F.posexplode("prefix").alias("place", "word"))
     ordered = places.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
     near = written(ordered.mapInArrow(_nearest_candidates, "key long, other long, word int").distinct(), "candidates")
     matched = written(_verified(near.where("other is not null"), docs, common).select("key").distinct(), "matched")

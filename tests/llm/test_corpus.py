@@ -265,7 +265,7 @@ def test_repeated_lines_equal_brute_force(spark, texts, monkeypatch):
         for i, text in enumerate(texts):
             for k, line in enumerate((text or "").split("\n")):
                 words = set(re.findall(r"[^\x20\x09-\x0D]+", line))
-                if len(words) >= 5:
+                if words:
                     if any(len(words & o) >= 0.8 * len(words | o) - 1e-9 for o in seen):
                         out.setdefault(i, []).append(k)
                     seen.append(words)
@@ -275,6 +275,13 @@ def test_repeated_lines_equal_brute_force(spark, texts, monkeypatch):
         assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(table(spark, texts)).collect()} == want()
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["All rights reserved.\nyes\none two three four", "yes\nno\nAll rights reserved.\n每行都是一个词",
+             "one two three four five\nAll rights\n每行都是一个词\none two three six"]
+    found = {r.doc_id: r.lines for r in line_dedup.repeated_lines(table(spark, texts)).collect()}
+    assert found == {1: [0, 2], 2: [0, 2]}
+
+
 def test_removing_repeated_lines_keeps_rows_and_columns(spark):
     line = "five different words stand here"
     texts = [f"a\n{line}\nb", f"{line}\nc\n\n{line} too", None, ""]

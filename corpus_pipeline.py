@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that it keeps,
 with the columns of ``docs``; the last one returns where each piece of them goes.
-Documents without a doc_id can't be named by a stage's decision, so they stay.
+Documents without a doc_id are neither left out by quality nor as near duplicates.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from reviewlake.llm.importance_resampling import good_documents, resample
 from reviewlake.llm.line_dedup import remove_repeated_lines
 from reviewlake.llm.sequence_packing import pack_documents
 from reviewlake.llm.simhash_dedup import near_duplicates
+from reviewlake.llm.tables import with_row_keys
 from reviewlake.session import scratch_path
 
 
@@ -39,8 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    copies = find_contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    copies = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(copies.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def _find_seeds(benchmark: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def _find_passages(docs: DataFrame, seeds: np.ndarray, reach: int) -> DataFrame:
-    """(doc_id, passage, first, words, seeds) of the passages that may hold one of ``seeds`` (a bit map).
+    """(doc_id, first, words, seeds) of the passages that may hold one of ``seeds`` (a bit map).
 
     Passages have ``4 * reach`` words and overlap by half, so a copy of up to
     ``2 * reach`` words lies in one.
@@ -98,14 +98,14 @@ def _find_passages(docs: DataFrame, seeds: np.ndarray, reach: int) -> DataFrame:
             first = words.bounds[text[new]] + step[new] * 2 * reach
             end = np.minimum(first + 4 * reach, words.bounds[text[new] + 1])
             yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(pa.array(text[new])), "passage": pa.array(step[new], pa.int64()),
+                "doc_id": batch["doc_id"].take(pa.array(text[new])),
                 "first": pa.array(step[new] * 2 * reach, pa.int64()),
                 "words": _lists(np.concatenate([hashes[a:b] for a, b in zip(first, end)]), end - first),
                 "seeds": _lists(ngrams[found], np.diff(np.append(new, len(found))))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        find, f"doc_id {kind}, passage long, first long, words array<long>, seeds array<long>")
+        find, f"doc_id {kind}, first long, words array<long>, seeds array<long>")
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +137,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``score`` is the share of the item's words that align, less edits; ``end_word``
     is where the best copy ends. Items of equal text count as the one with the least
-    item_id. Null texts hold nothing.
+    item_id. Null texts hold nothing. Rows that share a doc_id, or have none, are one document.
     """
     shared_dir(docs.sparkSession)
     items = _find_seeds(benchmark, count_words(docs, plain_words, COUNTERS)).checkpoint()
@@ -151,7 +151,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     marked = reduce_vectors(items.select("seeds").mapInArrow(mark, "vector binary"),
                             (1 << SEED_BITS) // 8, np.uint8, np.bitwise_or)
-    passages = _find_passages(docs, np.unpackbits(marked).astype(bool), reach).checkpoint()
+    passages = _find_passages(docs, np.unpackbits(marked).astype(bool), reach).withColumn(
+        "passage", F.monotonically_increasing_id()).checkpoint()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,9 +166,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "end_word": pa.array(some["first"].to_numpy() + ends)})
 
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
-    pairs = (passages.select("doc_id", "passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-             .select("doc_id", "passage", "item_id").distinct())
-    both = (pairs.join(passages.drop("seeds"), ["doc_id", "passage"])
+    pairs = (passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
+             .select("passage", "item_id").distinct())
+    both = (pairs.join(passages.drop("seeds"), "passage")
             .join(items.select("item_id", F.col("words").alias("item")), "item_id")
             .select("doc_id", "item_id", "first", "words", "item"))
     kinds = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}"

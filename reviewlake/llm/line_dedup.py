@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.tables import written
+from reviewlake.llm.tables import with_row_keys, written
 from reviewlake.llm.text_arrays import WORDS, count_words, hash_words, mix, reduce_vectors, small_batches, split_words
 
 SIMILARITY = 0.8
@@ -57,7 +57,7 @@ class _Lines:
         codes = common[_counter(hashes)].astype(np.uint64) << np.uint64(33) | hashes >> np.uint64(31)
         # 24 bits hold the lines of a batch, or of a part of it.
         line, text, codes = line[~breaks], text[~breaks], codes[~breaks]
-        parts = np.searchsorted(line, np.arange(0, line[-1] + (1 << 24), 1 << 24)) if len(line) else [0]
+        parts = np.searchsorted(line, np.arange(0, line[-1] + 1 + (1 << 24), 1 << 24)) if len(line) else [0]
         keys = [np.sort((line[a:b] - line[a]).astype(np.uint64) << np.uint64(40) | codes[a:b])
                 for a, b in zip(parts, parts[1:])]
         ordered = np.concatenate([np.empty(0, np.uint64), *keys])
@@ -211,13 +211,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, common: np.ndarray) -> DataFram
     return both.where(shared >= F.lit(SIMILARITY) * (F.size("words") + F.size("others") - shared) - 1e-9).select("key", "other")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of each document's lines that match an earlier line.
-
-    Lines are ordered by doc_id, then by place. Lines of fewer than ``LEAST_WORDS``
-    different words never count. Only documents with such lines have a row. Rows that repeat a
-    doc_id are one document; rows without a doc_id come first.
-    """
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, lines) as in ``repeated_lines``, for documents that all have a doc_id of their own."""
     common = _commonness(docs)
     lines = written(_find_lines(docs, common), "lines")
     age = F.struct("doc_id", "line")
@@ -252,13 +247,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, lines): the numbers, from 0, of each document's lines that match an earlier line.
+
+    Lines are ordered by doc_id, then by place. Lines of fewer than ``LEAST_WORDS``
+    different words never count. Only documents with such lines have a row. Each row of ``docs`` is
+    a document, also if it repeats a doc_id. Those without a doc_id come first.
+    """
+    rows = with_row_keys(docs.select("doc_id", "text"))
+    found = _repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text"))
+    if found.schema["doc_id"].dataType == docs.schema["doc_id"].dataType:
+        return found
+    return found.select("doc_id.doc_id", "lines")
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that match an earlier one. All rows and columns stay."""
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    repeated = repeated_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_repeated"))
-    return (docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    rows = with_row_keys(docs)
+    repeated = _repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_repeated_row"), F.col("lines").alias("_repeated"))
+    return (rows.join(repeated, F.col("_row") == F.col("_repeated_row"), "left")
             .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(text))
             .select(docs.columns))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlake.session import scratch_path
 
@@ -16,3 +17,19 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that is never null and differs in all rows.
+
+    It is the doc_id if that does. Otherwise it holds the doc_id and a number, which tells rows
+    without a doc_id, or with that of another row, apart. Those rows are written, so their numbers last.
+    """
+    shared = written(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    named = docs.where("doc_id is not null")
+    alike = docs.where("doc_id is null").unionByName(named.join(shared, "doc_id", "left_semi"))
+    alike = written(alike.withColumn("_number", F.monotonically_increasing_id()), "shared-rows")
+    others = named.join(shared, "doc_id", "left_anti").withColumn("_number", F.lit(-1).cast("long"))
+    return others.unionByName(alike).withColumn("_row", F.struct("doc_id", "_number")).drop("_number")

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reviewlake.llm import (
     decontamination,
     hilbert_shards,
@@ -290,6 +291,21 @@ def test_removing_repeated_lines_keeps_rows_and_columns(spark):
     assert [r.text for r in rows] == [texts[0], "c\n", None, ""]
 
 
+def test_rows_with_missing_or_repeated_ids_are_documents_of_their_own(spark, tmp_path):
+    line = "five different words stand here"
+    ids = [None, None, None, 7, 7, 8]
+    own = [sentence(random.Random(i), 12) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"{o}\n{line}") for i, o in zip(ids, own)] + [(None, own[5])], "doc_id long, text string")
+    left = line_dedup.remove_repeated_lines(docs.repartition(3)).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 0, 0, 7, 7, 8]
+    assert sorted(x for r in left for x in r.text.split("\n") if x) == sorted([*own, line])
+    assert sum(len(r.lines) for r in line_dedup.repeated_lines(docs).collect()) == 6
+
+    spark.createDataFrame([(0, own[1]), (1, own[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text.split("\n")[0] for r in kept) == sorted([own[0], own[2], own[4], own[5], own[5]])
+
+
 def test_simhash_components_equal_brute_force(spark, texts, monkeypatch):
     def value(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

@@ -103,16 +103,19 @@ def top_k(rows: DataFrame, score: str, k: int) -> DataFrame:
     return rows.where(value >= prefix)
 
 
-def resample(docs: DataFrame, good: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, good: DataFrame, k: int | None = None, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """(doc_id, log_weight): ``k`` documents drawn by importance.
 
+    The result names documents by the column ``key``. Rows that share one are drawn one by one, so
+    a key of their own tells which of them were.
+
     By default ``k`` is the number of documents that are at least as likely among
     good texts as in the whole corpus. Weights of whole documents differ by far
     more than the noise, so such a draw takes those documents, give or take a few
     near the border.
     """
     shared_dir(docs.sparkSession)
-    weighed = weigh_documents(docs, fit_weights(docs, good)).withColumn(
+    weighed = weigh_documents(docs.select(F.col(key).alias("doc_id"), "text"), fit_weights(docs, good)).withColumn(
         "score", F.col("log_weight") + _gumbel("doc_id", seed)).checkpoint()
     if k is None:
         k = weighed.where("log_weight >= 0").count()

@@ -20,7 +20,6 @@ from reviewlake.llm.text_arrays import small_batches, split_words
 
 #: Trigrams are hashed into this many counts.
 TRIGRAMS = 1 << 15
-MAX_LANGUAGES = 3
 ROUNDS = 8
 
 #: Letters (and every byte of a character beyond ASCII) form words; all else separates them.
@@ -100,7 +99,7 @@ class LanguageModel:
         everything, _ = fit(np.ones((len(full), n), np.float32), ROUNDS)
         rank = np.argsort(np.argsort(-everything, axis=1, kind="stable"), axis=1)
         chosen, most = everything, np.full(len(full), -np.inf)
-        for k in range(1, min(n, MAX_LANGUAGES) + 1):
+        for k in range(1, n + 1):
             shares, likelihood = fit(np.where(rank < k, everything, 0) + np.float32(1e-30) * (rank < k), (k > 1) * ROUNDS // 2)
             score = likelihood - (k - 1) * (np.log(n) + np.log(counts))
             better = score > most

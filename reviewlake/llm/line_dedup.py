@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.tables import with_row_keys, written
+from reviewlake.llm.tables import free_name, with_row_keys, written
 from reviewlake.llm.text_arrays import WORDS, count_words, hash_words, mix, reduce_vectors, small_batches, split_words
 
 SIMILARITY = 0.8
@@ -121,13 +121,17 @@ def _find_lines(docs: DataFrame, common: np.ndarray) -> DataFrame:
         find, f"doc_id {kind}, line int, key long, size int, low long, high long, prefix array<int>")
 
 
-def _may_match(x: dict, y: dict) -> np.ndarray:
-    """Whether lines that meet in a word of their prefixes can match, by length, place and sketch."""
-    total = x["size"] + y["size"]
+def _may_match(rows: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Those of ``x`` whose lines can match that of ``y``, by length, place and sketch, if both meet in a word of their prefixes.
+
+    ``rest`` is the number of a line's words from the shared one on.
+    """
+    total = rows["size"][x] + rows["size"][y]
     overlap = _least_overlap(total)
-    rest = np.minimum(x["size"] - x["place"], y["size"] - y["place"])
-    apart = sum(np.bitwise_count((x[half] ^ y[half]).view(np.uint64)) for half in ("low", "high"))
-    return (rest >= overlap) & (np.minimum(x["size"], y["size"]) >= overlap) & (apart <= total - 2 * overlap)
+    long = np.flatnonzero(np.minimum(rows["rest"][x], rows["rest"][y]) >= overlap)
+    x, y, most = x[long], y[long], (total - 2 * overlap)[long]
+    apart = sum(np.bitwise_count((rows[half][x] ^ rows[half][y]).view(np.uint64)) for half in ("low", "high"))
+    return x[apart <= most]
 
 
 def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +142,7 @@ def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """
     carried: dict[str, np.ndarray] = {}
     for batch in batches:
-        new = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("word", "key", "size", "place", "low", "high")}
+        new = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("word", "key", "size", "rest", "low", "high")}
         if not len(new["word"]):
             continue
         rows = {c: np.concatenate([carried[c], v]) if carried else v for c, v in new.items()}
@@ -153,7 +157,7 @@ def _nearest_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             at = at[~enough]
             if not len(at):
                 break
-            match = at[_may_match({c: v[at] for c, v in rows.items()}, {c: v[at - back] for c, v in rows.items()})]
+            match = _may_match(rows, at, at - back)
             found[match] += 1
             pairs.append((match, match - back))
         keys, more = rows["key"], np.concatenate(stopped)
@@ -222,7 +226,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     # Shorter lines match only equal sets of words, which share a key.
     longer = sets.where(F.col("size") >= F.lit(SIMILARITY) * (F.col("size") + 1) - 1e-9)
     places = longer.select("key", "age.*", "size", "low", "high", F.posexplode("prefix").alias("place", "word"))
-    ordered = places.repartition("word").sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line")
+    ordered = (places.withColumn("rest", F.expr("size - place")).repartition("word")
+               .sortWithinPartitions("word", "doc_id", "line").drop("doc_id", "line", "place"))
     near = written(ordered.mapInArrow(_nearest_candidates, "key long, other long, word int").distinct(), "candidates")
     matched = written(_verified(near.where("other is not null"), docs, common).select("key").distinct(), "matched")
 
@@ -263,14 +268,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that match an earlier one. All rows and columns stay."""
+    row, numbers = free_name(docs, "_row"), free_name(docs, "_lines")
     lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    rows = with_row_keys(docs)
-    repeated = _repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_repeated_row"), F.col("lines").alias("_repeated"))
-    return (rows.join(repeated, F.col("_row") == F.col("_repeated_row"), "left")
-            .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(text))
+    rows = with_row_keys(docs, row)
+    repeated = _repeated_lines(rows.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row), F.col("lines").alias(numbers))
+    return (rows.join(repeated, row, "left")
+            .withColumn("text", F.when(F.col(numbers).isNull(), F.col("text")).otherwise(text))
             .select(docs.columns))
 
 

@@ -8,10 +8,13 @@ Who has the key can undo the permutation; without it, nobody can.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMAIL = r"[\p{L}\p{N}_.+-]+@[\w-]+(?:\.[\w-]+)+"
+#: Names and their parts are as long as mail addresses can have them, which also bounds the search.
+EMAIL = r"[\p{L}\p{N}_.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,126}"
 SECRET = r"\b[0-9a-fA-F]{32,64}\b"
 ADDRESS = r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b"
 DATE = r"\b(?:19|20)\d\d[-/.](?:0[1-9]|1[0-2])[-/.](?:0[1-9]|[12]\d|3[01])\b"
@@ -27,10 +30,15 @@ ROUNDS = 8
 PARTS = "array<struct<value:string,personal:boolean>>"
 
 
-def _permute(value: Column, low: Column, high: Column, kind: Column, key: str, undo: bool) -> Column:
+def hidden(spark: SparkSession, key: str) -> Column:
+    """``key`` as a column whose value no query plan, and so no event log, shows."""
+    return spark.createDataFrame([(key,)], "key string").scalar()
+
+
+def _permute(value: Column, low: Column, high: Column, kind: Column, key: Column, undo: bool) -> Column:
     """Permute the integers from 0 to ``low * high - 1`` by a Feistel network of two halves."""
     def noise(i: Column, half: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), kind, i, half), 256)
+        digest = F.sha2(F.concat_ws("|", key, kind, i, half), 256)
         return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") * (-1 if undo else 1)
 
     def turn(at: Column, i: Column) -> Column:
@@ -44,7 +52,7 @@ def _permute(value: Column, low: Column, high: Column, kind: Column, key: str, u
     return F.aggregate(F.array(*map(F.lit, rounds)), start, turn, lambda at: at["b"] * low + at["a"])
 
 
-def _permute_digits(digits: Column, kind: str, key: str, undo: bool) -> Column:
+def _permute_digits(digits: Column, kind: str, key: Column, undo: bool) -> Column:
     """Permute strings of up to 18 digits among those of the same length."""
     def power(n: Column) -> Column:
         return F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
@@ -94,7 +102,7 @@ def _with_digits(found: Column, digits: Column) -> Column:
                                    lambda between, d: F.concat(between, F.coalesce(d, F.lit("")))), "")
 
 
-def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
+def pseudonym(found: Column, key: Column, undo: bool = False) -> Column:
     """The pseudonym of one personal value, or with ``undo`` the value of a pseudonym.
 
     - Numbers of 9 to 19 digits, and cards in groups of four, stay right or wrong by the Luhn check.
@@ -122,7 +130,7 @@ def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
     low, high = (F.lit(x).cast("long") for x in DAYS)
     date = F.date_add(F.lit(FIRST_DAY), _permute(day.cast("long"), low, high, F.lit("date"), key, undo).cast("int"))
 
-    digest = F.sha2(F.concat_ws("|", F.lit(key), found), 256)
+    digest = F.sha2(F.concat_ws("|", key, found), 256)
     secret = F.substring(digest, F.lit(1), F.length(found))
     return (F.when(found.contains("@"), F.concat(F.substring(digest, 1, 12), F.regexp_extract(found, "@.*", 0)))
             .when(found.rlike(f"^{SECRET}$"), F.when(found == F.upper(found), F.upper(secret)).otherwise(secret))
@@ -132,7 +140,7 @@ def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
             .otherwise(_with_digits(found, number)))
 
 
-def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: Column) -> DataFrame:
     """(doc_id, text, n_replaced): every text with its personal values replaced.
 
     Numbers of 9 to 19 digits, and cards in groups of four, are personal only if their Luhn check
@@ -144,10 +152,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     parts = F.flatten(F.zip_with(F.split(text, ANY), "found", lambda between, x: F.concat(
         F.array(_part(between, False)),
         F.when(x.isNull(), none).when(x.rlike(f"^(?:{NUMBER})$"), _number_parts(x)).otherwise(F.array(_part(x, True))))))
-    new = F.transform("parts", lambda part: F.when(part["personal"], pseudonym(part["value"], key)).otherwise(part["value"]))
+    new = F.transform("parts", lambda part: F.when(part["personal"], pseudonym(part["value"], F.col("key"))).otherwise(part["value"]))
     n_replaced = F.size(F.filter("parts", lambda part: part["personal"]))
-    return (docs.select("doc_id", "text", found.alias("found"))
-            .select("doc_id", "text", F.when(F.size("found") > 0, parts).otherwise(none).alias("parts"))
+    return (docs.select("doc_id", "text", found.alias("found"), key.alias("key"))
+            .select("doc_id", "text", "key", F.when(F.size("found") > 0, parts).otherwise(none).alias("parts"))
             .select("doc_id", F.when(F.size("parts") > 0, F.array_join(new, "")).otherwise(text).alias("text"),
                     n_replaced.alias("n_replaced")))
 
@@ -155,7 +163,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def pseudonymise_documents(spark, tables_dir: str) -> DataFrame:
     """All documents with pseudonyms in place of personal values.
 
-    The key comes from the session setting ``spark.reviewlake.pseudonymKey``.
+    The key comes from the session setting ``spark.reviewlake.pseudonymKey``. Without it, one is drawn at
+    random and not kept: equal values are then linked within the result only, and nobody can undo them.
     """
-    key = spark.conf.get("spark.reviewlake.pseudonymKey", "unset")
-    return pseudonymise(spark.read.parquet(f"{tables_dir}/documents.parquet"), key)
+    key = spark.conf.get("spark.reviewlake.pseudonymKey", None) or secrets.token_hex(32)
+    return pseudonymise(spark.read.parquet(f"{tables_dir}/documents.parquet"), hidden(spark, key))

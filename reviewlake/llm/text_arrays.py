@@ -94,11 +94,19 @@ def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def reduce_vectors(rows: DataFrame, size: int, kind: type, combine: np.ufunc) -> np.ndarray:
-    """Combine the arrays of ``size`` numbers in the binary column ``vector``, in a tree over the executors.
+    """Combine the arrays of ``size`` numbers in the binary column ``vector``, slice by slice, on the executors.
 
-    Only a few of them reach Spark's driver. Without rows, the result is all 0.
+    Spark's driver gets one array, whatever the number of rows. Without rows, it is all 0.
     """
-    return rows.rdd.map(lambda row: np.frombuffer(row[0], kind)).treeAggregate(np.zeros(size, kind), combine, combine)
+    width = -(-size // 64)
+
+    def slices(row) -> list[tuple[int, np.ndarray]]:
+        return [(i, np.frombuffer(row[0], kind)[i * width:(i + 1) * width]) for i in range(64)]
+
+    result = np.zeros(size, kind)
+    for i, part in rows.rdd.flatMap(slices).reduceByKey(combine, 64).collect():
+        result[i * width:(i + 1) * width] = part
+    return result
 
 
 def count_words(docs: DataFrame, words_of: Callable[[pa.Array], Words], counters: int) -> np.ndarray:

@@ -30,23 +30,37 @@ from reviewlake.session import scratch_path
 MAGIC = b"TOKBITS1"
 BLOCK = 1 << 16
 #: Bytes of text whose ids go to one file.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 128 << 20
 #: Stands for a missing document id.
 NO_ID = -1 << 63
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
-    """Each id in ``bits`` bits, one after another."""
-    wide = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
-    return np.packbits(wide, bitorder="little").tobytes()
+    """Each id in ``bits`` bits, one after another, lowest bit first."""
+    # 32 ids fill ``bits`` words of 32 bits. Each row holds the same place of all such groups.
+    groups = -(-len(ids) // 32)
+    lanes = np.ascontiguousarray(np.pad(ids, (0, 32 * groups - len(ids))).reshape(groups, 32).T)
+    words = np.zeros((bits + 1, groups), np.uint32)
+    for i, lane in enumerate(lanes):
+        word, shift = divmod(i * bits, 32)
+        words[word] |= lane << np.uint32(shift)
+        if shift + bits > 32:
+            words[word + 1] |= lane >> np.uint32(32 - shift)
+    return words[:bits].T.astype("<u4").tobytes()[:-(-len(ids) * bits // 8)]
 
 
 def unpack_bits(data: bytes, bits: int, count: int) -> np.ndarray:
     """The ``count`` ids that ``pack_bits`` has packed."""
-    narrow = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(-1, bits)
-    wide = np.zeros((count, 32), np.uint8)
-    wide[:, :bits] = narrow
-    return np.packbits(wide, axis=1, bitorder="little").view("<u4").reshape(-1)
+    groups = -(-count // 32)
+    words = np.frombuffer(data.ljust(4 * groups * bits, b"\0"), "<u4").reshape(groups, bits)
+    words = np.ascontiguousarray(words.T, np.uint32)
+    lanes = np.empty((32, groups), np.uint32)
+    for i, lane in enumerate(lanes):
+        word, shift = divmod(i * bits, 32)
+        lane[:] = words[word] >> np.uint32(shift)
+        if shift + bits > 32:
+            lane |= words[word + 1] << np.uint32(32 - shift)
+    return (lanes & np.uint32((1 << bits) - 1)).T.reshape(-1)[:count]
 
 
 class TokenWriter:

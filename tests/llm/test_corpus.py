@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +27,7 @@ from reviewlake.llm import (
     sequence_packing,
     simhash_dedup,
     token_files,
+    tokenizing,
 )
 from reviewlake.llm.tokenizing import TextEncoder
 
@@ -111,6 +113,20 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_a_text_may_mix_all_languages(spark):
+    # Made-up languages, each with letters of its own.
+    kinds = ["ab", "cd", "ef", "gh"]
+    def words(k: str, n: int) -> list[str]:
+        return ["".join(rng.choices(k, k=5)) for _ in range(n)]
+    rng = random.Random(2)
+    docs = table(spark, [], lang="x")
+    for k in kinds:
+        docs = docs.union(table(spark, [" ".join(words(k, 40)) for _ in range(5)], lang=k))
+    model = language_mixture.LanguageModel(language_mixture.count_trigrams(docs))
+    [found] = language_mixture.identify_languages(table(spark, [" ".join(w for k in kinds for w in words(k, 30))]), model).collect()
+    assert set(found.languages) == set(kinds) and all(0.2 < x < 0.3 for x in found.languages.values())
+
+
 def test_top_k_takes_the_highest_and_ties(spark):
     rows = spark.createDataFrame([(float(x),) for x in [5, -3, 7.5, 7.5, 0, 1e9, -1e9]], "score double")
     for k, want in ((0, []), (1, [1e9]), (2, [1e9, 7.5, 7.5]), (4, [1e9, 7.5, 7.5, 5]), (99, [1e9, 7.5, 7.5, 5, 0, -3, -1e9])):
@@ -149,13 +165,16 @@ def test_packing_plan_places_each_piece_once(seed):
     assert len(fill) <= 1.02 * len(rooms) + 1
 
 
+@pytest.mark.parametrize("special", [True, False])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoder_equals_the_tokenizer(texts, name):
-    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    odd = ["a  b", " a", "a ", "a\n\nb", "x\t y", "a \n b", "I'll it's y 's", "<|endoftext|> a<|endoftext|>b", "\n"]
+def test_encoder_equals_the_tokenizer(texts, name, special, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_CHARS", 300)  # words are forgotten on the way
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), special)
+    odd = ["a  b", " a", "a ", "a\n\nb", "x\t y", "a \n b", "I'll it's y 's", "<|endoftext|> a<|endoftext|>b", "\n",
+           "a <|startoftext|> b", "<|ENDOFTEXT|>", "x\t", " ", "é \x85b", "a▁b"]
     sample = [t or "" for t in texts] + odd
+    encoder.encode(sample[:50])
     ids, bounds = encoder.encode(sample)
-    encoder.tokenizer.encode_special_tokens = True
     want = [x.ids for x in encoder.tokenizer.encode_batch(sample, add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
 
@@ -191,8 +210,8 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     values = ["9807915762804490", "4539 1488 0343 6467", "+1 (974) 555-3436", "97.51.17.173", "2024-02-29",
               "1999/12/31", "2023-02-30", "someone.14@mail9.example.com", "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"]
     rows = spark.createDataFrame([(v,) for v in values], "value string").select(
-        "value", pseudonyms.pseudonym(F.col("value"), "key").alias("new")).select(
-        "value", "new", pseudonyms.pseudonym(F.col("new"), "key", undo=True).alias("back")).collect()
+        "value", pseudonyms.pseudonym(F.col("value"), F.lit("key")).alias("new")).select(
+        "value", "new", pseudonyms.pseudonym(F.col("new"), F.lit("key"), undo=True).alias("back")).collect()
     def shape(x):
         return re.sub(r"\d", "9", x)
 
@@ -209,17 +228,33 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
 def test_pseudonymised_texts(spark):
     # Made up for the test: no real person's data.
     texts = ["born 1999-12-31, card 9807915762804495.", "card 9807915762804495", *ODD]
-    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), "key").collect()}
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), pseudonyms.hidden(spark, "key")).collect()}
     assert [rows[i].n_replaced for i in range(3)] == [2, 1, 0]
     assert re.fullmatch(r"born \d{4}-\d\d-\d\d, card (\d{16})\.", rows[0].text)[1] == rows[1].text[5:]
     assert [rows[i + 2].text for i in range(len(ODD))] == ODD
 
 
+def test_long_texts_without_mail_addresses_take_little_time(spark):
+    # Made up for the test: no real person's address.
+    long = ["a" * 1_000_000, "x@" + ".".join(["ab"] * 20_000), "1234 " * 5_000, "." * 100_000, "a@b" * 50_000]
+    docs = table(spark, long)
+    start = time.monotonic()
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, pseudonyms.hidden(spark, "key")).collect()}
+    assert time.monotonic() - start < 60
+    assert [rows[i].text == long[i] for i in range(5)] == [True, False, True, True, True]
+
+
+def test_the_key_is_in_no_plan(spark):
+    found = pseudonyms.pseudonymise(table(spark, ["card 9807915762804495"]), pseudonyms.hidden(spark, "open sesame"))
+    found.collect()
+    assert "sesame" not in found._jdf.queryExecution().toString()
+
+
 def test_only_valid_numbers_get_pseudonyms(spark):
     # Made up for the test: no real person's data.
     card, other = "4539 1488 0343 6467", "9807915762804495"
     texts = ["order 9807915762804490, part 123456789", "card 4539 1488 0343 6468.", f"until 2024 {card} or {other}", f"{card} {card}"]
-    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), "key").collect()}
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(table(spark, texts), pseudonyms.hidden(spark, "key")).collect()}
     assert [rows[i].n_replaced for i in range(4)] == [0, 0, 2, 2]
     assert [rows[i].text for i in range(2)] == texts[:2]
     new = re.fullmatch(r"until 2024 (\d{4} \d{4} \d{4} \d{4}) or (\d{16})", rows[2].text)
@@ -306,6 +341,23 @@ def test_rows_with_missing_or_repeated_ids_are_documents_of_their_own(spark, tmp
     assert sorted(r.text.split("\n")[0] for r in kept) == sorted([own[0], own[2], own[4], own[5], own[5]])
 
 
+def test_stages_judge_rows_that_share_an_id_one_by_one(spark, tmp_path):
+    rng = random.Random(8)
+    copied, own = sentence(rng, 40), sentence(rng, 40)
+    docs = spark.createDataFrame([(3, copied), (7, copied), (7, own), (8, "x y z"), (8, "x y z")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, left.collect())) == [(3, copied), (7, own), (8, "x y z")]
+
+    texts = [" ".join(rng.choices(WORDS[:8], k=300)) for _ in range(60)]
+    texts[40:] = [t.replace(" ", "*** ") for t in texts[40:]]
+    rows = [(i if i < 40 else i - 20, t, "a", 0) for i, t in enumerate(texts)]  # good and bad texts share ids
+    spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.choose_quality(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, _row string, _number int"), str(tmp_path)).collect()
+    assert len(kept) >= 38 and not any("*" in r.text for r in kept)
+    assert kept[0].__fields__ == ["doc_id", "text", "_row", "_number"]
+
+
 def test_simhash_components_equal_brute_force(spark, texts, monkeypatch):
     def value(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that it keeps,
 with the columns of ``docs``; the last one returns where each piece of them goes.
-Documents without a doc_id are neither left out by quality nor as near duplicates.
+Each row is a document, also without a doc_id or with that of another row.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from reviewlake.llm.importance_resampling import good_documents, resample
 from reviewlake.llm.line_dedup import remove_repeated_lines
 from reviewlake.llm.sequence_packing import pack_documents
 from reviewlake.llm.simhash_dedup import near_duplicates
-from reviewlake.llm.tables import with_row_keys
+from reviewlake.llm.tables import free_name, with_row_keys
 from reviewlake.session import scratch_path
 
 
 def choose_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that read like those labelled as good."""
-    chosen = resample(docs, good_documents(spark.read.parquet(f"{tables_dir}/labels.parquet")))
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    """Documents that read like those labelled as good. Rows that share a doc_id are judged one by one."""
+    row = free_name(docs, "_row")
+    rows = with_row_keys(docs, row)
+    chosen = resample(rows, good_documents(spark.read.parquet(f"{tables_dir}/labels.parquet")), key=row)
+    return rows.join(chosen.select(F.col("doc_id").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,17 +35,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least doc_id of each group of near duplicates."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """One document of each group of near duplicates: the one with the least doc_id.
+
+    Rows that share a doc_id are documents of their own; of equal ones, one stays.
+    """
+    row = free_name(docs, "_row")
+    rows = with_row_keys(docs, row)
+    others = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("doc_id != component_id")
+    return rows.join(others.select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    rows = with_row_keys(docs)
-    copies = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"),
+    row = free_name(docs, "_row")
+    rows = with_row_keys(docs, row)
+    copies = find_contamination(rows.select(F.col(row).alias("doc_id"), "text"),
                                 spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return rows.join(copies.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    return rows.join(copies.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

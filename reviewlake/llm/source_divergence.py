@@ -24,7 +24,7 @@ from reviewlake.llm.text_arrays import small_batches
 #: Letters, and all characters beyond ASCII, form terms.
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Stripes that a task holds before it spills them.
-STRIPES = 200_000
+STRIPES = 500_000
 #: What each term's count is raised by, and what shares are counted in.
 SMOOTHING, UNIT = 5, 1_000_000_000
 

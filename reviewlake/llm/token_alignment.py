@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.sentence_pieces import SPACE, piece_encoder
+from reviewlake.llm.sentence_pieces import SPACE, PieceEncoder
 from reviewlake.llm.tables import written
 from reviewlake.llm.text_arrays import small_batches
-from reviewlake.llm.tokenizing import TextEncoder, take_runs
+from reviewlake.llm.tokenizing import REMEMBERED_CHARS, TextEncoder, take_runs
 
 #: Most id pairs whose counts are sent to every task. The counts of all others are joined.
 SENT_PAIRS = 1 << 20
@@ -103,7 +103,9 @@ class TokenizerPair:
     """A byte-level tokenizer file, whose texts follow a space, and a SentencePiece model, which adds that space."""
 
     def __init__(self, tokenizer: str, model: str):
-        self.text, self.pieces = TextEncoder(tokenizer, special=False), piece_encoder(model)
+        self.text, self.pieces = TextEncoder(tokenizer, special=False), PieceEncoder(model)
+        # Both remember the same words, in the room that one encoder has otherwise.
+        self.text.memory.most_chars = self.pieces.memory.most_chars = REMEMBERED_CHARS // 3
         letters, vocabulary = _byte_letters(), self.text.tokenizer.get_vocab()
         library = self.pieces.library
         self.a = _Tokens([bytes(letters.get(c, 0) for c in name) for name in sorted(vocabulary, key=vocabulary.get)])
@@ -152,7 +154,7 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[ends], prepend=0)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 500_000) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 200_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about so many tokens."""
     for batch in batches:
         ends = np.cumsum(pc.list_value_length(batch["a"]).to_numpy(), dtype=np.int64)

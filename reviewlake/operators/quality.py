@@ -182,8 +182,7 @@ def quality_report(reviews: DataFrame, products: DataFrame,
         ("reviews_unique", rows(check_reviews_unique(reviews))),
         ("products_exist", count_orphan_reviews(reviews, products)),
     ]
-    for name in ["common_terms", "common_terms_high_low", "products_count",
-                 "ratings_over_time_avg", "review_length", "reviews_by_location"]:
+    for name in schemas.MARTS:
         parts.append((f"not_null_{name}_product_id",
                       rows(check_not_null(marts[name], "product_id"))))
     counted = [source.select("test", F.col("failures").cast("long").alias("failures"))]

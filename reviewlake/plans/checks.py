@@ -203,11 +203,14 @@ def dashboard_marts(reviews: DataFrame, products: DataFrame,
 
 
 def run_quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The thirteen data tests over the lake tables and the marts built from them."""
+    """Write the six marts, then evaluate the thirteen data tests on the lake tables and what was written."""
     t = Tables(spark, tables_dir)
     reviews, products = t.reviews, t.products
+    folder = scratch_path(spark, "marts")
+    for name, mart in dashboard_marts(reviews, products, t.short_names).items():
+        mart.write.parquet(f"{folder}/{name}")
     return quality.quality_report(reviews, products,
-                                  dashboard_marts(reviews, products, t.short_names))
+                                  {name: spark.read.parquet(f"{folder}/{name}") for name in schemas.MARTS})
 
 
 RUN_QUALITY_TESTS_SQL = """

@@ -26,7 +26,7 @@ from reviewlake.plans.checks import dashboard_marts
 from reviewlake.plans.pages import DEFAULT_RUN, placed_pages, run_pages
 from reviewlake.session import scratch_path
 from reviewlake.sources.pages import parse_pages
-from reviewlake.sources.tables import Lake, Tables, clean_watchlist
+from reviewlake.sources.tables import Lake, Tables, clean_watchlist, path_is_missing
 from reviewlake.sources.zones import Zone
 
 
@@ -76,12 +76,10 @@ def _materialise(df: DataFrame) -> DataFrame:
 def record_progress(ws: Workspace, entries: DataFrame) -> DataFrame:
     """Append ledger entries whose (product_id, date, status) is not recorded yet.
 
-    Entries breaking the ledger's NOT NULL or length limits are not recorded.
-    Returns the rows appended.
+    Entries that break a length limit are recorded too: without them, a product with a long
+    id would never get a baseline, and each run would read all of its pages again. Returns the rows appended.
     """
-    valid, _rejected = quality.split_constraint_violations(
-        entries, schemas.LEDGER_LIMITS, schemas.LEDGER_NOT_NULL)
-    rows = _materialise(merge.new_ledger_rows(valid, ws.lake.read("ledger")))
+    rows = _materialise(merge.new_ledger_rows(entries, ws.lake.read("ledger")))
     ws.lake.append("ledger", rows)
     return rows
 
@@ -108,10 +106,18 @@ class IngestResult:
     ledger_rows: DataFrame
     rejected_cards: DataFrame
     rejected_pages: DataFrame
+    site_counts: DataFrame | None = None  # (product_id, review_count) of the run's page 1
+
+
+def _keep_others(zone: Zone, run: str, rows: DataFrame, products: DataFrame | None) -> DataFrame:
+    """``rows``, with what the run day already holds of products that a partial run leaves alone."""
+    if products is None:
+        return rows
+    return rows.unionByName(_materialise(zone.read_run(run).join(products, "product_id", "left_anti").select(rows.columns)))
 
 
-def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United States"
-                         ) -> IngestResult:
+def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United States",
+                         products: DataFrame | None = None) -> IngestResult:
     """Extract the run's new reviews of every watched product into the raw zone.
 
     Pages are placed by URL (a re-fetch replaces the earlier fetch) and parsed
@@ -119,10 +125,11 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
     since the last load are read up to the first missing or empty page. Cards
     of the chosen country with all fields become raw reviews; incomplete cards
     and unusable page-1s are quarantined. New products and a status-1 ledger
-    entry per product are recorded after the raw zone is written.
+    entry per product are recorded after the raw zone is written. With ``products``,
+    only those (watched ones) are extracted, and the run day keeps its rows of all others.
     """
     ws.lake.init()
-    watched = ws.watched()
+    watched = ws.watched() if products is None else products
     pages = placed_pages(run_pages(ws.pages, run)).join(watched, "product_id", "left_semi")
     parsed = _materialise(parse_pages(
         pages, keep=("page_id", "product_id", "page_no", "run_date", "fetched_at")))
@@ -157,19 +164,24 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
     raw = raw.withColumn("run_date", F.lit(run))
     rejected_cards = incomplete.unionByName(bad_dateline)
 
-    ws.raw.write_run(raw, run)
+    ws.raw.write_run(_keep_others(ws.raw, run, raw, products), run)
     ws.report("rejected_cards", run, rejected_cards)
     ws.report("rejected_pages", run, rejected_pages)
 
     candidates = extraction.header_products(extraction.latest_header_per_product(counted))
     new_products, bad_products = insert_products(ws, candidates)
     ws.report("rejected_products", run, bad_products)
-    ledger_rows = record_progress(ws, plan.select(
+    entries = plan.select(
         "product_id", F.lit(run).alias("date"), F.col("now_count").alias("review_count"),
-        F.lit(schemas.STATUS_RAW).alias("status")))
+        F.lit(schemas.STATUS_RAW).alias("status"))
+    ledger_rows = record_progress(ws, entries)
+    _within, over_limit = quality.split_constraint_violations(
+        entries, schemas.LEDGER_LIMITS, schemas.LEDGER_NOT_NULL)
+    ws.report("ledger_over_limit", run, over_limit)
     return IngestResult(ws.raw.read_run(run), new_products, ledger_rows,
                         ws.read_report("rejected_cards", run),
-                        ws.read_report("rejected_pages", run))
+                        ws.read_report("rejected_pages", run),
+                        plan.select("product_id", F.col("now_count").alias("review_count")))
 
 
 # --- prepare ---------------------------------------------------------------------------
@@ -183,7 +195,7 @@ class PrepareResult:
     missing_products: DataFrame
 
 
-def _clean_batches(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_batches(raw_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) cleaned rows; the batch is read and cleaned once."""
     cleaned = _materialise(cleaning.sanitize_reviews(raw_rows))
     return cleaning.split_unparsed(cleaned)
@@ -198,25 +210,27 @@ def _refuse_rejects(rejected: DataFrame, strict: bool, what: str) -> None:
         raise RejectedRows(f"{what}: some rows would be quarantined; nothing was written")
 
 
-def prepare_raw_batches(ws: Workspace, run: str, strict: bool = False) -> PrepareResult:
+def prepare_raw_batches(ws: Workspace, run: str, strict: bool = False,
+                        products: DataFrame | None = None) -> PrepareResult:
     """Clean each watched product's newest raw batch into the prep zone (run day ``run``).
 
     Every row is cleaned; rows whose rating or date do not parse are
     quarantined (with ``strict``, the job stops before writing anything). The
     row-model violations of the written rows are reported without dropping
     any. Every batch, empty ones included, gets a status-2 ledger entry with
-    the batch's site count.
+    the batch's site count. With ``products``, only those (watched ones) are prepared,
+    and the run day keeps its rows of all others.
     """
-    watched = ws.watched()
+    watched = ws.watched() if products is None else products
     ledger = ws.lake.read("ledger").join(watched, "product_id", "left_semi")
     batches = incremental.latest_of_status(ledger, schemas.STATUS_RAW)
     missing = watched.join(batches, "product_id", "left_anti")
     rows = incremental.select_batches(ws.raw.read(), batches)
-    accepted, rejected = _clean_batches(rows)
+    accepted, rejected = clean_batches(rows)
     _refuse_rejects(rejected, strict, "prepare")
     accepted = accepted.withColumn("run_date", F.lit(run))
 
-    ws.prep.write_run(accepted, run)
+    ws.prep.write_run(_keep_others(ws.prep, run, accepted, products), run)
     written = ws.prep.read_run(run)
     ws.report("validation", run, quality.validate_reviews(written))
     ws.report("rejected_raw", run, rejected)
@@ -239,7 +253,7 @@ def prepare_pending_raw_batches(ws: Workspace, tag: str = "pending") -> PrepareR
                                           schemas.STATUS_PREP)
     pending = _materialise(pending)
     rows = incremental.select_batches(ws.raw.read(), pending)
-    accepted, rejected = _clean_batches(rows)
+    accepted, rejected = clean_batches(rows)
     batches = pending.select("product_id", F.col("date").alias("run_date"))
     others = _materialise(ws.prep.read().join(batches.select("run_date").distinct(), "run_date", "left_semi")
                           .join(batches, ["product_id", "run_date"], "left_anti"))
@@ -263,7 +277,7 @@ class LoadResult:
     missing_products: DataFrame
 
 
-def _insert_reviews(ws: Workspace, rows: DataFrame, by_run_date: bool,
+def insert_reviews(ws: Workspace, rows: DataFrame, by_run_date: bool,
                     strict: bool = False) -> tuple[DataFrame, DataFrame]:
     # The batch is selected from the zone once; accepted and rejected rows both
     # come from that copy.
@@ -275,19 +289,21 @@ def _insert_reviews(ws: Workspace, rows: DataFrame, by_run_date: bool,
     return new, rejected
 
 
-def load_prep_batches(ws: Workspace, run: str, strict: bool = False) -> LoadResult:
+def load_prep_batches(ws: Workspace, run: str, strict: bool = False,
+                      products: DataFrame | None = None) -> LoadResult:
     """Insert each watched product's newest prep batch into the lake, first write wins.
 
     Rows breaking a NOT NULL or length limit are quarantined with the failed
     rules (with ``strict``, the job stops before writing anything instead).
-    Status 3 is recorded per batch after the data is written.
+    Status 3 is recorded per batch after the data is written. With ``products``, only those
+    (watched ones) are loaded.
     """
-    watched = ws.watched()
+    watched = ws.watched() if products is None else products
     ledger = ws.lake.read("ledger").join(watched, "product_id", "left_semi")
     batches = _materialise(incremental.latest_of_status(ledger, schemas.STATUS_PREP))
     missing = watched.join(batches, "product_id", "left_anti")
     rows = incremental.select_batches(ws.prep.read(), batches)
-    new, rejected = _insert_reviews(ws, rows, by_run_date=False, strict=strict)
+    new, rejected = insert_reviews(ws, rows, by_run_date=False, strict=strict)
     ws.report("rejected_prep", run, rejected)
     ws.report("missing_prep_batches", run, missing)
     ledger_rows = record_progress(ws, batches.select(
@@ -306,7 +322,7 @@ def load_pending_prep_batches(ws: Workspace, tag: str = "pending") -> LoadResult
     pending = _materialise(incremental.pending_batches(
         ws.lake.read("ledger"), schemas.STATUS_PREP, schemas.STATUS_LOADED))
     rows = incremental.select_batches(ws.prep.read(), pending)
-    new, rejected = _insert_reviews(ws, rows, by_run_date=True)
+    new, rejected = insert_reviews(ws, rows, by_run_date=True)
     ws.report("rejected_prep", tag, rejected)
     ledger_rows = record_progress(ws, pending.select(
         "product_id", "date", "review_count", F.lit(schemas.STATUS_LOADED).alias("status")))
@@ -404,29 +420,34 @@ def publish_dashboard_marts(ws: Workspace, materialize: bool = False,
     return out
 
 
-def run_quality_tests_on(ws: Workspace) -> DataFrame:
-    reviews, products = ws.lake.read("reviews"), ws.lake.read("products")
-    return quality.quality_report(reviews, products,
-                                  dashboard_marts(reviews, products, ws.short_names))
+def _still_open(ws: Workspace, run: str, status: int) -> DataFrame:
+    """Watched products that have not reached ``status`` on the run day."""
+    reached = ws.lake.read("ledger").where(
+        (F.col("date") == run) & F.col("status").isin(*schemas.STATUSES) & (F.col("status") >= status))
+    return _materialise(ws.watched().join(reached, "product_id", "left_anti"))
 
 
 def daily_run(ws: Workspace, run: str) -> DataFrame:
     """Extract, prepare, load, publish and test one run day; safe to rerun.
 
-    A rerun goes on after the last step that the ledger records for the run day,
-    and leaves what earlier steps wrote as it is. Returns one row per step with
-    the rows it produced, followed by the data tests.
+    Each step takes the watched products for which the ledger doesn't record it on the run
+    day yet, so a rerun does what is missing and leaves the rest as it is. The data tests
+    read the marts as published. Returns one row per step with the rows it produced,
+    followed by the tests.
     """
-    recorded = ws.lake.read("ledger").where(F.col("date") == run).select("status").distinct()
-    done = max((r.status for r in recorded.collect() if r.status in schemas.STATUSES), default=0)
     none = ws.spark.createDataFrame([], "product_id STRING")
-    ingest = ingest_listing_pages(ws, run) if done < schemas.STATUS_RAW else IngestResult(
-        ws.raw.read_run(run), none, none, none, none)
-    prep = prepare_raw_batches(ws, run) if done < schemas.STATUS_PREP else PrepareResult(
-        ws.prep.read_run(run), none, none, none, none)
-    load = load_prep_batches(ws, run) if done < schemas.STATUS_LOADED else LoadResult(none, none, none, none)
-    published = publish_dashboard_marts(ws, materialize=True, prefix=f"run_{run}_")
-    tests = run_quality_tests_on(ws)
+    todo = _still_open(ws, run, schemas.STATUS_RAW)
+    ingest = IngestResult(ws.raw.read_run(run), none, none, none, none) if todo.isEmpty() else (
+        ingest_listing_pages(ws, run, products=todo))
+    todo = _still_open(ws, run, schemas.STATUS_PREP)
+    prep = PrepareResult(ws.prep.read_run(run), none, none, none, none) if todo.isEmpty() else (
+        prepare_raw_batches(ws, run, products=todo))
+    todo = _still_open(ws, run, schemas.STATUS_LOADED)
+    load = LoadResult(none, none, none, none) if todo.isEmpty() else load_prep_batches(ws, run, products=todo)
+    prefix = f"run_{run}_"
+    published = publish_dashboard_marts(ws, materialize=True, prefix=prefix)
+    tests = quality.quality_report(ws.lake.read("reviews"), ws.lake.read("products"),
+                                   {name: ws.spark.table(prefix + name) for name in schemas.MARTS})
     steps = [
         ("extract_raw_reviews", ingest.raw), ("extract_new_products", ingest.new_products),
         ("extract_ledger_rows", ingest.ledger_rows), ("prepare_prep_rows", prep.prep),
@@ -450,7 +471,7 @@ def daily_run(ws: Workspace, run: str) -> DataFrame:
 # Reports a run leaves behind, each with the column that says why a row is there.
 QUARANTINE_REPORTS = [
     ("rejected_pages", "reason"), ("rejected_cards", "reason"),
-    ("rejected_products", "failed_rules"), ("rejected_raw", "reason"),
+    ("rejected_products", "failed_rules"), ("ledger_over_limit", "failed_rules"), ("rejected_raw", "reason"),
     ("validation", "rule"), ("rejected_prep", "failed_rules"),
     ("missing_raw_batches", None), ("missing_prep_batches", None),
 ]
@@ -466,7 +487,9 @@ def quarantine_summary(ws: Workspace, run: str) -> DataFrame:
     for name, why in QUARANTINE_REPORTS:
         try:
             df = ws.read_report(name, run)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             continue
         if why is None:
             reason = F.lit("no_batch")

@@ -78,3 +78,7 @@ PRODUCT_LIMITS = {"product_id": 12, "brand": 200, "title": 200}
 PRODUCT_NOT_NULL = ["product_id", "brand", "title"]
 LEDGER_LIMITS = {"product_id": 12, "date": 8}
 LEDGER_NOT_NULL = ["product_id", "date", "review_count", "status"]
+
+#: The dashboard marts, in the order in which they are published.
+MARTS = ("common_terms", "common_terms_high_low", "products_count",
+         "ratings_over_time_avg", "review_length", "reviews_by_location")

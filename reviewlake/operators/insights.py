@@ -131,3 +131,28 @@ def refetch_failed_pages(page_fetches: DataFrame, watched: DataFrame) -> DataFra
               .rowsBetween(Window.unboundedPreceding, -1))
     return (pages.withColumn("pages_behind", F.coalesce(F.sum("came").over(behind), F.lit(0)))
             .where("came = 0").drop("came"))
+
+
+def ratings_by_option(reviews: DataFrame) -> DataFrame:
+    """(product_id, option, value, n_rated, avg_rating, avg_others): ratings of each variant of a product.
+
+    ``other`` names the options of the reviewed variant, as in ``Capacity: 2 L Color: Red``. An option is a run of
+    letters before a colon, and its value is the text up to the next one. ``avg_others`` is the mean rating
+    of the reviews that name the option, but not this value. Reviews without a rating don't count.
+    """
+    option = r"\p{L}+:"
+    named = F.transform(F.regexp_extract_all("other", F.lit(f"({option})"), 1), lambda o: F.regexp_replace(o, ":$", ""))
+    values = F.transform(F.slice(F.split("other", option), 2, 1_000_000), lambda v: F.regexp_replace(v, r"^\s+|\s+$", ""))
+    pairs = F.filter(F.zip_with(named, values, lambda o, v: F.struct(o.alias("option"), v.alias("value"))),
+                     lambda p: p["value"] != "")
+    # A pair without a value stands for all reviews that name the option.
+    options = F.transform(pairs, lambda p: F.struct(p["option"].alias("option"), F.lit(None).cast("string").alias("value")))
+    totals = (reviews.where("rating is not null and other is not null")
+              .select("product_id", "rating", F.explode(F.array_distinct(F.concat(pairs, options))).alias("pair"))
+              .groupBy("product_id", "pair.option", "pair.value").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    every = totals.where("value is null").select(
+        F.col("product_id").alias("_product"), F.col("option").alias("_option"), F.col("n").alias("_n"), F.col("total").alias("_total"))
+    same = F.col("product_id").eqNullSafe(F.col("_product")) & (F.col("option") == F.col("_option"))
+    return totals.where("value is not null").join(every, same).select(
+        "product_id", "option", "value", F.col("n").alias("n_rated"), (F.col("total") / F.col("n")).alias("avg_rating"),
+        F.expr("try_divide(_total - total, _n - n)").alias("avg_others"))

@@ -198,14 +198,13 @@ def monthly_rating_trend(reviews: DataFrame) -> DataFrame:
 def distinctive_terms(counts: DataFrame, n_products: int, k: int = 10) -> DataFrame:
     """Rank words per product by w_count * ln(N / df), df = products using the word.
 
-    The document frequency is a count over the word's (product, word) rows,
-    so the counts are built once; a word's window holds at most one row per
-    product.
+    The counts are read twice: once for the document frequencies, which are added up before
+    they are shuffled, so a word of all products is no large group.
     """
-    df_word = F.count(F.lit(1)).over(Window.partitionBy("word"))
-    scored = counts.select(
+    frequencies = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = counts.join(frequencies, "word").select(
         "product_id", "word",
-        (F.col("w_count") * F.log(F.lit(float(n_products)) / df_word)).alias("score"))
+        (F.col("w_count") * F.log(F.lit(float(n_products)) / F.col("df"))).alias("score"))
     w = Window.partitionBy("product_id").orderBy(F.desc("score"), F.asc("word"))
     return (scored.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)

@@ -35,17 +35,19 @@ def repair_duplicate_keys(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return snapshot, dropped
 
 
-def new_reviews(incoming: DataFrame, target: DataFrame, by_run_date: bool = True) -> DataFrame:
+def new_reviews(incoming: DataFrame, target: DataFrame, by_run_date: bool = True,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Incoming reviews whose key the target lacks, one row per key.
 
     Of several incoming rows of a key, the earliest ``run_date`` wins (when
     present and ``by_run_date``), then the least row over the eight value columns.
+    ``keep`` names further columns of the winning row to return.
     """
     keyed = incoming.where(F.col("product_id").isNotNull() & F.col("review_id").isNotNull())
     order = list(schemas.REVIEW_VALUE_COLUMNS)
     if by_run_date and "run_date" in incoming.columns:
         order = ["run_date"] + order
-    winners = least_row_per_key(keyed, schemas.REVIEW_KEY, order, schemas.REVIEW_VALUE_COLUMNS)
+    winners = least_row_per_key(keyed, schemas.REVIEW_KEY, order, [*schemas.REVIEW_VALUE_COLUMNS, *keep])
     existing = target.select(*schemas.REVIEW_KEY)
     return winners.join(existing, schemas.REVIEW_KEY, "left_anti")
 

@@ -1,4 +1,4 @@
-"""Catch up after an outage: run every stored run day in order.
+"""Catch up after an outage: run every stored run day in order, or recover what daily runs missed.
 
 Each day is extracted against the site counts of the last load, and loading it sets the
 counts that the next day starts from. So a review is read on the first day whose pages
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.operators import quality
+from reviewlake.operators import extraction, merge, quality
 from reviewlake.plans import jobs
+from reviewlake.plans.pages import page_cards
 
 
 def catch_up_day(ws: jobs.Workspace, run: str) -> DataFrame:
@@ -50,5 +51,28 @@ def catch_up_run_days(ws: jobs.Workspace) -> DataFrame:
     return inserted
 
 
+def recover_missed_reviews(ws: jobs.Workspace, country: str = "United States", tag: str = "recovery") -> DataFrame:
+    """Insert every review of ``country`` on any stored page that the lake lacks, and return them with their run day.
+
+    Daily runs read as many pages as the site's counts ask for, up to the first blocked one, so reviews
+    behind it can be missed. This reads all pages, without counts, watchlist or ledger. A review that several pages
+    show comes from the earliest run day. A second run inserts nothing.
+    """
+    cards = page_cards(ws.pages).checkpoint()
+    raw, incomplete = extraction.cards_to_raw(cards, "page_id", "product_id", "run_date")
+    cleaned, unparsed = jobs.clean_batches(raw.where(F.col("location").contains(country)))
+    accepted, refused = quality.split_constraint_violations(cleaned)
+    for name, rows in (("rejected_cards", incomplete), ("rejected_raw", unparsed), ("rejected_prep", refused)):
+        ws.report(name, tag, rows)
+    new = merge.new_reviews(accepted, ws.lake.read("reviews"), keep=("run_date",)).select(
+        *schemas.REVIEW_COLUMNS, "run_date").checkpoint()
+    ws.lake.append("reviews", new)
+    return new
+
+
+def run_recover_missed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recover_missed_reviews(jobs.Workspace.over_snapshot(spark, tables_dir))
+
+
 def run_catch_up_run_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catch_up_run_days(jobs.Workspace.over_snapshot(spark, tables_dir))

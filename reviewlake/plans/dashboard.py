@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import marts, rolling
+from reviewlake.session import shared_dir
 from reviewlake.sources.tables import Tables
 
 # Terms of a body, in SQL: every maximal run of 4+ word characters, lower-cased.
@@ -223,7 +224,8 @@ FROM r LEFT JOIN w ON r.product_id = w.product_id AND r.d = w.d
 
 def run_distinctive_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     reviews = Tables(spark, tables_dir).reviews
-    return marts.distinctive_terms(marts.term_counts(reviews),
+    shared_dir(spark)
+    return marts.distinctive_terms(marts.term_counts(reviews).checkpoint(),
                                    marts.products_with_terms(reviews), k)
 
 

@@ -117,3 +117,21 @@ SELECT run_date, product_id, page_no, attempts, last_status,
         AND q.page_no > p.page_no AND q.came) AS pages_behind
 FROM pages p WHERE NOT came
 """
+
+
+def run_ratings_by_option(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.ratings_by_option(Tables(spark, tables_dir).reviews)
+
+
+RATINGS_BY_OPTION_SQL = r"""
+WITH rated AS (SELECT row_number() OVER () AS id, product_id, rating, other FROM reviews WHERE rating IS NOT NULL),
+cut AS (SELECT id, product_id, rating, unnest(regexp_extract_all(other, '(\p{L}+):', 1)) AS option,
+               unnest(string_split_regex(other, '\p{L}+:')[2:]) AS text FROM rated),
+pairs AS (SELECT DISTINCT id, product_id, rating, option, regexp_replace(text, '^\s+|\s+$', '', 'g') AS value FROM cut),
+named AS (SELECT * FROM pairs WHERE value <> ''),
+found AS (SELECT product_id, option, value, count(*) AS n_rated, avg(rating) AS avg_rating, list(id) AS ids FROM named GROUP BY ALL)
+SELECT product_id, option, value, n_rated, avg_rating,
+       (SELECT avg(rating) FROM (SELECT DISTINCT id, rating FROM named n
+            WHERE n.product_id IS NOT DISTINCT FROM f.product_id AND n.option = f.option AND NOT list_contains(f.ids, n.id))) AS avg_others
+FROM found f
+"""

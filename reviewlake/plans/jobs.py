@@ -387,6 +387,32 @@ def backfill_missing_products(ws: Workspace, tag: str = "backfill"
     return added, ws.read_report("remaining_orphans", tag)
 
 
+# --- terms mart --------------------------------------------------------------------------
+
+def refresh_terms(ws: Workspace, inserted: DataFrame | None = None) -> DataFrame:
+    """Bring the stored (product_id, word, w_count) up to date after ``inserted`` reviews were loaded.
+
+    Reviews are never changed or removed, so their number tells which of them a stored
+    version covers. If one covers all but the inserted reviews, only those are
+    tokenised; otherwise, as on the first run or after a refresh that was left out, the whole lake is.
+    """
+    total = ws.lake.read("reviews").count()
+    known = total - (0 if inserted is None else inserted.count())
+    folder = f"{ws.root}/marts/term_counts"
+    try:
+        counts = ws.spark.read.parquet(f"{folder}/reviews={known}")
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
+        counts = marts.term_counts(ws.lake.read("reviews"))
+    else:
+        if known == total:
+            return counts
+        counts = marts.merge_term_counts(counts, marts.term_counts(inserted))
+    counts.write.mode("overwrite").parquet(f"{folder}/reviews={total}")
+    return ws.spark.read.parquet(f"{folder}/reviews={total}")
+
+
 # --- publish and test ------------------------------------------------------------------
 
 def publish_dashboard_marts(ws: Workspace, materialize: bool = False,
@@ -567,13 +593,12 @@ def run_quarantine_summary(spark: SparkSession, tables_dir: str,
 def run_refresh_terms_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent-terms mart brought up to date after the pending batches are loaded.
 
-    The mart published before the load is updated with the term counts of the
-    inserted rows only, instead of tokenising the whole lake again.
+    The mart is stored before the load and then takes the inserted rows only, instead
+    of tokenising the whole lake again.
     """
     ws = Workspace.over_snapshot(spark, tables_dir)
-    before = _materialise(marts.term_counts(ws.lake.read("reviews")))
-    loaded = load_pending_prep_batches(ws).inserted
-    counts = marts.merge_term_counts(before, marts.term_counts(loaded))
+    refresh_terms(ws)
+    counts = refresh_terms(ws, load_pending_prep_batches(ws).inserted)
     return marts.with_product(counts, ws.lake.read("products")).select(
         "product_id", "word", "w_count", "brand", "title")
 

@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from reviewlake.operators.insights import rating_change_points
+from reviewlake.operators.insights import rating_change_points, ratings_by_option
 from reviewlake.plans import insights as i
 
 from .conftest import assert_same_rows
@@ -14,6 +14,7 @@ CASES = [
     (i.run_praise_and_complaint_terms, i.PRAISE_AND_COMPLAINT_TERMS_SQL),
     (i.run_review_version_history, i.REVIEW_VERSION_HISTORY_SQL),
     (i.run_refetch_failed_pages, i.REFETCH_FAILED_PAGES_SQL),
+    (i.run_ratings_by_option, i.RATINGS_BY_OPTION_SQL),
 ]
 
 
@@ -44,3 +45,13 @@ def test_change_points_equal_exact_fractions(spark):
     assert {r.product_id: r.change_date for r in got} == want
     even = next(r for r in got if r.product_id == "even")
     assert (even.n_before, even.n_after, even.avg_before, even.avg_after) == (1, 2, 1.0, 3.0)
+
+
+def test_options_of_odd_variant_names(spark):
+    # Made-up variants: a repeated pair, an option named twice, an empty value, and text before the first option.
+    rows = [("p", 5, "Color: Red Size: L"), ("p", 1, "Color: Blue"), ("p", 3, "x Color:  Red Color: Red"), ("p", 2, "Color: Size: L"),
+            ("p", 4, "Color: Blue Color: Red"), ("p", None, "Color: Red"), ("p", 4, None), (None, 2, "Größe: 2:3")]
+    found = ratings_by_option(spark.createDataFrame(rows, "product_id string, rating int, other string")).collect()
+    assert {tuple(r) for r in found} == {
+        ("p", "Color", "Red", 3, 4.0, 1.0), ("p", "Color", "Blue", 2, 2.5, 4.0), ("p", "Size", "L", 2, 3.5, None),
+        (None, "Größe", "2:3", 1, 2.0, None)}

@@ -99,3 +99,31 @@ def test_a_ledger_row_of_another_product_stops_no_step(spark, tmp_path):
     assert {r.product_id for r in ws.lake.read("reviews").collect()} == {"B0A"}
     steps = {r.step: r.rows for r in jobs.daily_run(ws, day).collect()}
     assert (steps["extract_raw_reviews"], steps["load_inserted_reviews"]) == (2, 0)
+
+
+def test_missed_reviews_are_recovered_once(spark, tmp_path):
+    # Made-up pages: the site's count hides a review from the daily run; another page belongs to no product.
+    hidden = listing_page(0, "20240601", "B0A", [2, 1])
+    hidden = (*hidden[:4], hidden[4].replace("2 with reviews", "0 with reviews"))
+    later = listing_page(1, "20240602", "B0A", [3, 2])
+    nowhere = (2, "https://shop.example/", *listing_page(2, "20240602", "B0A", [9])[2:])
+    ws = workspace(spark, tmp_path, [hidden, later, nowhere], [])
+    found = catch_up.recover_missed_reviews(ws).collect()
+    assert sorted((r.review_id, r.run_date) for r in found) == [
+        ("RB0A1", "20240601"), ("RB0A2", "20240601"), ("RB0A3", "20240602")]
+    assert ws.read_report("rejected_prep", "recovery").count() == 1
+    assert catch_up.recover_missed_reviews(ws).count() == 0
+
+
+def test_terms_mart_takes_only_new_reviews(spark, odd):
+    ws = jobs.Workspace.over_snapshot(spark, odd)
+    known = ws.lake.read("reviews").count()
+    # The stored mart says something else than the reviews: it stays, so they are not tokenised again.
+    spark.createDataFrame([("B0X", "marker", 7)], "product_id string, word string, w_count long").write.parquet(
+        f"{ws.root}/marts/term_counts/reviews={known}")
+    new = ws.lake.read("reviews").limit(1).withColumn("body", F.lit("kettle Kettle tea"))
+    product = new.first().product_id
+    ws.lake.append("reviews", new)
+    found = {tuple(r) for r in jobs.refresh_terms(ws, new).select("product_id", "word", "w_count").collect()}
+    assert found == {("B0X", "marker", 7), (product, "kettle", 2)}
+    assert jobs.refresh_terms(ws).count() == 2

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.sentence_pieces import SPACE, PieceEncoder
-from reviewlake.llm.tables import written
+from reviewlake.llm.tables import arrow_batches, written
 from reviewlake.llm.text_arrays import small_batches
 from reviewlake.llm.tokenizing import REMEMBERED_CHARS, TextEncoder, take_runs
 
 #: Most id pairs whose counts are sent to every task. The counts of all others are joined.
 SENT_PAIRS = 1 << 20
+#: Most texts whose lists of ids a task holds at once.
+LISTS = 500
 #: A pair of ids is one number: the first id times this, plus the second.
 FIRST = 1 << 32
 
@@ -224,7 +226,8 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str, groups: str = "
     changes, have no tokens.
     """
     encoded = written(encode_twice(docs, tokenizer, model), "encoded-twice")
-    counts = written(count_links(encoded, tokenizer, model), "link-counts")
+    with arrow_batches(docs.sparkSession, LISTS):
+        counts = written(count_links(encoded, tokenizer, model), "link-counts")
     sent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, SENT_PAIRS))
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -248,7 +251,8 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str, groups: str = "
 
     kinds = [f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *(f"{name} long" for name in names)]
     rows = encoded.mapInArrow(compare, f"{', '.join(kinds)}, groups string, unknown array<long>")
-    rows = written(rows.withColumn("groups", F.expr(groups)).withColumn("_row", F.monotonically_increasing_id()), "aligned")
+    with arrow_batches(docs.sparkSession, LISTS):
+        rows = written(rows.withColumn("groups", F.expr(groups)).withColumn("_row", F.monotonically_increasing_id()), "aligned")
     others = (rows.select("_row", F.explode("unknown").alias("pair")).groupBy("_row", "pair").count().join(counts, "pair")
               .groupBy("_row").agg(F.sum(F.col("count") * F.col("n")).alias("more"),
                                    F.sum(F.when(F.col("best"), F.col("count")).otherwise(0)).alias("more_best")))

@@ -174,3 +174,63 @@ def parse_listing_page(html: str | None) -> tuple[dict[str, str | None], list[di
             # A page the parser cannot finish keeps what was read before the error.
             pass
     return parser.header, parser.cards
+
+
+class _CardSpans(_ListingPageParser):
+    """Also notes where in the page each card begins and ends."""
+
+    def __init__(self, html: str) -> None:
+        super().__init__()
+        self.html = html
+        self.line_starts = [0] + [m.end() for m in re.finditer("\n", html)]
+        self.spans: list[list[int]] = []  # [start, end] of each card, in document order
+
+    def _position(self) -> int:
+        line, column = self.getpos()
+        return self.line_starts[line - 1] + column
+
+    def handle_starttag(self, tag, attrs):
+        super().handle_starttag(tag, attrs)
+        if len(self.cards) > len(self.spans):
+            self.spans.append([self._position(), len(self.html)])
+
+    def handle_endtag(self, tag):
+        were_open = self.open_cards
+        super().handle_endtag(tag)
+        start = self._position()
+        for depth, card in were_open[len(self.open_cards):]:
+            # A card that its own end tag closes holds that tag; one that an outer end tag closes doesn't.
+            own = depth == len(self.stack) + 1
+            self.spans[card["card_pos"] - 1][1] = self.html.find(">", start) + 1 if own else start
+
+
+def cut_cards(html: str, review_ids: set[str]) -> str:
+    """The page without the cards of these reviews; everything else stays as it is.
+
+    A card inside another is kept or cut by its own id: where a page leaves out an end
+    tag, the cards that follow lie inside the unclosed one.
+    """
+    parser = _CardSpans(html)
+    parser.feed(html)
+    parser.finish()
+    kept: list[str] = []
+    at = 0
+    around: list[tuple[int, bool]] = []  # (end, whether it is cut) of the cards around the current place
+
+    def go_to(place: int) -> None:
+        nonlocal at
+        if not (around and around[-1][1]):
+            kept.append(html[at:place])
+        at = place
+
+    for (start, end), card in zip(parser.spans, parser.cards):
+        while around and around[-1][0] <= start:
+            go_to(around[-1][0])
+            around.pop()
+        go_to(start)
+        around.append((end, card["review_id"] in review_ids))
+    while around:
+        go_to(around[-1][0])
+        around.pop()
+    go_to(len(html))
+    return "".join(kept)

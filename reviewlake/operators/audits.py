@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.operators import cleaning, extraction, quality
 from reviewlake.operators.incremental import latest_of_status
 from reviewlake.operators.merge import least_row_per_key
 
@@ -45,3 +46,46 @@ def site_count_reconciliation(watched: DataFrame, ledger: DataFrame,
                     F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
                     (F.col("site_count") - F.coalesce("loaded", F.lit(0)))
                     .cast("long").alias("gap")))
+
+
+# How far a review came before it got lost, nearest to the lake last.
+STAGES = ("page", "raw", "prep")
+
+
+def explain_missing_reviews(cards: DataFrame, raw: DataFrame, prep: DataFrame, reviews: DataFrame,
+                            country: str = cleaning.DEFAULT_COUNTRY) -> DataFrame:
+    """Every review that was seen but isn't in the lake: how far it came, and why it stopped there.
+
+    ``cards`` are the cards of stored pages, with product_id and run_date. ``stage`` is the
+    furthest place that holds the review. ``reason`` is 'waiting' if one of its readings there would
+    pass all steps still ahead, so that a later run can load it; else 'rejected'. Reviews
+    without a product_id or review_id can't be told apart and are left out.
+    """
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return cleaning.sanitize_reviews(rows).withColumn(
+            "passes", F.col("passes") & F.col("rating").isNotNull() & F.col("date").isNotNull() & quality.within_lake_limits())
+
+    complete = cards.withColumn("passes", extraction.card_fault().isNull())
+    on_pages = extraction.raw_fields(complete, "product_id", "run_date", "passes").withColumn(
+        "passes", F.col("passes") & F.col("location").contains(country))
+    sources = zip(STAGES, (cleaned(on_pages), cleaned(raw.withColumn("passes", F.lit(True))),
+                           prep.withColumn("passes", quality.within_lake_limits())))
+    readings = None
+    for stage, rows in sources:
+        rows = rows.select(*schemas.REVIEW_KEY, "run_date", F.lit(stage).alias("stage"),
+                           F.coalesce("passes", F.lit(False)).alias("passes"))
+        readings = rows if readings is None else readings.unionByName(rows)
+
+    # All three stages are summed up in one aggregation, which Spark combines before the shuffle.
+    def at(stage: str, column: str) -> Column:
+        return F.when(F.col("stage") == stage, F.col(column))
+
+    seen = readings.dropna(subset=schemas.REVIEW_KEY).groupBy(*schemas.REVIEW_KEY).agg(*[
+        F.struct(F.lit(stage).alias("stage"),
+                 F.when(F.max(at(stage, "passes")), "waiting").otherwise("rejected").alias("reason"),
+                 F.count(at(stage, "stage")).alias("n_readings"),
+                 F.max(at(stage, "run_date")).alias("last_seen")).alias(stage)
+        for stage in STAGES])
+    furthest = F.coalesce(*[F.when(F.col(stage)["n_readings"] > 0, F.col(stage)) for stage in reversed(STAGES)])
+    return (seen.join(reviews.select(*schemas.REVIEW_KEY), schemas.REVIEW_KEY, "left_anti")
+            .select(*schemas.REVIEW_KEY, furthest.alias("_f")).select(*schemas.REVIEW_KEY, "_f.*"))

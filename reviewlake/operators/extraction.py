@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import (
@@ -24,29 +24,36 @@ def explode_review_cards(parsed: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "_c.*"))
 
 
-def cards_to_raw(cards: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
-    """(raw reviews, rejected cards) from exploded cards.
-
-    A card gives a raw review of ten strings when its id, name, rating, title
-    and body are present and its dateline splits on ' on ' into exactly two
-    parts; ``other`` and ``verified`` default to ''. Rejected cards keep their
-    fields and carry the ``reason`` (the first missing field, or 'dateline').
-    """
-    parts = split_dateline("dateline")
+def card_fault() -> Column:
+    """Why a card gives no raw review: its first missing field, or its dateline; NULL for a complete card."""
     missing = None
     for f in REQUIRED_CARD_FIELDS:
         cond = F.col(f).isNull()
         missing = (F.when(cond, F.lit(f"missing_{f}")) if missing is None
                    else missing.when(cond, F.lit(f"missing_{f}")))
-    reason = missing.when(parts.isNull(), F.lit("dateline_not_two_parts"))
-    tagged = cards.withColumn("reason", reason)
-    good = tagged.where(F.col("reason").isNull()).withColumn("_parts", parts)
-    raw = good.select(
+    return missing.when(split_dateline("dateline").isNull(), F.lit("dateline_not_two_parts"))
+
+
+def raw_fields(cards: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and each card's fields as a raw review holds them, complete or not."""
+    return cards.withColumn("_parts", split_dateline("dateline")).select(
         *keep, "review_id", "name", "rating", "title",
         F.col("_parts")[0].alias("location"), F.col("_parts")[1].alias("date"),
         F.coalesce("other", F.lit("")).alias("other"),
         F.coalesce("verified", F.lit("")).alias("verified"),
         "body")
+
+
+def cards_to_raw(cards: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """(raw reviews, rejected cards) from exploded cards.
+
+    A card gives a raw review of ten strings when its id, name, rating, title
+    and body are present and its dateline splits on ' on ' into exactly two
+    parts; ``other`` and ``verified`` default to ''. Rejected cards keep their
+    fields and carry the ``reason`` (the first missing field, or 'dateline').
+    """
+    tagged = cards.withColumn("reason", card_fault())
+    raw = raw_fields(tagged.where(F.col("reason").isNull()), *keep)
     rejected = tagged.where(F.col("reason").isNotNull())
     return raw, rejected
 

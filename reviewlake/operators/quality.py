@@ -109,6 +109,11 @@ def check_table_constraints(df: DataFrame, keep: Iterable[str] = (
             .select(*keep, "_v.column_name", "_v.rule"))
 
 
+def within_lake_limits() -> Column:
+    """Whether a review row keeps every NOT NULL and length limit of the lake's reviews table."""
+    return F.size(_constraint_failures(schemas.REVIEW_COLUMNS)) == 0
+
+
 def split_constraint_violations(df: DataFrame, limits: dict[str, int] | None = None,
                                 not_null: list[str] | None = None
                                 ) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import classifier, components, similarity, sketches
+from reviewlake.operators import classifier, components, similarity, sketches, themes
 from reviewlake.sources.tables import Tables
 
 
@@ -46,3 +46,7 @@ def run_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = classifier.train_rating_model(t.reviews)
     return classifier.score_high_rating(model, t.prep_reviews,
                                         "product_id", "review_id", "run_date")
+
+
+def run_review_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return themes.review_themes(Tables(spark, tables_dir).reviews)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas
 from reviewlake.operators import audits, cleaning, marts, merge, quality, rolling
+from reviewlake.plans.pages import page_cards
 from reviewlake.session import scratch_path
 from reviewlake.sources.tables import Tables
 
@@ -167,6 +168,11 @@ WHERE rn = 1
 """
 
 
+def run_explain_missing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audits.explain_missing_reviews(page_cards(t.review_pages), t.raw_reviews, t.prep_reviews, t.reviews)
+
+
 def run_review_edits_ignored(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audits.review_edits_ignored(t.prep_reviews, t.reviews)

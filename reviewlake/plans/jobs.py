@@ -153,8 +153,8 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
                                 F.size("cards").cast("int").alias("n_cards"))
     kept = incremental.pages_until_empty(requests, card_counts)
 
-    cards = _materialise(extraction.explode_review_cards(
-        parsed.join(kept.select("page_id"), "page_id", "left_semi"), "page_id", "product_id"))
+    cards = _materialise(ws.lake.without_erased(extraction.explode_review_cards(
+        parsed.join(kept.select("page_id"), "page_id", "left_semi"), "page_id", "product_id")))
     dated = cards.where(split_dateline("dateline").isNotNull())
     bad_dateline = (cards.where(split_dateline("dateline").isNull())
                     .withColumn("reason", F.lit("dateline_not_two_parts")))
@@ -281,7 +281,7 @@ def insert_reviews(ws: Workspace, rows: DataFrame, by_run_date: bool,
                     strict: bool = False) -> tuple[DataFrame, DataFrame]:
     # The batch is selected from the zone once; accepted and rejected rows both
     # come from that copy.
-    accepted, rejected = quality.split_constraint_violations(_materialise(rows))
+    accepted, rejected = quality.split_constraint_violations(_materialise(ws.lake.without_erased(rows)))
     _refuse_rejects(rejected, strict, "load")
     new = _materialise(merge.new_reviews(accepted, ws.lake.read("reviews"), by_run_date)
                        .select(*schemas.REVIEW_COLUMNS))
@@ -332,7 +332,7 @@ def load_pending_prep_batches(ws: Workspace, tag: str = "pending") -> LoadResult
 
 def insert_if_absent_reviews(ws: Workspace, rows: DataFrame) -> DataFrame:
     """Merge prep rows into the lake reviews: keys the lake lacks, earliest run day first."""
-    new = _materialise(merge.new_reviews(rows, ws.lake.read("reviews"), by_run_date=True)
+    new = _materialise(merge.new_reviews(ws.lake.without_erased(rows), ws.lake.read("reviews"), by_run_date=True)
                        .select(*schemas.REVIEW_COLUMNS))
     ws.lake.append("reviews", new)
     return new

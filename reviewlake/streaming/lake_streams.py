@@ -91,7 +91,7 @@ def raw_to_lake_handler(lake: Lake, quarantine: str) -> Callable[[DataFrame, int
                         *schemas.REVIEW_COLUMNS, "run_date",
                         F.array_join("failed_rules", ",").alias("reason"))))
         rejected.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        new = merge.new_reviews(accepted, lake.read("reviews"), by_run_date=True)
+        new = merge.new_reviews(lake.without_erased(accepted), lake.read("reviews"), by_run_date=True)
         lake.append("reviews", new.select(*schemas.REVIEW_COLUMNS))
     return handle
 
@@ -101,7 +101,7 @@ def prep_to_lake_handler(lake: Lake, quarantine: str) -> Callable[[DataFrame, in
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = quality.split_constraint_violations(batch)
         rejected.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        new = merge.new_reviews(accepted, lake.read("reviews"), by_run_date=True)
+        new = merge.new_reviews(lake.without_erased(accepted), lake.read("reviews"), by_run_date=True)
         lake.append("reviews", new.select(*schemas.REVIEW_COLUMNS))
     return handle
 

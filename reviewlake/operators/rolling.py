@@ -3,8 +3,8 @@
 A window partitioned by product alone sends each product to one task, so a
 product holding a third of all reviews would sort a third of the data in one
 place. The day-based average windows over per-(product, day) totals; the
-row-based average windows over blocks of positions within a product, with a
-small overlap between blocks, which spreads every product over all partitions.
+row-based average windows over blocks of positions in the order of product and
+time, with a small overlap between blocks.
 """
 
 from __future__ import annotations
@@ -14,66 +14,30 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import day_of, day_timestamp
 from reviewlake.operators.marts import label_products, with_product
-
-
-# Sort key for a missing day: after every real day number.
-_NO_DAY = 2**31 - 1
-
-
-def _rows_before_day(day_counts: DataFrame) -> DataFrame:
-    """Rows of all earlier days of the same product, per (product, day).
-
-    A product has at most a few thousand days, so this product-partitioned
-    window stays small however many reviews the product has.
-    """
-    before = (Window.partitionBy("_pk", "_pn").orderBy("_dk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return day_counts.select(
-        "_pk", "_pn", "_dk",
-        F.coalesce(F.sum("n_day").over(before), F.lit(0)).alias("_rows_before"))
-
+from reviewlake.operators.ordering import with_position
 
 def trailing_rows_avg(rows: DataFrame, frame: int = 31, order_col: str = "date",
                       block_rows: int = 1 << 16) -> DataFrame:
     """Add ``avg_rating``: mean non-NULL rating of each row and the ``frame - 1`` rows
-    before it in its product, ordered by the day in ``order_col`` (a DATE or a
-    midnight timestamp), then review_id, then rating (NULLs last).
+    before it in its product, ordered by ``order_col``, then review_id, then rating (NULLs last).
 
     Equivalent to ``avg(rating) OVER (PARTITION BY product_id ORDER BY ... ROWS
-    BETWEEN frame-1 PRECEDING AND CURRENT ROW)``, without sending a product to
-    one task: each row gets its position in its product (rows of earlier days
-    plus its rank within its day), positions are cut into blocks of
-    ``block_rows``, and the last ``frame - 1`` rows of a block are also copied
-    into the next block. The window then runs per (product, block).
-
-    Products and days are keyed without NULLs (a NULL product by a flag, a
-    missing day by a number after every real day), so the rank within a day
-    and the lookup of the earlier days' totals share one partitioning: only
-    the per-day totals move for that join.
+    BETWEEN frame-1 PRECEDING AND CURRENT ROW)``, without sending a product, or one day of
+    it, to one task: all rows get their position in the order of product and time,
+    positions are cut into blocks of ``block_rows``, and the last ``frame - 1`` rows of a
+    block are also copied into the next one. The window then runs per (product, block).
     """
     if block_rows < frame - 1:
         raise ValueError("block_rows must be at least frame - 1")
-    keyed = rows.select(
-        "*",
-        F.coalesce(F.col("product_id"), F.lit("")).alias("_pk"),
-        F.col("product_id").isNull().alias("_pn"),
-        F.coalesce(F.unix_date(F.col(order_col).cast("date")), F.lit(_NO_DAY)).alias("_dk"))
-    day_counts = keyed.groupBy("_pk", "_pn", "_dk").agg(F.count(F.lit(1)).alias("n_day"))
-    prefix = _rows_before_day(day_counts)
-    in_day = (Window.partitionBy("_pk", "_pn", "_dk")
-              .orderBy(F.col("review_id").asc_nulls_last(), F.col("rating").asc_nulls_last()))
-    ranked = keyed.select("*", F.row_number().over(in_day).alias("_rn"))
-    pos = F.col("_rows_before") + F.col("_rn") - 1          # 0-based position
-    block = F.floor(pos / block_rows)
-    in_halo = (pos % block_rows) >= (block_rows - (frame - 1))
+    order = [F.col("product_id").asc_nulls_last(), F.col(order_col).asc_nulls_last(),
+             F.col("review_id").asc_nulls_last(), F.col("rating").asc_nulls_last()]
+    block = F.floor(F.col("_pos") / block_rows)
+    in_halo = (F.col("_pos") % block_rows) >= (block_rows - (frame - 1))
     blocks = F.when(in_halo, F.array(block, block + 1)).otherwise(F.array(block))
-    placed = ranked.join(prefix, ["_pk", "_pn", "_dk"], "inner").select(
-        *rows.columns, "_pk", "_pn", pos.alias("_pos"), block.alias("_own"),
-        F.explode(blocks).alias("_blk"))
-    w = (Window.partitionBy("_pk", "_pn", "_blk").orderBy("_pos")
+    placed = with_position(rows, order, "_pos").select("*", block.alias("_own"), F.explode(blocks).alias("_blk"))
+    w = (Window.partitionBy("product_id", "_blk").orderBy("_pos")
          .rowsBetween(-(frame - 1), Window.currentRow))
-    return (placed.select(*rows.columns, "_own", "_blk",
-                          F.avg("rating").over(w).alias("avg_rating"))
+    return (placed.withColumn("avg_rating", F.avg("rating").over(w))
             .where(F.col("_own") == F.col("_blk"))
             .select(*rows.columns, "avg_rating"))
 

@@ -42,8 +42,9 @@ def erase_reviews(ws: Workspace, requests: DataFrame, root: str) -> Workspace:
     erasures, and all of its extractions and loads leave these reviews out.
     """
     lake = Lake(ws.spark, f"{root}/lake")
-    ids = requests.select("review_id").dropna().unionByName(ws.lake.erased()).distinct()
-    ids.write.parquet(lake.path("erased_reviews"))
+    ids, earlier = requests.select("review_id").dropna(), ws.lake.erased()
+    ids = ids if earlier is None else ids.unionByName(earlier)
+    ids.distinct().write.parquet(lake.path("erased_reviews"))
 
     erase_cards(ws.pages, lake.erased()).write.parquet(f"{root}/pages")
     new = Workspace(ws.spark, root, lake, Zone(ws.spark, f"{root}/raw", "raw"), Zone(ws.spark, f"{root}/prep", "prep"),

@@ -18,6 +18,7 @@ from reviewlake import schemas
 from reviewlake.plans.checks import SANITIZE_RAW_REVIEWS_SQL
 from reviewlake.plans.jobs import Workspace, ingest_listing_pages
 from reviewlake.session import scratch_path
+from reviewlake.sources.pages import parse_pages
 from reviewlake.sources.tables import SNAPSHOT_SCHEMAS, Tables
 from reviewlake.streaming import lake_streams as ls
 
@@ -67,16 +68,17 @@ def run_stream_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extraction as listing pages arrive.
 
-    Arriving pages are stored first. Then each run day that got new ones is
-    ingested, in order, from all of its stored pages.
+    Arriving pages are parsed once, and their cards are stored. Then each run day that got new
+    ones is ingested, in order, from all of its stored cards.
 
     Returns the raw zone rows the stream landed.
     """
     ws = Workspace.over_snapshot(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{ws.root}/pages/batch={batch_id}")
-        stored = (spark.read.schema(StructType(batch.schema.fields).add("batch", "long")).parquet(f"{ws.root}/pages")
+        parsed = parse_pages(batch, keep=("page_id", "url", "run_date", "fetched_at"))
+        parsed.write.mode("overwrite").parquet(f"{ws.root}/parsed_pages/batch={batch_id}")
+        stored = (spark.read.schema(StructType(parsed.schema.fields).add("batch", "long")).parquet(f"{ws.root}/parsed_pages")
                   .where(F.col("batch") <= batch_id))
         # One row per run day present in the micro-batch: a handful of dates.
         days = sorted(r.run_date for r in stored.where(F.col("batch") == batch_id)

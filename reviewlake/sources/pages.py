@@ -66,9 +66,12 @@ def _parse_batches(keep: tuple[str, ...], schema: pa.Schema):
 def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """The ``keep`` columns plus (product_title, byline, count_text, cards) of each page.
 
-    ``pages`` needs ``html`` and the ``keep`` columns; only those are read.
+    ``pages`` needs ``html`` and the ``keep`` columns; only those are read. Pages that were
+    stored with these fields instead of their HTML aren't parsed again.
     """
     keep = tuple(keep)
+    if "cards" in pages.columns:
+        return pages.select(*keep, *HEADER_FIELDS, "cards")
     fields = [pages.schema[c] for c in keep]
     out = T.StructType(fields + [T.StructField(f, T.StringType()) for f in HEADER_FIELDS]
                        + [T.StructField("cards", T.ArrayType(CARD_TYPE))])

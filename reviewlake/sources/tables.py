@@ -142,19 +142,19 @@ class Lake:
              .write.mode("ignore").parquet(self.path(name)))
         return self
 
-    def erased(self) -> DataFrame:
-        """(review_id) of every review erased at its author's request."""
+    def erased(self) -> DataFrame | None:
+        """(review_id) of every review erased at its author's request; None before the first erasure."""
         try:
             return self.spark.read.schema("review_id STRING").parquet(self.path("erased_reviews"))
         except AnalysisException as error:
             if not path_is_missing(error):
                 raise
-            # No review was erased yet.
-            return self.spark.createDataFrame([], "review_id STRING")
+            return None
 
     def without_erased(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those of erased reviews; rows without a review_id stay."""
-        return rows.join(self.erased(), "review_id", "left_anti").select(*rows.columns)
+        erased = self.erased()
+        return rows if erased is None else rows.join(erased, "review_id", "left_anti").select(*rows.columns)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows (in the table's column order) to a lake table."""

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import day_timestamp
+from reviewlake.operators.ordering import with_position
 from reviewlake.operators.rolling import trailing_rows_avg
 
 from .conftest import rows_of
@@ -42,3 +43,19 @@ def test_first_rows_of_a_product(spark):
 def test_block_smaller_than_frame_is_refused(spark, odd):
     with pytest.raises(ValueError):
         trailing_rows_avg(_rows(spark, odd), frame=31, block_rows=10)
+
+
+def test_undated_reviews_of_a_product_are_spread(spark):
+    # Made-up reviews of one product, all without a date.
+    rows = spark.range(0, 40_000, 1, 4).selectExpr(
+        "cast(null AS timestamp_ntz) AS date", "'B1' AS product_id", "lpad(id, 6, '0') AS review_id", "cast(id % 5 + 1 AS int) AS rating")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark would merge parts as small as these
+    spark.conf.set(merging, "false")
+    try:
+        placed = with_position(rows, [F.col("product_id"), F.col("date"), F.col("review_id")])
+        sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+        averages = {r.review_id: r.avg_rating for r in trailing_rows_avg(rows, frame=5, block_rows=1000).collect()}
+    finally:
+        spark.conf.unset(merging)
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+    assert len(averages) == 40_000 and all(averages[f"{i:06}"] == 3.0 for i in range(4, 40_000))

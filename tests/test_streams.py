@@ -74,3 +74,22 @@ def test_page_stream_lands_what_the_batch_extraction_lands(spark, sf01):
     for day in (days[0], days[-1]):
         batch = jobs.run_ingest_listing_pages(spark, sf01, run=day)
         assert rows_of(streamed.where(streamed.run_date == day)) == rows_of(batch)
+
+
+def test_stored_cards_are_not_parsed_again(spark, sf001):
+    from reviewlake.plans import jobs
+    from reviewlake.plans.pages import placed_pages
+    from reviewlake.sources.pages import parse_pages
+    from reviewlake.sources.tables import Tables
+
+    from .conftest import rows_of
+    pages = Tables(spark, sf001).review_pages
+    stored = parse_pages(pages, keep=("page_id", "url", "run_date", "fetched_at")).checkpoint()
+    again = parse_pages(placed_pages(stored), keep=("page_id", "product_id", "page_no"))
+    assert "MapInArrow" not in again._jdf.queryExecution().toString()
+    assert rows_of(again) == rows_of(parse_pages(placed_pages(pages), keep=("page_id", "product_id", "page_no")))
+    ws = jobs.Workspace.over_snapshot(spark, sf001)
+    usual = jobs.ingest_listing_pages(ws, "20240701").raw
+    ws = jobs.Workspace.over_snapshot(spark, sf001)
+    ws.pages = stored
+    assert rows_of(jobs.ingest_listing_pages(ws, "20240701").raw) == rows_of(usual)

@@ -33,7 +33,7 @@ def telling_words(weights: np.ndarray, vocabulary: list[str], n: int) -> list[li
 
 
 def review_themes(reviews: DataFrame, n_themes: int = 8, vocabulary_size: int = 20_000, max_share: float = 0.5,
-                  words_per_theme: int = 8, iterations: int = 20, seed: int = 1) -> DataFrame:
+                  words_per_theme: int = 8, iterations: int = 8, seed: int = 1) -> DataFrame:
     """Each product's reviews per theme: (product_id, theme, words, n_reviews, share, avg_rating).
 
     A review belongs to the theme that most of its words speak for. Reviews without a word of the

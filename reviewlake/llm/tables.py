@@ -8,18 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.session import scratch_path
-
-
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as a table in the session's shared folder and read it back.
-
-    What follows starts from the table, also after an executor is lost, and reads
-    only the columns it needs.
-    """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from reviewlake.session import written
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -128,6 +129,28 @@ def test_near_duplicates_find_planted_copies(spark):
     assert ("R1", "R4") not in got and len(got) == 3
 
 
+def test_near_duplicates_miss_no_pair_at_the_threshold(spark):
+    from reviewlake.operators.similarity import near_duplicate_pairs
+    # Made-up bodies of 20 to 380 words: every two of a size share exactly nine tenths of their different words.
+    bodies, want = [], set()
+    for i in range(800):
+        part = 1 + (i % 20 if i % 10 == 0 else i % 2)
+        shared = [f"w{i}_{j}" for j in range(18 * part)]
+        own = [[f"{side}{i}_{j}" for j in range(part)] for side in ("left", "right")]
+        bodies += [("p", f"R{i}{side}", " ".join(shared + own[side == "b"])) for side in "ab"]
+        want.add((f"R{i}a", f"R{i}b"))
+    found = near_duplicate_pairs(spark.createDataFrame(bodies, "product_id string, review_id string, body string"),
+                                 min_terms=19).collect()
+    assert {(r.review_id_a, r.review_id_b) for r in found} == want and {r.similarity for r in found} == {0.9}
+
+
+def test_reviews_of_the_same_common_words_are_not_compared(spark):
+    from reviewlake.operators.similarity import candidate_pairs
+    pick = random.Random(3)
+    sets = [(str(i).encode(), " ".join(sorted(pick.sample([f"word{j}" for j in range(60)], 30)))) for i in range(3000)]
+    assert candidate_pairs(spark.createDataFrame(sets, "_sid binary, terms string"), 0.9).count() < 10
+
+
 def _brute_clusters(rows):
     parent = {}
 

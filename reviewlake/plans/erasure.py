@@ -8,22 +8,29 @@ some days into one erasure, since each one costs a full copy.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlake.functions.html import cut_cards
 from reviewlake.plans.jobs import Workspace
 from reviewlake.plans.pages import page_cards
+from reviewlake.sources.pages import PAGES_PER_BATCH
 from reviewlake.sources.tables import SNAPSHOT_SCHEMAS, Lake
 from reviewlake.sources.zones import Zone
 
 
-@F.pandas_udf(T.StringType())
-def _without_cards(html: pd.Series, review_ids: pd.Series) -> pd.Series:
-    return pd.Series([page if ids is None else cut_cards(page, set(ids)) for page, ids in zip(html, review_ids)],
-                     dtype=object)
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages without the cards named in ``_ids``, a few at a time, so that a worker never holds many copies of them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_PER_BATCH):
+            part = batch.slice(start, PAGES_PER_BATCH)
+            html = [page if ids is None else cut_cards(page, set(ids))
+                    for page, ids in zip(part.column("html").to_pylist(), part.column("_ids").to_pylist())]
+            columns = {c: part.column(c) for c in part.schema.names if c != "_ids"}
+            yield pa.RecordBatch.from_pydict(columns | {"html": pa.array(html, columns["html"].type)})
 
 
 def erase_cards(pages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def erase_cards(pages: DataFrame, requests: DataFrame) -> DataFrame:
     hit = (page_cards(pages).select("page_id", "review_id").join(requests, "review_id", "left_semi")
            .groupBy(F.col("page_id").alias("_page")).agg(F.collect_set("review_id").alias("_ids")))
     return (pages.join(hit, F.col("page_id").eqNullSafe(F.col("_page")), "left")
-            .withColumn("html", _without_cards("html", "_ids")).select(*pages.columns))
+            .select(*pages.columns, "_ids").mapInArrow(_cut_batches, pages.schema))
 
 
 def erase_reviews(ws: Workspace, requests: DataFrame, root: str) -> Workspace:

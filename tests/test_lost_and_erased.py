@@ -1,10 +1,12 @@
 """Reviews that never reached the lake, and reviews that have to leave it."""
 
+import pyarrow as pa
+
 from reviewlake import schemas
 from reviewlake.functions.html import cut_cards, parse_listing_page
 from reviewlake.operators.audits import explain_missing_reviews
 from reviewlake.plans import catch_up, checks, jobs
-from reviewlake.plans.erasure import erase_reviews, erasure_report
+from reviewlake.plans.erasure import _cut_batches, erase_reviews, erasure_report
 
 from .conftest import rows_of
 from .test_pages import card, page
@@ -107,3 +109,14 @@ def test_erasing_nothing_and_everything(spark, odd, tmp_path):
     raw = ws.raw.read().where("review_id is not null")
     emptied = erase_reviews(ws, raw, f"{tmp_path}/emptied").raw.read()
     assert emptied.where("review_id is not null").isEmpty()
+
+
+def test_cards_are_cut_a_few_pages_at_a_time():
+    # Made-up pages; every second one loses its only card.
+    card = '<div id="R1" data-hook="review">text</div>'
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(600)), "html": [f"<p>{i}</p>{card}" for i in range(600)],
+                                        "_ids": [["R1"] if i % 2 else None for i in range(600)]})
+    parts = list(_cut_batches(iter([pages])))
+    assert max(part.num_rows for part in parts) <= 256
+    assert [row for part in parts for row in part.to_pylist()] == [
+        {"page_id": i, "html": f"<p>{i}</p>{'' if i % 2 else card}"} for i in range(600)]

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.sentence_pieces import SPACE, PieceEncoder
-from reviewlake.llm.tables import arrow_batches, written
+from reviewlake.llm.tables import LISTS
 from reviewlake.llm.text_arrays import small_batches
 from reviewlake.llm.tokenizing import REMEMBERED_CHARS, TextEncoder, take_runs
+from reviewlake.session import arrow_batches, written
 
 #: Most id pairs whose counts are sent to every task. The counts of all others are joined.
 SENT_PAIRS = 1 << 20
-#: Most texts whose lists of ids a task holds at once.
-LISTS = 500
 #: A pair of ids is one number: the first id times this, plus the second.
 FIRST = 1 << 32
 

@@ -131,8 +131,7 @@ def ingest_listing_pages(ws: Workspace, run: str, country: str | None = "United
     ws.lake.init()
     watched = ws.watched() if products is None else products
     pages = placed_pages(run_pages(ws.pages, run)).join(watched, "product_id", "left_semi")
-    parsed = _materialise(parse_pages(
-        pages, keep=("page_id", "product_id", "page_no", "run_date", "fetched_at")))
+    parsed = parse_pages(pages, keep=("page_id", "product_id", "page_no", "run_date", "fetched_at"))
 
     first = parsed.where(F.col("page_no") == 1)
     headers = extraction.product_headers(first, "page_id", "product_id", "run_date",
@@ -346,8 +345,7 @@ def insert_new_products(ws: Workspace, run: str) -> tuple[DataFrame, DataFrame]:
     Returns (products after the insert, headers lacking a title, byline or count).
     """
     first = placed_pages(run_pages(ws.pages, run)).where(F.col("page_no") == 1)
-    parsed = _materialise(parse_pages(first, keep=("page_id", "product_id", "run_date",
-                                                   "fetched_at")))
+    parsed = parse_pages(first, keep=("page_id", "product_id", "run_date", "fetched_at"))
     headers = extraction.product_headers(parsed, "page_id", "product_id", "run_date",
                                          "fetched_at")
     incomplete = (parsed.join(headers.select("page_id"), "page_id", "left_anti")

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reviewlake.functions.html import parse_listing_page
 from reviewlake.operators import incremental
 from reviewlake.plans import jobs
 from reviewlake.plans.jobs import Workspace
+from reviewlake.sources import pages as stored_pages
 from reviewlake.sources.tables import SNAPSHOT_SCHEMAS
 
 URL = "https://shop.example/product-reviews/{pid}/?sortBy=recent&pageNumber={n}"
@@ -191,3 +193,19 @@ def test_page_headers_agree_with_the_products_table(spark, sf01):
     assert matched.count() > 50
     assert matched.where("review_count IS NULL OR brand IS NULL").count() == 0
     assert p.run_product_header_drift(spark, sf01).count() == 0
+
+
+def test_the_parser_gets_few_pages_at_once(spark, monkeypatch):
+    def count_rows(keep, schema):
+        def count(batches):
+            for batch in batches:
+                n = batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([str(n)] * n), *(pa.nulls(n, f.type) for f in list(schema)[2:])], schema=schema)
+        return count
+
+    monkeypatch.setattr(stored_pages, "_parse_batches", count_rows)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = stored_pages.parse_pages(spark.range(0, 600, 1, 1).selectExpr("id AS page_id", "'' AS html")).collect()
+    assert len(found) == 600 and {int(r.product_title) for r in found} == {256, 600 - 2 * 256}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

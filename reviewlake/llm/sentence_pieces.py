@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from reviewlake.llm.tables import LISTS
 from reviewlake.llm.text_arrays import small_batches
 from reviewlake.llm.tokenizing import WordMemory, spaced, words_after_space
+from reviewlake.session import arrow_batches, written
 
 #: Stands for a space in normalised texts.
 SPACE = "▁"
@@ -197,6 +199,9 @@ def round_trip_pieces(spark, tables_dir: str) -> DataFrame:
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = decode_documents(encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), model), model)
-    return rows.select(
+    digests = rows.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"), F.element_at("ends", -1).cast("long").alias("n_bytes"))
+    # A text has many ids, so few texts at once go from one worker to the other.
+    with arrow_batches(spark, LISTS):
+        return written(digests, "pieces")

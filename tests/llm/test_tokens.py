@@ -9,8 +9,10 @@ from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2, sentencepiece_pb2
 from tokenizers import Tokenizer
 
@@ -65,6 +67,20 @@ def test_documents_as_pieces_and_back(spark, texts):
         assert rows[i].ends[-1] == len((text or "").encode())
 
 
+def test_few_lists_of_ids_are_decoded_at_once(spark, tmp_path, monkeypatch):
+    def count_rows(rows, model):
+        def count(batches):
+            for batch in batches:
+                yield batch.append_column("text", pa.array([str(batch.num_rows)] * batch.num_rows))
+        return rows.mapInArrow(count, StructType([*rows.schema, StructField("text", StringType())]))
+
+    monkeypatch.setattr(sentence_pieces, "decode_documents", count_rows)
+    table(spark, ["some text"] * 1200).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sentence_pieces.round_trip_pieces(spark, str(tmp_path)).collect()
+    few = {sha256(str(n).encode()).hexdigest() for n in range(1, 501)}
+    assert len(found) == 1200 and {r.decoded_sha256 for r in found} <= few
+
+
 @pytest.mark.parametrize("sizes", [(0, 0), (1, 1), (5, 90), (300, 7), (200, 200)])
 def test_galloping_alignment_finds_all_overlaps(sizes):
     rng = np.random.default_rng(sum(sizes))

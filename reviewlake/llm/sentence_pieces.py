@@ -118,11 +118,19 @@ class PieceEncoder:
         taken = np.diff([0, *starts[1:], at] if starts else []).tolist()
         return b"".join(parts).decode(), taken, [*map(len, parts)]
 
-    def _cut(self, texts: list[str], taken: np.ndarray, made: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Ids of normalised texts, and how many bytes of the source each piece covers."""
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of normalised texts, one after another, and how many each has."""
         found = self.inner.encode(texts, num_threads=1)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, one after another, and how many each has, if ``by_word`` holds."""
+        return self._ids([spaced(w).replace(" ", SPACE) for w in words])
+
+    def _cut(self, texts: list[str], taken: np.ndarray, made: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Ids of normalised texts, and how many bytes of the source each piece covers."""
+        ids, sizes = self._ids(texts)
         # A piece that ends within a replacement covers nothing of it; the piece that ends it covers it all.
         whole = np.searchsorted(np.cumsum(made), np.cumsum(self.sizes[ids]), "right")
         ends = np.append(0, np.cumsum(taken))[whole]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from reviewlake.llm.sentence_pieces import SPACE, PieceEncoder
 from reviewlake.llm.tables import LISTS
 from reviewlake.llm.text_arrays import small_batches
-from reviewlake.llm.tokenizing import REMEMBERED_CHARS, TextEncoder, take_runs
+from reviewlake.llm.tokenizing import REMEMBERED_CHARS, TextEncoder, WordMemory, take_runs, words_after_space
 from reviewlake.session import arrow_batches, written
 
 #: Most id pairs whose counts are sent to every task. The counts of all others are joined.
@@ -36,24 +37,17 @@ def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For each value of ``short``, the place of the first value of ``long`` that isn't less.
 
     Both ascend, and ``long`` reaches as far as ``short``. Every 16th value is located
-    first, and the search for those that follow it starts from there.
+    first, and the search for those that follow it starts from there. All values take their steps together.
     """
     low = np.zeros(len(short), np.int64)
     if len(short) > 16:
         low = np.repeat(gallop(short[::16], long), 16)[:len(short)]
-    high, step, left = low.copy(), 1, np.arange(len(short))
-    while len(left):
-        left = left[long[high[left]] < short[left]]
-        low[left] = high[left] + 1
-        high[left] = np.minimum(high[left] + step, len(long) - 1)
+    step, last = 1, len(long) - 1
+    while (less := long[np.minimum(low + step - 1, last)] < short).any():
+        low += less * step
         step *= 2
-    left = np.flatnonzero(low < high)
-    while len(left):
-        middle = (low[left] + high[left]) // 2
-        less = long[middle] < short[left]
-        low[left[less]] = middle[less] + 1
-        high[left[~less]] = middle[~less]
-        left = left[low[left] < high[left]]
+    while step := step // 2:
+        low += (long[np.minimum(low + step - 1, last)] < short) * step
     return low
 
 
@@ -105,8 +99,8 @@ class TokenizerPair:
 
     def __init__(self, tokenizer: str, model: str):
         self.text, self.pieces = TextEncoder(tokenizer, special=False), PieceEncoder(model)
-        # Both remember the same words, in the room that one encoder has otherwise.
-        self.text.memory.most_chars = self.pieces.memory.most_chars = REMEMBERED_CHARS // 3
+        # One memory holds the ids of both. Their number leaves room for half the words only.
+        self.memory = WordMemory(self.learn, REMEMBERED_CHARS // 2) if self.pieces.by_word else None
         letters, vocabulary = _byte_letters(), self.text.tokenizer.get_vocab()
         library = self.pieces.library
         self.a = _Tokens([bytes(letters.get(c, 0) for c in name) for name in sorted(vocabulary, key=vocabulary.get)])
@@ -115,10 +109,24 @@ class TokenizerPair:
         #: Each id followed by each mark.
         self.names = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(self.a.sizes), len(self.b.sizes)))]
 
+    def learn(self, words: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """The ids of words by both."""
+        return {"a": self.text.learn(words)["ids"], "b": self.pieces.word_ids(words)}
+
+    def find(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+        """For both, the ids of a space and each text, and the offset of each text, one more at the end."""
+        if not self.memory:
+            ids, _, bounds = self.pieces.encode(texts)
+            return self.text.encode([f" {t}" for t in texts]), (ids, bounds)
+        words = [[f"  {t}"] if any(n in t for n in self.text.names) else words_after_space(t) if t else [] for t in texts]
+        numbers, ends = self.memory.find(chain.from_iterable(words)), np.cumsum([0, *map(len, words)])
+        found = (self.memory.take(column, numbers) for column in "ab")
+        return tuple((ids, np.append(0, np.cumsum(sizes))[ends]) for ids, sizes in found)
+
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of both; none for an empty text, or one that a tokenizer changes."""
         after_space = [f" {t}" for t in texts]
-        (ids_a, bounds_a), (ids_b, _, bounds_b) = self.text.encode(after_space), self.pieces.encode(texts)
+        (ids_a, bounds_a), (ids_b, bounds_b) = self.find(texts)
         kept = np.array([len(t) > 1 and t.encode() == x == y for t, x, y in zip(
             after_space, self.a.spell(ids_a, bounds_a), self.b.spell(ids_b, bounds_b))], bool)
         return tuple(_lists(ids[np.repeat(kept, np.diff(bounds))].astype(np.int32), np.diff(bounds) * kept)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2, sentencepiece_pb2
 from tokenizers import Tokenizer
 
-from reviewlake.llm import sentence_pieces, source_divergence, token_alignment
+from reviewlake.llm import sentence_pieces, source_divergence, token_alignment, tokenizing
 from tests.llm.test_corpus import ODD, sentence, table
 
 TEXTS = [*ODD, " a", "a ", "a  b", "a\n\nb", "\na\n", "▁a▁▁b", "<s> </s> <unk> <0x41> <|endoftext|>", "\x00 \x01",
@@ -164,3 +164,17 @@ def test_digests_of_groups(spark):
     whole = token_alignment.align_documents(table(spark, ["some text"]), *paths).first().groups
     assert token_alignment.align_documents(table(spark, ["some text"]), *paths, "sha2(groups, 256)").first().groups == (
         sha256(whole.encode()).hexdigest())
+
+
+def test_both_tokenizers_share_one_memory_of_words(monkeypatch):
+    paths = f"{folder()}/byte_bpe_50k.json", f"{folder()}/piece_bpe_32k.model"
+    pair = token_alignment.TokenizerPair(*paths)
+    odd = ["a b a", "", " a", "a  b ", "\na\n\nb", "<|endoftext|> a", "é ▁b", "x\t", "a b"]
+    ids_a, bounds_a = tokenizing.TextEncoder(paths[0], special=False).encode([f" {t}" if t else "" for t in odd])
+    ids_b, _, bounds_b = sentence_pieces.PieceEncoder(paths[1]).encode(odd)
+    (a, ends_a), (b, ends_b) = pair.find(odd)
+    assert [x.tolist() for x in (a, ends_a, b, ends_b)] == [x.tolist() for x in (ids_a, bounds_a, ids_b, bounds_b)]
+    learned = []
+    monkeypatch.setattr(pair.memory, "learn", lambda words: learned.extend(words) or pair.learn(words))
+    pair.find(["new a new", "b new"])
+    assert learned == ["new"]

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 #: Most words of the texts in a block, which bounds its arrays.
@@ -93,7 +95,10 @@ def learn_topics(texts: DataFrame, n_words: int, n_topics: int, iterations: int,
     ``texts`` has the arrays ``words``, the numbers of a text's different words, and ``counts``. Spark's driver gets one
     sum of the size of the result in each iteration.
     """
-    weights = np.random.default_rng(seed).gamma(100, 0.01, (n_words, n_topics))
+    # The first weights are random, and those of Spark ML's own model for this seed.
+    any_text = texts.sparkSession.createDataFrame([(Vectors.sparse(n_words, {0: 1.0}),)], ["features"])
+    start = LDA(k=n_topics, maxIter=0, seed=seed, optimizer="online").fit(any_text)
+    weights = start.topicsMatrix().toArray()
     prior = np.full(n_topics, 1 / n_topics)
     for iteration in range(1, iterations + 1):
         chances = word_chances(weights)

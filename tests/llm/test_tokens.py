@@ -166,6 +166,23 @@ def test_digests_of_groups(spark):
         sha256(whole.encode()).hexdigest())
 
 
+def test_new_words_are_encoded_in_short_texts():
+    encoder, sizes = tokenizing.TextEncoder(f"{folder()}/byte_bpe_50k.json"), []
+
+    class Recorder:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch(self, texts, **options):
+            sizes.extend(len(t.split()) for t in texts)
+            return library.encode_batch(texts, **options)
+
+    library, encoder.tokenizer = encoder.tokenizer, Recorder()
+    text = " ".join(f"word{i}" for i in range(950))
+    assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 949 and max(sizes) <= 100  # the first word has no space before it
+
+
 def test_both_tokenizers_share_one_memory_of_words(monkeypatch):
     paths = f"{folder()}/byte_bpe_50k.json", f"{folder()}/piece_bpe_32k.model"
     pair = token_alignment.TokenizerPair(*paths)

@@ -1,10 +1,13 @@
 """Listing-page parsing and the extraction job on made-up pages."""
 
 import datetime as dt
+import re
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reviewlake.functions import html as listing_html
 from reviewlake.functions.html import parse_listing_page
 from reviewlake.operators import incremental
 from reviewlake.plans import jobs
@@ -56,6 +59,37 @@ def test_parse_renders_text_like_a_browser():
     assert c["body"] == "Great tea & coffee,\ngreat price"
 
 
+def test_only_unusual_tags_need_the_standard_parser(monkeypatch):
+    left = []
+    standard = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: left.append(self.rawdata[i:i + 7]) or standard(self, i))
+    _header, cards = parse_listing_page(page(2, [card("R1"), "<!-- ad --><script>if (a<b) {}</script><p class=x>", card("R2")]))
+    assert [c["review_id"] for c in cards] == ["R1", "R2"]
+    assert left == ["<script", "<p clas"]
+
+
+def test_runs_of_plain_tags_read_like_single_tags():
+    # Made-up, partly broken markup, put into every part of a card.
+    odd = ["a &lt b < c &amp;&nbsp;d", "<br>", "<BR/>", "</br>", "<!-- <div> -->", "<![CDATA[x]]>", "<?x?>", "</>", "<3", "&#x41",
+           "<script>'</span>' <b</script>", "<title><i></title>", "<textarea></div></textarea>", "<script/>x", "</script>", "<p hidden>",
+           "<div data-hook='review' id>", '<DIV Data-Hook="review" ID="">', '<div id="a&amp;b" id="c" data-hook="review"/>',
+           '<div id="R>1"\n data-hook = "review">', '<div data-hook="review"id="R1">', "<span class=a-profile-name>", "<i x='\"'>",
+           '<div\xa0data-hook="review">', '<a-b c="d">', "</a-b>", "</div x>", "</div/>", "</ div>", "</SPAN >", "</a>", "<i", '<a b="', "\x00"]
+
+    def one_by_one(html):
+        parser = listing_html._ListingPageParser()
+        parser.feed(html)
+        parser.finish()
+        return parser.header, parser.cards
+
+    whole = page(1, [card("R1"), card("R2")])
+    places = [m.start() for m in re.finditer("<|(?<=>)", whole)]
+    for i, place in enumerate(places):
+        for k, part in enumerate(odd):
+            html = whole[:place] + part + odd[(i + k * k) % len(odd)] + whole[place:]
+            assert parse_listing_page(html) == one_by_one(html), html
+
+
 def test_parse_survives_broken_and_cut_pages():
     assert parse_listing_page("<div><span>robot check</div>") == (
         {"product_title": None, "byline": None, "count_text": None}, [])

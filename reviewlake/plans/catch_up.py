recover_missed_reviews: read cards from the parsed pages, without a copy

Symptom: recover_missed_reviews writes every card of every page to disk twice, once with the parsed pages and once as a checkpoint.
Evidence: On the larger input of the profiler, temporary files took 0.09 GB, and the JVM 248 CPU seconds per input GB.
Fix: Complete and incomplete cards are each read from the stored parsed pages. With erased reviews, Spark filters the cards before their join, so no card is shuffled twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 911 -> 556 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.29 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 85 -> 85 MB; at 6 GB of input CPU 4096 -> 1960 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.75 GB, longest task 220 -> 89 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 835 -> 534 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.29 GB, longest task 56 -> 28 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -58,7 +58,8 @@ def recover_missed_reviews(ws: jobs.Workspace, country: str = "United States", t
     behind it can be missed. This reads all pages, without counts, watchlist or ledger. A review that several pages
     show comes from the earliest run day. A second run inserts nothing.
     """
-    cards = ws.lake.without_erased(page_cards(ws.pages)).checkpoint()
+    # The parsed pages are stored, so complete and incomplete cards are each read from there.
+    cards = ws.lake.without_erased(page_cards(ws.pages))
     raw, incomplete = extraction.cards_to_raw(cards, "page_id", "product_id", "run_date")
     cleaned, unparsed = jobs.clean_batches(raw.where(F.col("location").contains(country)))
     accepted, refused = quality.split_constraint_violations(cleaned)

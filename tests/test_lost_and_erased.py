@@ -99,6 +99,22 @@ def test_erased_reviews_stay_away(spark, tmp_path):
         ("pages", 0), ("raw", 0), ("prep", 0), ("lake", 0)}
 
 
+def test_recovery_reads_cards_from_the_parsed_pages(spark, tmp_path, monkeypatch):
+    # Made-up pages with complete and incomplete cards; reviews 1 and 4 were erased, one card has no id.
+    whole, no_title = [card(f"R{i}") for i in (1, 2)], [card(f"R{i}", title=None) for i in (3, 4)]
+    html = page(5, whole + no_title + [card("").replace('id="" ', "")])
+    ws = workspace(spark, tmp_path / "tables", [(*listing_page(i, "20240601", "B0A", [])[:4], html) for i in (0, 1)], ["B0A"])
+    spark.createDataFrame([("R1",), ("R4",)], "review_id string").write.parquet(ws.lake.path("erased_reviews"))
+    copies = []
+    frame = type(ws.pages)
+    copy = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: copies.append(self.columns) or copy(self, eager))
+    assert [(r.review_id, r.run_date) for r in catch_up.recover_missed_reviews(ws).collect()] == [("R2", "20240601")]
+    rejected = ws.read_report("rejected_cards", "recovery").select("review_id", "reason").collect()
+    assert sorted(map(tuple, rejected), key=str) == [("R3", "missing_title")] * 2 + [(None, "missing_review_id")] * 2
+    assert copies and not any("dateline" in columns for columns in copies)
+
+
 def test_erasing_nothing_and_everything(spark, odd, tmp_path):
     ws = jobs.Workspace.over_snapshot(spark, odd)
     same = erase_reviews(ws, spark.createDataFrame([], "review_id string"), f"{tmp_path}/same")

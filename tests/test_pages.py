@@ -68,6 +68,20 @@ def test_only_unusual_tags_need_the_standard_parser(monkeypatch):
     assert left == ["<script", "<p clas"]
 
 
+def test_repeated_tags_are_looked_up_once(monkeypatch):
+    looked_up = []
+    contents = listing_html._contents
+    monkeypatch.setattr(listing_html, "_contents", lambda tag, attrs: looked_up.append((tag, *attrs)) or contents(tag, attrs))
+    listing_html._plain_contents.cache_clear()
+    # Made-up cards; the second has no end tag, so the third lies inside it, and the last two have the same id.
+    cards = [card("R1"), card("R2", body="a\x1c \xa0b <br> c").removesuffix("</div>\n"), card("R3", title=None), card("R3", title="")]
+    _header, found = parse_listing_page(page(4, cards))
+    assert [(c["review_id"], c["title"], c["body"]) for c in found] == [
+        ("R1", "Fast, quiet", "Great tea & coffee,\ngreat price"), ("R2", "Fast, quiet", "a b \n c"),
+        ("R3", None, "Great tea & coffee,\ngreat price"), ("R3", "", "Great tea & coffee,\ngreat price")]
+    assert len(looked_up) == len(set(looked_up))
+
+
 def test_runs_of_plain_tags_read_like_single_tags():
     # Made-up, partly broken markup, put into every part of a card.
     odd = ["a &lt b < c &amp;&nbsp;d", "<br>", "<BR/>", "</br>", "<!-- <div> -->", "<![CDATA[x]]>", "<?x?>", "</>", "<3", "&#x41",
